@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD_PATTERN = r"\p{L}+"
 
@@ -134,7 +135,7 @@ def porter_stem(word: str) -> str:
     return word
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _stem(words_: pd.Series) -> pd.Series:
     return words_.map(lambda w: None if w is None else porter_stem(w))
 
