@@ -60,3 +60,52 @@ def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column
     """Set columns on matching rows; every right-hand side sees the old row."""
     hit = F.coalesce(predicate, F.lit(False))
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
+def last_truncate(changes: DataFrame, seq: str = "change_seq", op: str = "op"):
+    """Scalar column: the change_seq of the latest truncate, or null."""
+    return changes.where(F.col(op) == "truncate").select(F.max(seq)).scalar()
+
+
+def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str, image_cols: list[str],
+                  seq: str = "change_seq", op: str = "op", after: str = "after") -> DataFrame:
+    """Apply an insert/update/delete/truncate feed to a snapshot, in ``seq`` order.
+
+    Sequential application per key reduces to two facts: the latest insert-or-delete (it
+    decides whether the key exists) and the latest update (it applies when it follows that
+    event, or, with no such event, when the key was in the snapshot).  Both are maxima of a
+    struct, so the whole feed collapses in one partial aggregate per key, however hot the key,
+    and the result is independent of arrival order and re-deliveries.  A truncate discards the
+    snapshot and every change before it.
+    """
+    trunc = last_truncate(changes, seq, op)
+    live = changes.where(trunc.isNull() | (F.col(seq) > trunc)).where(F.col(key).isNotNull())
+    is_pd = F.col(op).isin("insert", "delete")
+    per_key = live.groupBy(key).agg(
+        F.max(F.when(is_pd, F.struct(F.col(seq).alias("s"), (F.col(op) == "insert").alias("ins"),
+                                     F.col(after).alias("img")))).alias("__pd"),
+        F.max(F.when(F.col(op) == "update", F.struct(F.col(seq).alias("s"), F.col(after).alias("img")))).alias("__up"))
+    base = snapshot.where(trunc.isNull()).select(key, F.struct(*image_cols).alias("__base"))
+    j = base.join(per_key, key, "full")
+    present = F.when(F.col("__pd").isNotNull(), F.col("__pd.ins")).otherwise(F.col("__base").isNotNull())
+    upd_applies = F.col("__up").isNotNull() & (F.col("__pd").isNull() | (F.col("__up.s") > F.col("__pd.s")))
+    image = (F.when(upd_applies, F.col("__up.img"))
+             .when(F.col("__pd").isNotNull(), F.col("__pd.img"))
+             .otherwise(F.col("__base")))
+    return j.where(present).select(key, *[image[c].alias(c) for c in image_cols])
+
+
+def diff_snapshots(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """The change set turning ``old`` into ``new``: (key, op, before, after).
+
+    Rows equal in every column (nulls equal) give nothing.
+    """
+    o = old.select(key, F.struct(*cols).alias("before"))
+    n = new.select(key, F.struct(*cols).alias("after"))
+    j = o.join(n, key, "full")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}"))
+    op_ = (F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete")
+           .when(~same, "update"))
+    return j.select(key, op_.alias("op"), "before", "after").where(F.col("op").isNotNull())
