@@ -95,7 +95,7 @@ FOREIGN_KEYS = [
 MAX_LENGTH = {
     "plans": {"name": 50},
     "genres": {"name": 50},
-    "listeners": {"email": 100, "username": 50, "password_hash": 255, "country": 50, "phone_number": 20},
+    "listeners": {"username": 50, "email": 100, "country": 50, "phone_number": 20},
     "artists": {"name": 100, "country": 50},
     "albums": {"title": 100},
     "tracks": {"title": 100, "mood": 20},
