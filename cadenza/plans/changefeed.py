@@ -170,3 +170,57 @@ SELECT t.track_id, (CASE WHEN a.track_id IS NOT NULL THEN a.d ELSE t.duration_se
        coalesce(r.n, 0)::BIGINT AS refused_edits
 FROM tracks t LEFT JOIN a ON a.track_id = t.track_id LEFT JOIN r ON r.track_id = t.track_id
 """
+
+
+def statement_audit(tracks: DataFrame, changes: DataFrame) -> DataFrame:
+    """One audit row per statement of the feed, with its kind, time and affected rows.
+
+    A statement that changes nothing (an update or delete of an absent track, an update that
+    writes the same image) still gets its row, with 0 rows.  Presence before a change is the
+    latest insert/delete of the key before it, unless a later truncate intervened, else
+    presence in the snapshot.
+    """
+    from pyspark.sql import Window
+
+    c = changes.select("change_seq", "op", "track_id", "before", "after", "changed_at")
+    truncs = c.where(F.col("op") == "truncate").select(F.col("change_seq").alias("__t"))
+    # Truncates are a handful of rows (the feed promises it), so the range join against them
+    # is a broadcast of a bounded table.
+    last_trunc = (c.join(F.broadcast(truncs), F.col("__t") < F.col("change_seq"), "left")
+                  .groupBy("change_seq").agg(F.max("__t").alias("__lt")))
+    keyed = c.where(F.col("track_id").isNotNull()).join(last_trunc, "change_seq")
+    pd = F.when(F.col("op").isin("insert", "delete"), F.struct("change_seq", (F.col("op") == "insert").alias("ins")))
+    before = Window.partitionBy("track_id").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("__last_pd", F.last(pd, ignorenulls=True).over(before))
+    base_keys = tracks.select("track_id", F.lit(True).alias("__in_base"))
+    keyed = keyed.join(base_keys, "track_id", "left")
+    present = (F.when(F.col("__last_pd").isNotNull() & (F.col("__lt").isNull() | (F.col("__last_pd.change_seq") > F.col("__lt"))),
+                      F.col("__last_pd.ins"))
+               .when(F.col("__lt").isNotNull(), F.lit(False))
+               .otherwise(F.coalesce("__in_base", F.lit(False))))
+    same = F.lit(True)
+    for col in IMAGE_COLUMNS:
+        same = same & F.col(f"before.{col}").eqNullSafe(F.col(f"after.{col}"))
+    rows = (F.when(F.col("op") == "insert", 1)
+            .when(F.col("op") == "update", F.when(present & ~(same & F.col("before").isNotNull()), 1).otherwise(0))
+            .when(F.col("op") == "delete", F.when(present, 1).otherwise(0)).otherwise(0))
+    row_level = keyed.select("change_seq", F.upper("op").alias("statement_kind"), F.col("changed_at").alias("statement_time"),
+                             rows.cast("bigint").alias("rows_affected"))
+    # A truncate affects every row present just before it.
+    trunc_rows = []
+    for r in truncs.orderBy("__t").collect():
+        upto = changes.where(F.col("change_seq") < r["__t"])
+        alive = apply_changes(tracks, upto, "track_id", IMAGE_COLUMNS).select(F.count(F.lit(1))).scalar()
+        trunc_rows.append(c.where(F.col("change_seq") == r["__t"]).select(
+            "change_seq", F.lit("TRUNCATE").alias("statement_kind"), F.col("changed_at").alias("statement_time"),
+            alive.cast("bigint").alias("rows_affected")))
+    out = row_level
+    for t in trunc_rows:
+        out = out.unionByName(t)
+    return out
+
+
+def audit_statements(spark: SparkSession, base: str) -> DataFrame:
+    """The statement-level audit log of the track change feed."""
+    t = Tables(spark, base)
+    return statement_audit(t.tracks, distinct_changes(t.track_changes))

@@ -89,3 +89,23 @@ def test_truncate_late_changes_and_redeliveries(spark):
     diff = {r.track_id: r.op for r in diff_snapshots(tracks, apply_changes(tracks, changes, "track_id", IMAGE_COLUMNS),
                                                      "track_id", IMAGE_COLUMNS).collect()}
     assert diff == {1: "update", 2: "delete", 3: "insert"}
+
+
+def test_statement_audit_counts_rows(spark):
+    def img(title, duration):
+        return (title, duration, None, None, None, None, 0)
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRACK_IMAGE.fields)
+    tracks = spark.createDataFrame([(1, *img("a", 100)), (2, *img("b", 200))], "track_id long, " + fields)
+    schema = (f"change_seq long, op string, track_id long, before {TRACK_IMAGE.simpleString()}, "
+              f"after {TRACK_IMAGE.simpleString()}, changed_at timestamp_ntz")
+    rows = [(1, "update", 1, img("a", 100), img("a", 100), None),   # writes the same image
+            (2, "delete", 9, None, None, None),                      # deletes an absent track
+            (3, "insert", 3, None, img("c", 1), None),
+            (4, "truncate", None, None, None, None),
+            (5, "delete", 3, img("c", 1), None, None),               # already gone after the truncate
+            (6, "update", 2, img("b", 200), img("b", 5), None)]      # absent after the truncate
+    audit = {r.change_seq: (r.statement_kind, r.rows_affected)
+             for r in changefeed.statement_audit(tracks, spark.createDataFrame(rows, schema)).collect()}
+    assert audit == {1: ("UPDATE", 0), 2: ("DELETE", 0), 3: ("INSERT", 1), 4: ("TRUNCATE", 3),
+                     5: ("DELETE", 0), 6: ("UPDATE", 0)}
