@@ -62,39 +62,52 @@ def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def last_truncate(changes: DataFrame, seq: str = "change_seq", op: str = "op"):
-    """Scalar column: the change_seq of the latest truncate, or null."""
-    return changes.where(F.col(op) == "truncate").select(F.max(seq)).scalar()
-
-
-def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str, image_cols: list[str],
-                  seq: str = "change_seq", op: str = "op", after: str = "after") -> DataFrame:
-    """Apply an insert/update/delete/truncate feed to a snapshot, in ``seq`` order.
-
-    Sequential application per key reduces to two facts: the latest insert-or-delete (it
-    decides whether the key exists) and the latest update (it applies when it follows that
-    event, or, with no such event, when the key was in the snapshot).  Both are maxima of a
-    struct, so the whole feed collapses in one partial aggregate per key, however hot the key,
-    and the result is independent of arrival order and re-deliveries.  A truncate discards the
-    snapshot and every change before it.
+def change_state(changes: DataFrame, key: str, seq: str = "change_seq", op: str = "op",
+                 after: str = "after") -> DataFrame:
+    """Reduce a change feed to what decides the final table, per key.
+
+    Sequential application per key reduces to three facts: the latest insert-or-delete (it
+    decides whether the key exists), the latest update (it applies when it follows that event),
+    and, for the whole table, the latest truncate (held under a null key).  All three are
+    maxima, so the state is the same whatever the arrival order, re-deliveries are harmless,
+    and one partial aggregate per key collapses the feed however hot the key.
     """
-    trunc = last_truncate(changes, seq, op)
-    live = changes.where(trunc.isNull() | (F.col(seq) > trunc)).where(F.col(key).isNotNull())
+    k = F.when(F.col(op) == "truncate", F.lit(None)).otherwise(F.col(key))
     is_pd = F.col(op).isin("insert", "delete")
-    per_key = live.groupBy(key).agg(
+    return changes.groupBy(k.alias(key)).agg(
         F.max(F.when(is_pd, F.struct(F.col(seq).alias("s"), (F.col(op) == "insert").alias("ins"),
                                      F.col(after).alias("img")))).alias("__pd"),
-        F.max(F.when(F.col(op) == "update", F.struct(F.col(seq).alias("s"), F.col(after).alias("img")))).alias("__up"))
+        F.max(F.when(F.col(op) == "update", F.struct(F.col(seq).alias("s"), F.col(after).alias("img")))).alias("__up"),
+        F.max(F.when(F.col(op) == "truncate", F.col(seq))).alias("__trunc"))
+
+
+def resolve_changes(snapshot: DataFrame, state: DataFrame, key: str, image_cols: list[str]) -> DataFrame:
+    """The table that results from applying a change state (see ``change_state``) to a snapshot.
+
+    A truncate discards the snapshot and every change before it.
+    """
+    trunc = state.where(F.col(key).isNull()).select(F.max("__trunc")).scalar()
+    per_key = state.where(F.col(key).isNotNull()).select(key, "__pd", "__up")
     base = snapshot.where(trunc.isNull()).select(key, F.struct(*image_cols).alias("__base"))
     j = base.join(per_key, key, "full")
-    present = F.when(F.col("__pd").isNotNull(), F.col("__pd.ins")).otherwise(F.col("__base").isNotNull())
-    upd_applies = F.col("__up").isNotNull() & (F.col("__pd").isNull() | (F.col("__up.s") > F.col("__pd.s")))
-    image = (F.when(upd_applies, F.col("__up.img"))
-             .when(F.col("__pd").isNotNull(), F.col("__pd.img"))
-             .otherwise(F.col("__base")))
+
+    def after_trunc(s):
+        return trunc.isNull() | (s > trunc)
+
+    pd_ok = F.col("__pd").isNotNull() & after_trunc(F.col("__pd.s"))
+    up_ok = (F.col("__up").isNotNull() & after_trunc(F.col("__up.s"))
+             & (~pd_ok | (F.col("__up.s") > F.col("__pd.s"))))
+    present = F.when(pd_ok, F.col("__pd.ins")).otherwise(F.col("__base").isNotNull())
+    image = F.when(up_ok, F.col("__up.img")).when(pd_ok, F.col("__pd.img")).otherwise(F.col("__base"))
     return j.where(present).select(key, *[image[c].alias(c) for c in image_cols])
 
 
+def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str, image_cols: list[str],
+                  seq: str = "change_seq", op: str = "op", after: str = "after") -> DataFrame:
+    """Apply an insert/update/delete/truncate feed to a snapshot, in ``seq`` order."""
+    return resolve_changes(snapshot, change_state(changes, key, seq, op, after), key, image_cols)
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """The change set turning ``old`` into ``new``: (key, op, before, after).
 

@@ -305,3 +305,15 @@ WITH c AS (SELECT DISTINCT k.user_id, t.artist_id FROM likes k JOIN tracks t ON
 SELECT ((SELECT max(follow_id) FROM follows) + row_number() OVER (ORDER BY user_id, artist_id))::BIGINT AS follow_id,
        user_id, artist_id, TIMESTAMP '2025-01-01 00:00:00' AS created_at FROM n
 """
+
+
+def deduplicate_listens(spark: SparkSession, base: str) -> DataFrame:
+    """The listens feed without re-delivered copies: rows equal in every column appear once.
+
+    ``distinct`` aggregates map-side first, so a listen delivered many times costs one row per
+    task in the shuffle.
+    """
+    return Tables(spark, base).listens.distinct()
+
+
+DEDUPLICATE_LISTENS_SQL = "SELECT DISTINCT * FROM listens"
