@@ -140,9 +140,15 @@ def _stem(words_: pd.Series) -> pd.Series:
     return words_.map(lambda w: None if w is None else porter_stem(w))
 
 
+# Marked nondeterministic so the optimizer keeps it above the vocabulary's distinct: a
+# deterministic UDF in a filter is pushed below the aggregate and would run once per word
+# occurrence instead of once per distinct word.
+_stem_vocabulary = _stem.asNondeterministic()
+
+
 def stem(col: str | Column) -> Column:
     """Porter stem of a lowercase word column (apply it to a distinct vocabulary)."""
-    return _stem(F.col(col) if isinstance(col, str) else col)
+    return _stem_vocabulary(F.col(col) if isinstance(col, str) else col)
 
 
 # English stop words dropped from search vectors (the list used by common full-text engines'

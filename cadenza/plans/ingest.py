@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.json import is_json
+from cadenza.functions.json import flag_invalid_json
 from cadenza.operators.changes import upsert
 from cadenza.operators.ordinal import global_ordinal
 from cadenza.operators.rules import out_of_range, too_long
@@ -41,7 +41,7 @@ def row_checks(table: str) -> list[tuple[str, Column]]:
     """Per-row rules of a table, as (reason, failure test)."""
     checks = [(f"not_null:{c}", F.col(c).isNull()) for c in [KEYS[table]] + NOT_NULL.get(table, [])]
     checks += [(f"too_long:{c}", too_long(c, n)) for c, n in MAX_LENGTH.get(table, {}).items()]
-    checks += [(f"json:{c}", F.col(c).isNotNull() & ~is_json(F.col(c))) for c in JSON_COLUMNS.get(table, [])]
+    checks += [(f"json:{c}", F.col(f"__bad_{c}")) for c in JSON_COLUMNS.get(table, [])]
     if table == "comments":
         checks.append(("rating_range", out_of_range("rating", 1, 5)))
     return checks
@@ -59,6 +59,8 @@ def validate(table: str, raw: DataFrame, loaded: dict[str, DataFrame]) -> DataFr
     ``loaded`` holds the key column of every parent table already loaded in this run.
     """
     df = fill_defaults(raw, INGEST_DEFAULTS.get(table, {}))
+    for c in JSON_COLUMNS.get(table, []):
+        df = flag_invalid_json(df, c, f"__bad_{c}")
     checks = row_checks(table)
     if table == "listeners":
         first = (df.where(F.col("email").isNotNull()).groupBy("email")
@@ -76,30 +78,28 @@ def validate(table: str, raw: DataFrame, loaded: dict[str, DataFrame]) -> DataFr
 def _reject_orphan_replies(spark: SparkSession, comments: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     """Reject replies whose parent comment is not loaded, repeating until no reply changes.
 
-    A reply to a rejected comment is itself rejected, which can reject its own replies; each
-    round only re-examines the replies of comments rejected in the previous round.
+    A reply to a rejected comment is itself rejected, which can reject its own replies.  Each
+    round joins the replies with only the comments rejected in the previous round (a small
+    frontier, checkpointed so the lineage stays short) until the frontier is empty.
     """
     shared_dir(spark)
-    state = comments.withColumn("__ok", F.size("reasons") == 0).checkpoint()
-    base_ids = stored_ids.select(F.col("comment_id").alias("__pid")) if stored_ids is not None else None
-    newly_bad = None
-    while True:
-        ok_ids = state.where("__ok").select(F.col("comment_id").alias("__pid"))
-        parents = ok_ids if base_ids is None else ok_ids.unionByName(base_ids)
-        parents = parents.distinct().withColumn("__has_parent", F.lit(True))
-        candidates = state.where("__ok AND parent_id IS NOT NULL")
-        if newly_bad is not None:
-            candidates = candidates.join(newly_bad, candidates.parent_id == newly_bad["__bad"], "left_semi")
-        orphaned = (candidates.join(parents, candidates.parent_id == parents["__pid"], "left_anti")
-                    .select(F.col("comment_id").alias("__bad")).checkpoint())
-        if orphaned.isEmpty():
-            return state.drop("__ok")
-        newly_bad = orphaned
-        state = (state.join(orphaned.withColumn("__now_bad", F.lit(True)), state.comment_id == orphaned["__bad"], "left")
-                 .withColumn("reasons", F.when(F.col("__now_bad"), F.array_append("reasons", F.lit("fk:parent_id")))
-                             .otherwise(F.col("reasons")))
-                 .withColumn("__ok", F.col("__ok") & F.col("__now_bad").isNull())
-                 .drop("__bad", "__now_bad").checkpoint())
+    ok = comments.where(F.size("reasons") == 0).select("comment_id", "parent_id")
+    known = ok.select(F.col("comment_id").alias("__pid"))
+    if stored_ids is not None:
+        known = known.unionByName(stored_ids.select(F.col("comment_id").alias("__pid")))
+    frontier = (ok.where(F.col("parent_id").isNotNull())
+                .join(known.distinct(), F.col("parent_id") == F.col("__pid"), "left_anti")
+                .select("comment_id").checkpoint())
+    bad = frontier
+    while not frontier.isEmpty():
+        frontier = (ok.join(frontier.select(F.col("comment_id").alias("__p")), F.col("parent_id") == F.col("__p"), "left_semi")
+                    .select("comment_id").join(bad, "comment_id", "left_anti").checkpoint())
+        bad = bad.unionByName(frontier).checkpoint()
+    flagged = bad.select("comment_id", F.lit(True).alias("__orphan"))
+    return (comments.join(flagged, "comment_id", "left")
+            .withColumn("reasons", F.when(F.col("__orphan"), F.array_append("reasons", F.lit("fk:parent_id")))
+                        .otherwise(F.col("reasons")))
+            .drop("__orphan"))
 
 
 def ingest_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
@@ -120,7 +120,9 @@ def ingest_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
         stored = versions.read_version(spark, root, table, previous) if previous else None
         if table == "comments":
             checked = _reject_orphan_replies(spark, checked, stored.select(key) if stored is not None else None)
-        checked = checked.checkpoint()
+        # Validation feeds two writes (rejects and the table); keep it rather than recompute
+        # it, Python JSON check included.  Lost blocks are rebuilt from the lineage.
+        checked = checked.persist()
         rejected = checked.where(F.size("reasons") > 0)
         accepted = fill_defaults(checked.where(F.size("reasons") == 0).drop("reasons"),
                                  INGEST_DEFAULTS.get(table, {})).dropDuplicates([key])
@@ -130,15 +132,12 @@ def ingest_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
         rejected.write.parquet(f"{root}/_rejects/{table}/v={version}")
         written = spark.read.parquet(path)
         loaded[table] = written.select(key)
-        summary.append((table, raw, rejected, written))
-    rows = []
-    for table, raw, rejected, written in summary:
-        rows.append(raw.agg(F.count(F.lit(1)).alias("rows_read"))
-                    .crossJoin(written.agg(F.count_distinct(KEYS[table]).alias("rows_loaded"),
-                                           (F.coalesce(F.max(KEYS[table]), F.lit(0)) + 1).alias("next_id")))
-                    .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rows_rejected")))
-                    .select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected", "next_id"))
-    report = reduce(lambda a, b: a.unionByName(b), rows)
+        read_n, rejected_n = checked.agg(F.count(F.lit(1)), F.count_if(F.size("reasons") > 0)).first()
+        loaded_n, top = written.agg(F.count_distinct(key), F.max(key)).first()
+        summary.append((table, read_n, loaded_n, rejected_n, (top or 0) + 1))
+        checked.unpersist()
+    report = spark.createDataFrame(
+        summary, "table_name string, rows_read long, rows_loaded long, rows_rejected long, next_id long")
     # The id sequences continue after the stored maximum of each table.
     report.write.parquet(f"{root}/_sequences/v={version}")
     versions.commit(spark, root, version)

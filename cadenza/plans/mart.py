@@ -48,8 +48,12 @@ def write_month_sorted(fact: DataFrame, path: str) -> None:
     keyed = fact.withColumn("month", F.date_format("listened_at", "yyyyMM")).withColumn(
         "full_date", F.to_date("listened_at"))
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The range bounds come from a sample of the fact; keeping the fact avoids computing its
+    # dedup and join twice (once for the sample, once for the write).
+    keyed = keyed.persist()
     (keyed.repartitionByRange(n, *FACT_ORDER).sortWithinPartitions(*FACT_ORDER).drop("full_date")
      .write.partitionBy("month").parquet(path))
+    keyed.unpersist()
 
 
 def rebuild_mart(spark: SparkSession, base: str, root: str) -> DataFrame:

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.geometry import in_circle, planar_distance
-from cadenza.functions.json import contains_pair
+from cadenza.functions.json import where_contains_pair
 from cadenza.functions.text import STOP_WORDS, porter_stem, stem, words
 from cadenza.sources.tables import Tables
 
 
 def json_contains_search(spark: SparkSession, base: str) -> DataFrame:
     """Tracks whose metadata holds the pair explicit: true (boolean, not the string)."""
-    return Tables(spark, base).tracks.where(contains_pair("metadata", "explicit", True)).select("track_id")
+    return where_contains_pair(Tables(spark, base).tracks, "metadata", "explicit", True).select("track_id")
 
 
 def listeners_by_language(spark: SparkSession, base: str) -> DataFrame:
     """Listeners whose preferences hold the pair lang: "ja"."""
-    return Tables(spark, base).listeners.where(contains_pair("preferences", "lang", "ja")).select("user_id")
+    return where_contains_pair(Tables(spark, base).listeners, "preferences", "lang", "ja").select("user_id")
 
 
 def _doc_words(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -36,7 +36,10 @@ def full_text_track_search(spark: SparkSession, base: str, terms: tuple[str, ...
     """Tracks whose title and lyrics contain every term after Porter stemming."""
     wanted = sorted({porter_stem(t.lower()) for t in terms})
     tracks = Tables(spark, base).tracks
-    dw = _doc_words(tracks, "track_id", "title", "lyrics")
+    # Stemming never changes a word's first letter, so only words starting like a wanted stem
+    # can match; the JVM drops the rest before the vocabulary is built.
+    initials = sorted({w[0] for w in wanted})
+    dw = _doc_words(tracks, "track_id", "title", "lyrics").where(F.substring("word", 1, 1).isin(initials))
     hits = _stemmed_vocabulary(dw).where(F.col("lexeme").isin(wanted))
     matched = dw.join(hits, "word").groupBy("track_id").agg(F.count_distinct("lexeme").alias("__n"))
     return matched.where(F.col("__n") == len(wanted)).select("track_id")

@@ -58,12 +58,15 @@ def genre_rows(t: Tables) -> DataFrame:
     return t.genres.select("genre_id", F.col("name").alias("genre_name"))
 
 
-def surrogate_dimension(current: DataFrame, natural: str, key: str, stored: DataFrame | None) -> DataFrame:
+def surrogate_dimension(current: DataFrame, natural: str, key: str, stored: DataFrame | None,
+                        dense: bool = True) -> DataFrame:
     """Type-1 upsert keeping surrogate keys: attributes come from ``current``, keys from ``stored``.
 
     Stored rows whose natural id has disappeared upstream stay, so old fact rows keep their
-    dimension row.
+    dimension row.  ``dense=False`` keys a star that is never stored by its natural ids.
     """
+    if not dense:
+        return current.select(F.col(natural).alias(key), *current.columns)
     if stored is None:
         return global_ordinal(current, [natural], name=key).select(key, *current.columns)
     keys = stored.select(natural, key)
@@ -86,11 +89,14 @@ def star_population(t: Tables) -> DataFrame:
             .join(tracks, "track_id"))
 
 
-def build_star(t: Tables, stored: Star | None = None) -> Star:
-    """The next state of the star from the operational tables and the stored star (if any)."""
-    dim_user = surrogate_dimension(user_rows(t), "user_id", "user_key", stored.dim_user if stored else None)
-    dim_track = surrogate_dimension(track_rows(t), "track_id", "track_key", stored.dim_track if stored else None)
-    dim_genre = surrogate_dimension(genre_rows(t), "genre_id", "genre_key", stored.dim_genre if stored else None)
+def build_star(t: Tables, stored: Star | None = None, dense: bool = True) -> Star:
+    """The next state of the star from the operational tables and the stored star (if any).
+
+    ``dense=False`` builds a star for in-memory reporting, keyed by natural ids.
+    """
+    dim_user = surrogate_dimension(user_rows(t), "user_id", "user_key", stored.dim_user if stored else None, dense)
+    dim_track = surrogate_dimension(track_rows(t), "track_id", "track_key", stored.dim_track if stored else None, dense)
+    dim_genre = surrogate_dimension(genre_rows(t), "genre_id", "genre_key", stored.dim_genre if stored else None, dense)
     pop = star_population(t)
     dates = pop.select(F.to_date("listened_at").alias("full_date")).unionByName(
         t.listeners.select(F.col("date_joined").alias("full_date")))
@@ -147,8 +153,12 @@ def load_star_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lazy_star(spark: SparkSession, base: str) -> Star:
-    """The star as it would be loaded from scratch, without writing it."""
-    return build_star(Tables(spark, base))
+    """The star as it would be loaded from scratch, without writing it.
+
+    Reports only join the fact to its dimensions, so any one-to-one key mapping gives the
+    same result; the natural ids serve, which spares the numbering jobs.
+    """
+    return build_star(Tables(spark, base), dense=False)
 
 
 def daily_listens(fact: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def test_json_pair_searches(spark, name):
 
 def test_json_pair_edge_cases(spark):
     from pyspark.sql import functions as F
-    from cadenza.functions.json import contains_pair, is_json_object
+    from cadenza.functions.json import contains_pair, is_json_object, where_contains_pair
     # Made-up documents covering the type rules and malformed text.
     docs = ['{"explicit": true}', '{"explicit": "true"}', '{"explicit": 1}', '{"explicit": true} x',
             '{"explicit": false, "explicit": true}', '[true]', '{"a": {"explicit": true}}', None, '{"explicit": tru',
@@ -64,6 +64,7 @@ def test_json_pair_edge_cases(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, d string")
     got = {r.i for r in df.where(contains_pair("d", "explicit", True)).collect()}
     assert got == {i for i, d in enumerate(docs) if _pair(d, "explicit", True)} == {0, 4, 9}
+    assert {r.i for r in where_contains_pair(df, "d", "explicit", True).collect()} == got
     valid = {r.i: r.v for r in df.select("i", is_json_object(F.col("d")).alias("v")).collect()}
     assert valid == {0: True, 1: True, 2: True, 3: False, 4: True, 5: False, 6: True, 7: None, 8: False, 9: True}
 
