@@ -48,7 +48,8 @@ def row_checks(table: str) -> list[tuple[str, Column]]:
 
 
 def _flag_missing(df: DataFrame, fk: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("__pk")).distinct().withColumn(flag, F.lit(True))
+    """Flag rows whose non-null ``fk`` is not among ``parent_keys`` (a loaded table's unique ids)."""
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("__pk")).withColumn(flag, F.lit(True))
     j = df.join(keys, df[fk] == keys["__pk"], "left").drop("__pk")
     return j.withColumn(flag, F.col(fk).isNotNull() & F.col(flag).isNull())
 
