@@ -122,3 +122,16 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, cols: list[str]) ->
     op_ = (F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete")
            .when(~same, "update"))
     return j.select(key, op_.alias("op"), "before", "after").where(F.col("op").isNotNull())
+
+
+def delete_by_keys(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Remove every row whose ``cols`` match a row of ``keys`` (a bulk ``DELETE ... WHERE (a, b) IN``)."""
+    return df.join(keys.select(*cols), cols, "left_anti")
+
+
+def delete_set_null(child: DataFrame, deleted: DataFrame, fk: str, parent_key: str) -> DataFrame:
+    """``ON DELETE SET NULL``: clear ``fk`` on child rows whose parent was deleted."""
+    gone = deleted.select(F.col(parent_key).alias("__gone")).distinct().withColumn("__hit", F.lit(True))
+    j = child.join(gone, child[fk] == gone["__gone"], "left")
+    return j.withColumn(fk, F.when(F.col("__hit"), F.lit(None).cast(child.schema[fk].dataType)).otherwise(F.col(fk))) \
+        .drop("__gone", "__hit")

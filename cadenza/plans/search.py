@@ -122,3 +122,9 @@ SELECT listen_id, distance FROM (SELECT DISTINCT listen_id,
   sqrt((location.x - 13.4) * (location.x - 13.4) + (location.y - 52.5) * (location.y - 52.5)) AS distance
   FROM listens WHERE location IS NOT NULL) ORDER BY distance, listen_id LIMIT 10
 """
+
+
+def search_postings(postings: DataFrame, terms: list[str], token: str = "tag", ids: str = "track_ids") -> DataFrame:
+    """Ids that carry every term, looked up through an inverted index of (token, ids)."""
+    hits = postings.where(F.col(token).isin(terms)).select(token, F.explode(ids).alias("id"))
+    return hits.groupBy("id").agg(F.count_distinct(token).alias("__n")).where(F.col("__n") == len(set(terms))).select("id")

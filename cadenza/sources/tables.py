@@ -57,3 +57,13 @@ def valid_listens(listens: DataFrame, columns: list[str] | None = None) -> DataF
     """Distinct listens with a known user and time (the population of per-user orderings)."""
     filtered = listens.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull())
     return distinct_listens(filtered, columns)
+
+
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Each row with the file (and so the partition folder) it was read from."""
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def generate_series(spark: SparkSession, n: int, start: int = 1) -> DataFrame:
+    """n consecutive integers from ``start``, as column ``i``, split across tasks."""
+    return spark.range(start, start + n).withColumnRenamed("id", "i")
