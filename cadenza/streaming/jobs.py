@@ -361,3 +361,31 @@ SELECT m.change_seq, m.track_id, m.artist_id,
           AND f.created_at IS NOT NULL AND f.created_at <= m.changed_at) AS deliveries
 FROM m
 """
+
+
+# Expiring keys --------------------------------------------------------------------------------
+
+def expiring_keys(writes: DataFrame, key: str, ts: str, ttl: str, root: str, lateness: str = "0 seconds") -> DataFrame:
+    """Emit an expiry for every key that is not written again within ``ttl`` of its last write.
+
+    A session window per key with the ttl as gap: it closes when the watermark passes the last
+    write plus the ttl, and is emitted once, in append mode.  Keys still alive when the input
+    ends stay in the state until later writes move the watermark past them.
+    """
+    store = BatchStore(writes.sparkSession, f"{root}/store")
+    expiries = (writes.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("__et", event_time(ts))
+                .withWatermark("__et", lateness)
+                .groupBy(key, F.session_window("__et", ttl).alias("s"))
+                .agg(F.max(ts).alias("last_write"), F.count(F.lit(1)).alias("writes"))
+                # The session ends at the last write plus the ttl: that is the expiry.
+                .select(key, "last_write", (F.col("last_write") + F.expr(f"INTERVAL {ttl}")).alias("expires_at"), "writes"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        if store.done(batch_id):
+            return
+        attempt = store.begin()
+        store.put(attempt, "expired", batch)
+        store.commit(batch_id, attempt)
+
+    run_available(expiries.writeStream.outputMode("append").foreachBatch(emit), f"{root}/checkpoint")
+    return store.appended("expired", f"{key} string, last_write timestamp_ntz, expires_at timestamp_ntz, writes bigint")

@@ -76,3 +76,19 @@ def test_audit_and_fanout_restart(spark, scratch):
     # Deliveries are written once per (message, listener) across the restart.
     deliveries = jobs.BatchStore(spark, f"{root}/store").appended("deliveries", "change_seq long, user_id long")
     assert deliveries.count() == deliveries.distinct().count() == sum(r.deliveries for r in final.collect())
+
+
+def test_expiring_keys(spark, scratch):
+    import datetime as dt
+    t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    source = os.path.join(scratch, "writes")
+    schema = "key string, ts timestamp_ntz"
+    # Made-up key writes: a is refreshed once, b never; c arrives much later and moves time on.
+    spark.createDataFrame([("a", t0), ("a", t0 + dt.timedelta(seconds=3)), ("b", t0)], schema).coalesce(1) \
+        .write.parquet(os.path.join(source, "w1"))
+    spark.createDataFrame([("c", t0 + dt.timedelta(seconds=100))], schema).coalesce(1).write.parquet(os.path.join(source, "w2"))
+    from pyspark.sql import types as T
+    st = T.StructType([T.StructField("key", T.StringType()), T.StructField("ts", T.TimestampNTZType())])
+    stream = spark.readStream.schema(st).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
+    out = {r.key: (r.expires_at, r.writes) for r in jobs.expiring_keys(stream, "key", "ts", "5 seconds", os.path.join(scratch, "job")).collect()}
+    assert out == {"a": (t0 + dt.timedelta(seconds=8), 2), "b": (t0 + dt.timedelta(seconds=5), 1)}
