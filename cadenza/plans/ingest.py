@@ -10,6 +10,7 @@ rows that were actually loaded.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -103,42 +104,69 @@ def _reject_orphan_replies(spark: SparkSession, comments: DataFrame, stored_ids:
             .drop("__orphan"))
 
 
+def _parents(table: str) -> set[str]:
+    return {parent for child, _, parent in FOREIGN_KEYS if child == table and parent != table}
+
+
+def load_levels(order: list[str] = INGEST_ORDER) -> list[list[str]]:
+    """Tables grouped so that every table's parents sit in earlier groups (parents first)."""
+    levels, placed = [], set()
+    remaining = list(order)
+    while remaining:
+        level = [t for t in remaining if _parents(t) & set(order) <= placed]
+        if not level:
+            raise ValueError("foreign keys form a cycle between tables")
+        levels.append(level)
+        placed |= set(level)
+        remaining = [t for t in remaining if t not in placed]
+    return levels
+
+
+def _load_table(spark: SparkSession, base: str, root: str, table: str, loaded: dict[str, DataFrame],
+                previous: str | None, version: str) -> tuple:
+    key = KEYS[table]
+    raw = spark.read.schema(TABLES[table]).parquet(table_path(base, table))
+    checked = validate(table, raw, loaded)
+    stored = versions.read_version(spark, root, table, previous) if previous else None
+    if table == "comments":
+        checked = _reject_orphan_replies(spark, checked, stored.select(key) if stored is not None else None)
+    # Validation feeds two writes (rejects and the table); keep it rather than recompute it,
+    # Python JSON check included.  Lost blocks are rebuilt from the lineage.
+    checked = checked.persist()
+    rejected = checked.where(F.size("reasons") > 0)
+    accepted = fill_defaults(checked.where(F.size("reasons") == 0).drop("reasons"),
+                             INGEST_DEFAULTS.get(table, {})).dropDuplicates([key])
+    target = accepted if stored is None else upsert(stored, accepted, [key])
+    path = f"{root}/{table}/v={version}"
+    target.write.parquet(path)
+    rejected.write.parquet(f"{root}/_rejects/{table}/v={version}")
+    written = spark.read.parquet(path)
+    read_n, rejected_n = checked.agg(F.count(F.lit(1)), F.count_if(F.size("reasons") > 0)).first()
+    loaded_n, top = written.agg(F.count_distinct(key), F.max(key)).first()
+    checked.unpersist()
+    return written.select(key), (table, read_n, loaded_n, rejected_n, (top or 0) + 1)
+
+
 def ingest_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Load the raw tables under ``base`` into the operational store at ``root``.
 
     Returns one row per table: input rows, distinct ids stored, input rows rejected.  The
-    same input loaded twice stores the same rows.
+    same input loaded twice stores the same rows.  Tables whose parents are all loaded are
+    loaded concurrently (their Spark jobs share the cluster); children wait for their parents.
     """
     shared_dir(spark)
     previous = versions.latest(spark, root)
     version = versions.new_version()
     loaded: dict[str, DataFrame] = {}
-    summary = []
-    for table in INGEST_ORDER:
-        key = KEYS[table]
-        raw = spark.read.schema(TABLES[table]).parquet(table_path(base, table))
-        checked = validate(table, raw, loaded)
-        stored = versions.read_version(spark, root, table, previous) if previous else None
-        if table == "comments":
-            checked = _reject_orphan_replies(spark, checked, stored.select(key) if stored is not None else None)
-        # Validation feeds two writes (rejects and the table); keep it rather than recompute
-        # it, Python JSON check included.  Lost blocks are rebuilt from the lineage.
-        checked = checked.persist()
-        rejected = checked.where(F.size("reasons") > 0)
-        accepted = fill_defaults(checked.where(F.size("reasons") == 0).drop("reasons"),
-                                 INGEST_DEFAULTS.get(table, {})).dropDuplicates([key])
-        target = accepted if stored is None else upsert(stored, accepted, [key])
-        path = f"{root}/{table}/v={version}"
-        target.write.parquet(path)
-        rejected.write.parquet(f"{root}/_rejects/{table}/v={version}")
-        written = spark.read.parquet(path)
-        loaded[table] = written.select(key)
-        read_n, rejected_n = checked.agg(F.count(F.lit(1)), F.count_if(F.size("reasons") > 0)).first()
-        loaded_n, top = written.agg(F.count_distinct(key), F.max(key)).first()
-        summary.append((table, read_n, loaded_n, rejected_n, (top or 0) + 1))
-        checked.unpersist()
+    summary = {}
+    for level in load_levels():
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            futures = {t: pool.submit(_load_table, spark, base, root, t, dict(loaded), previous, version) for t in level}
+            for table, fut in futures.items():
+                loaded[table], summary[table] = fut.result()
     report = spark.createDataFrame(
-        summary, "table_name string, rows_read long, rows_loaded long, rows_rejected long, next_id long")
+        [summary[t] for t in INGEST_ORDER],
+        "table_name string, rows_read long, rows_loaded long, rows_rejected long, next_id long")
     # The id sequences continue after the stored maximum of each table.
     report.write.parquet(f"{root}/_sequences/v={version}")
     versions.commit(spark, root, version)
