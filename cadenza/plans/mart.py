@@ -7,6 +7,8 @@ task writes a sorted slice of one month: a busy month becomes many files, not on
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,11 +66,15 @@ def rebuild_mart(spark: SparkSession, base: str, root: str) -> DataFrame:
     fact = mart_fact(t)
     dates = fact.select(F.to_date("listened_at").alias("full_date")).unionByName(
         t.listeners.select(F.col("date_joined").alias("full_date")))
-    dim_date_rows(dates).write.parquet(f"{out}/dim_date")
-    user_rows(t).write.parquet(f"{out}/dim_user")
-    track_rows(t, extra=True).write.parquet(f"{out}/dim_track")
-    genre_rows(t).write.parquet(f"{out}/dim_genre")
-    write_month_sorted(fact, f"{out}/fact_listening")
+    writes = [lambda: dim_date_rows(dates).write.parquet(f"{out}/dim_date"),
+              lambda: user_rows(t).write.parquet(f"{out}/dim_user"),
+              lambda: track_rows(t, extra=True).write.parquet(f"{out}/dim_track"),
+              lambda: genre_rows(t).write.parquet(f"{out}/dim_genre"),
+              lambda: write_month_sorted(fact, f"{out}/fact_listening")]
+    # The five tables are independent; their jobs run concurrently on the cluster.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
     stored = spark.read.parquet(f"{out}/fact_listening")
     daily_summary(stored).write.parquet(f"{out}/mart_daily_listens")
     versions.commit(spark, root, version)

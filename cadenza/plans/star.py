@@ -8,6 +8,7 @@ ordinal, never a single-task numbering).  The reports read the star.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,34 +90,46 @@ def star_population(t: Tables) -> DataFrame:
             .join(tracks, "track_id"))
 
 
-def build_star(t: Tables, stored: Star | None = None, dense: bool = True) -> Star:
-    """The next state of the star from the operational tables and the stored star (if any).
+def date_dimension(listen_dates: DataFrame, t: Tables, stored: DataFrame | None) -> DataFrame:
+    """Observed listen dates (column ``full_date``) and join dates, added to the stored dimension."""
+    new_dates = dim_date_rows(listen_dates.unionByName(t.listeners.select(F.col("date_joined").alias("full_date"))))
+    if stored is None:
+        return new_dates
+    return stored.unionByName(new_dates.join(stored.select("date_key"), "date_key", "left_anti"))
 
-    ``dense=False`` builds a star for in-memory reporting, keyed by natural ids.
-    """
-    dim_user = surrogate_dimension(user_rows(t), "user_id", "user_key", stored.dim_user if stored else None, dense)
-    dim_track = surrogate_dimension(track_rows(t), "track_id", "track_key", stored.dim_track if stored else None, dense)
-    dim_genre = surrogate_dimension(genre_rows(t), "genre_id", "genre_key", stored.dim_genre if stored else None, dense)
-    pop = star_population(t)
-    dates = pop.select(F.to_date("listened_at").alias("full_date")).unionByName(
-        t.listeners.select(F.col("date_joined").alias("full_date")))
-    new_dates = dim_date_rows(dates)
-    if stored is not None:
-        new_dates = new_dates.join(stored.dim_date.select("date_key"), "date_key", "left_anti")
-        dim_date = stored.dim_date.unionByName(new_dates)
-    else:
-        dim_date = new_dates
+
+def build_dimensions(t: Tables, stored: Star | None = None, dense: bool = True, dates: bool = True) -> dict[str, DataFrame]:
+    """The next state of the dimensions.  ``dense=False`` keys them by natural ids."""
+    dims = {
+        "dim_user": surrogate_dimension(user_rows(t), "user_id", "user_key", stored.dim_user if stored else None, dense),
+        "dim_track": surrogate_dimension(track_rows(t), "track_id", "track_key", stored.dim_track if stored else None, dense),
+        "dim_genre": surrogate_dimension(genre_rows(t), "genre_id", "genre_key", stored.dim_genre if stored else None, dense),
+    }
+    if dates:
+        listen_dates = star_population(t).select(F.to_date("listened_at").alias("full_date"))
+        dims["dim_date"] = date_dimension(listen_dates, t, stored.dim_date if stored else None)
+    return dims
+
+
+def build_fact(t: Tables, dims: dict[str, DataFrame], stored_fact: DataFrame | None = None) -> DataFrame:
+    """Fact rows not yet stored, keyed through the dimensions."""
     completed = F.coalesce("completed", F.lit(True))
-    fact = (pop.join(dim_user.select("user_id", "user_key"), "user_id")
-            .join(dim_track.select("track_id", "track_key"), "track_id")
-            .join(dim_genre.select("genre_id", "genre_key"), "genre_id")
+    fact = (star_population(t).join(dims["dim_user"].select("user_id", "user_key"), "user_id")
+            .join(dims["dim_track"].select("track_id", "track_key"), "track_id")
+            .join(dims["dim_genre"].select("genre_id", "genre_key"), "genre_id")
             .select(F.col("listen_id").alias("listening_id"), date_key(F.to_date("listened_at")).alias("date_key"),
                     "user_key", "track_key", "genre_key", "device", "platform",
                     F.coalesce("quality", F.lit("normal")).alias("quality"), completed.alias("completed"),
                     F.lit(1).alias("listen_count"), F.when(completed, 1).otherwise(0).alias("completed_count")))
-    if stored is not None:
-        fact = fact.join(stored.fact.select("listening_id"), "listening_id", "left_anti")
-    return Star(dim_user, dim_track, dim_genre, dim_date, fact)
+    if stored_fact is not None:
+        fact = fact.join(stored_fact.select("listening_id"), "listening_id", "left_anti")
+    return fact
+
+
+def build_star(t: Tables, stored: Star | None = None, dense: bool = True) -> Star:
+    """The next state of the star from the operational tables and the stored star (if any)."""
+    dims = build_dimensions(t, stored, dense)
+    return Star(fact=build_fact(t, dims, stored.fact if stored else None), **dims)
 
 
 DIMENSIONS = ["dim_user", "dim_track", "dim_genre", "dim_date"]
@@ -138,11 +151,21 @@ def load_star(spark: SparkSession, base: str, root: str) -> DataFrame:
     stored fact rows are never rewritten.  A rerun over the same input adds an empty batch.
     """
     stored = read_star(spark, root)
-    nxt = build_star(Tables(spark, base), stored)
+    t = Tables(spark, base)
+    dims = build_dimensions(t, stored, dates=False)
     version = versions.new_version()
-    for name in DIMENSIONS:
-        getattr(nxt, name).write.parquet(f"{root}/{name}/v={version}")
-    nxt.fact.write.parquet(f"{root}/fact_listening/batch={version}")
+    keyed = ["dim_user", "dim_track", "dim_genre"]
+    # These dimensions are independent: write them concurrently, then key the fact through the
+    # written copies, so the surrogate numbering runs once.
+    with ThreadPoolExecutor(max_workers=len(keyed)) as pool:
+        list(pool.map(lambda d: dims[d].write.parquet(f"{root}/{d}/v={version}"), keyed))
+    written = {d: versions.read_version(spark, root, d, version) for d in keyed}
+    batch = f"{root}/fact_listening/batch={version}"
+    build_fact(t, written, stored.fact if stored else None).write.parquet(batch)
+    # Observed listen dates come from the fact batch just written.
+    new_dates = spark.read.parquet(batch).select(
+        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("full_date")).distinct()
+    date_dimension(new_dates, t, stored.dim_date if stored else None).write.parquet(f"{root}/dim_date/v={version}")
     versions.commit(spark, root, version)
     return read_star(spark, root).fact
 
