@@ -86,3 +86,38 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[str | Column], na
     joined = local.join(F.broadcast(first_keys), cond, "left")
     return (joined.withColumn(name, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0)))
             .drop("__local", "__offset", PID, *[f"__fk_{k}" for k in keys]))
+
+
+def last_before_within(df: DataFrame, keys: list[str], order: list[str | Column], value: Column, name: str,
+                       parts: int | None = None) -> DataFrame:
+    """Add, for every row, the last non-null ``value`` among the earlier rows of its group.
+
+    The running "last value" of a window partitioned by a hot key would run in one task.  As
+    in ``ordinal_within``, rows are range-partitioned on (keys, order) and each task computes
+    its local answer; the first group of a task takes the value it carried out of earlier tasks
+    from a table of at most two rows per task.  ``order`` must break ties within a group.
+    """
+    n = _parts(df, parts)
+    cols = [F.col(k) for k in keys] + _order_cols(order)
+    ranged = df.repartitionByRange(n, *cols).withColumn(PID, F.spark_partition_id()).withColumn("__val", value)
+    earlier = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.last("__val", ignorenulls=True).over(earlier))
+
+    order_struct = F.struct(*_order_cols(order))
+    per_group = ranged.groupBy(PID, *keys).agg(
+        F.max_by("__val", F.when(F.col("__val").isNotNull(), order_struct)).alias("__lastv"))
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    edges = per_group.groupBy(PID).agg(F.min(key_struct).alias("first"),
+                                      F.max(F.struct(key_struct.alias("k"), F.col("__lastv").alias("v"))).alias("last"))
+    events = (edges.select(PID, F.col("first").alias("k"), F.lit(0).alias("__kind"), F.lit(None).alias("__v"))
+              .unionByName(edges.select(PID, F.col("last.k").alias("k"), F.lit(1).alias("__kind"), F.col("last.v").alias("__v"))))
+    before = Window.partitionBy("k").orderBy(PID, "__kind").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (events.withColumn("__carry", F.last("__v", ignorenulls=True).over(before))
+             .where((F.col("__kind") == 0) & F.col("__carry").isNotNull())
+             .select(PID, "__carry", *[F.col(f"k.{k}").alias(f"__fk_{k}") for k in keys]))
+    cond = local[PID] == carry[PID]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(carry[f"__fk_{k}"])
+    joined = local.join(F.broadcast(carry), cond, "left")
+    return (joined.withColumn(name, F.coalesce("__local", "__carry"))
+            .drop("__local", "__carry", "__val", PID, *[f"__fk_{k}" for k in keys]))

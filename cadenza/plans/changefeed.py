@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.changes import apply_changes, diff_snapshots
-from cadenza.operators.ordinal import global_ordinal
+from cadenza.operators.ordinal import global_ordinal, last_before_within
 from cadenza.schema import IMAGE_COLUMNS
 from cadenza.sources.tables import Tables, distinct_changes
 
@@ -178,10 +178,9 @@ def statement_audit(tracks: DataFrame, changes: DataFrame) -> DataFrame:
     A statement that changes nothing (an update or delete of an absent track, an update that
     writes the same image) still gets its row, with 0 rows.  Presence before a change is the
     latest insert/delete of the key before it, unless a later truncate intervened, else
-    presence in the snapshot.
+    presence in the snapshot.  The latest insert/delete before a change comes from a
+    range-partitioned scan, so one busy track does not sit in a single task.
     """
-    from pyspark.sql import Window
-
     c = changes.select("change_seq", "op", "track_id", "before", "after", "changed_at")
     truncs = c.where(F.col("op") == "truncate").select(F.col("change_seq").alias("__t"))
     # Truncates are a handful of rows (the feed promises it), so the range join against them
@@ -190,8 +189,9 @@ def statement_audit(tracks: DataFrame, changes: DataFrame) -> DataFrame:
                   .groupBy("change_seq").agg(F.max("__t").alias("__lt")))
     keyed = c.where(F.col("track_id").isNotNull()).join(last_trunc, "change_seq")
     pd = F.when(F.col("op").isin("insert", "delete"), F.struct("change_seq", (F.col("op") == "insert").alias("ins")))
-    before = Window.partitionBy("track_id").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("__last_pd", F.last(pd, ignorenulls=True).over(before))
+    # The latest insert/delete before each change of the same track, without gathering a busy
+    # track's changes in one task.
+    keyed = last_before_within(keyed, ["track_id"], ["change_seq"], pd, "__last_pd")
     base_keys = tracks.select("track_id", F.lit(True).alias("__in_base"))
     keyed = keyed.join(base_keys, "track_id", "left")
     present = (F.when(F.col("__last_pd").isNotNull() & (F.col("__lt").isNull() | (F.col("__last_pd.change_seq") > F.col("__lt"))),

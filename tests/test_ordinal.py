@@ -33,3 +33,12 @@ def test_ordinal_with_empty_and_single_partitions(spark):
     got = {r.id: r.position for r in ordinal_within(df, ["g"], ["t", "id"], parts=8).collect()}
     assert got == {2: 1, 1: 2, 3: 1}
     assert ordinal_within(df.where("false"), ["g"], ["t"], parts=4).count() == 0
+
+
+def test_last_before_within_matches_window(spark):
+    from cadenza.operators.ordinal import last_before_within
+    df = _data(spark).withColumn("v", F.when(F.col("id") % 5 == 0, F.col("id")))
+    got = last_before_within(df, ["g"], ["t", "id"], F.col("v"), "prev_v", parts=16).select("id", "prev_v")
+    w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("id", F.last("v", ignorenulls=True).over(w).alias("prev_v"))
+    assert got.exceptAll(want).count() == 0 and got.count() == df.count()
