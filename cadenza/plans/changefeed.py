@@ -224,3 +224,35 @@ def audit_statements(spark: SparkSession, base: str) -> DataFrame:
     """The statement-level audit log of the track change feed."""
     t = Tables(spark, base)
     return statement_audit(t.tracks, distinct_changes(t.track_changes))
+
+
+def guard_popular_deletes(spark: SparkSession, base: str, max_likes: int = 10) -> DataFrame:
+    """Deletes in the feed refused because the track has more than ten likes.
+
+    Likes are counted per track before the join, so a heavily liked track costs one row.
+    """
+    t = Tables(spark, base)
+    likes = t.likes.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("like_count"))
+    deletes = distinct_changes(t.track_changes).where(F.col("op") == "delete").select("change_seq", "track_id")
+    return deletes.join(likes.where(F.col("like_count") > max_likes), "track_id").select("change_seq", "track_id", "like_count")
+
+
+GUARD_POPULAR_DELETES_SQL = """
+SELECT c.change_seq, c.track_id, k.n AS like_count
+FROM (SELECT DISTINCT change_seq, track_id FROM track_changes WHERE op = 'delete') c
+JOIN (SELECT track_id, count(*) AS n FROM likes WHERE track_id IS NOT NULL GROUP BY track_id) k ON k.track_id = c.track_id
+WHERE k.n > 10
+"""
+
+
+def guard_insert_hours(spark: SparkSession, base: str, first: int = 9, last: int = 17) -> DataFrame:
+    """Inserts in the feed refused because they happened outside hours 9 to 17 (so up to 17:59)."""
+    c = distinct_changes(Tables(spark, base).track_changes).where(F.col("op") == "insert")
+    return (c.where(~F.hour("changed_at").between(first, last))
+            .select("change_seq", "track_id", "changed_at", F.hour("changed_at").cast("int").alias("hour")))
+
+
+GUARD_INSERT_HOURS_SQL = """
+SELECT DISTINCT change_seq, track_id, changed_at, hour(changed_at)::INTEGER AS hour FROM track_changes
+WHERE op = 'insert' AND hour(changed_at) NOT BETWEEN 9 AND 17
+"""
