@@ -23,7 +23,11 @@ def escape_text(col: Column) -> Column:
 def encode(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         text = F.when(col, F.lit("1")).otherwise(F.lit("0"))
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    elif isinstance(dtype, T.TimestampNTZType):
+        # The value's own text, not a rendering through the session time zone (which would
+        # move wall-clock times that a daylight-saving change skips); fractions dropped.
+        text = F.substring(col.cast("string"), 1, 19)
+    elif isinstance(dtype, T.TimestampType):
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(dtype, T.StringType):
         text = escape_text(col)

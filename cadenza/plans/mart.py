@@ -47,7 +47,7 @@ def daily_summary(fact: DataFrame) -> DataFrame:
 
 def write_month_sorted(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by yyyyMM of listened_at, sorted by date, genre, user and id."""
-    keyed = fact.withColumn("month", F.date_format("listened_at", "yyyyMM")).withColumn(
+    keyed = fact.withColumn("month", F.date_format(F.to_date("listened_at"), "yyyyMM")).withColumn(
         "full_date", F.to_date("listened_at"))
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The range bounds come from a sample of the fact; keeping the fact avoids computing its

@@ -99,3 +99,19 @@ def test_source_file_and_series(spark):
     df = with_source_file(spark.read.parquet(f"{data_dir('sf0.001')}/genres.parquet"))
     assert df.first().source_file.endswith("genres.parquet")
     assert [r.i for r in generate_series(spark, 3).collect()] == [1, 2, 3]
+
+
+def test_tsv_encoding_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from cadenza.functions.tsv import tsv_line
+    # 02:30 on 2024-03-10 does not exist in New York (clocks jump from 02:00 to 03:00).
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0, 500000), "a\tb\\c", None, True)],
+                               "ts timestamp_ntz, s string, n long, b boolean")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        line = df.select(tsv_line(df.schema, ["ts", "s", "n", "b"]).alias("l")).first().l
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert line == "2024-03-10 02:30:00\ta\\tb\\\\c\t\\N\t1"
