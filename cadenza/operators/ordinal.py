@@ -1,19 +1,29 @@
 """Positions in a total order without funnelling a group (or the whole table) into one task.
 
 A window with no partition, or one partitioned by a hot key, runs in a single task.  Here
-rows are range-partitioned on the ordering itself, so Spark's sampled range bounds split a
-large group across several tasks.  Each task numbers its own rows; a small table with at most
-a couple of rows per task (its first and last group and their sizes) turns those local
-numbers into global ones through a broadcast join whose size is bounded by the number of
-tasks, not by the data.
+every row gets a bucket number that grows with its place in the order: a sample of the rows
+(its size set by the bucket count, not by the data) gives the bucket bounds, and a binary
+decision tree of comparisons with those bounds places each row.  Windows partitioned by
+(bucket, group) split a large group across many tasks; a small table with at most a couple of
+rows per bucket (its first and last group and their totals) turns the per-bucket answers into
+global ones through a broadcast join whose size is bounded by the bucket count.
+
+The bucket is a function of the row alone, so every branch of a plan, and every recomputation
+after a lost executor, places a row in the same bucket.  (The task index after a
+``repartitionByRange`` does not have that property: its bounds come from a sample that is
+seeded anew whenever the exchange is recomputed.)
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PID = "__pid"
+# Sampled rows per bucket when choosing bounds, and the sample's seed.
+SAMPLES_PER_BUCKET = 20
+SAMPLE_SEED = 7
 
 
 def _parts(df: DataFrame, parts: int | None) -> int:
@@ -26,66 +36,114 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _orderable(col: Column, dtype: T.DataType) -> Column:
+    """The column as a value whose order is the column's and whose literal is exact."""
+    if isinstance(dtype, T.TimestampNTZType):
+        # Microseconds from the epoch of the wall-clock value itself; a cast through the session
+        # time zone would reorder the times that a daylight-saving change skips.
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col)
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col)
+    return col
+
+
+def with_buckets(df: DataFrame, cols: list[Column], parts: int) -> DataFrame:
+    """Add ``__pid``: a bucket number in ``[0, parts)`` that never decreases along ``cols``.
+
+    Rows equal on ``cols`` share a bucket.  Choosing the bounds costs a count and a sample of
+    about ``SAMPLES_PER_BUCKET * parts`` rows; the bounds reach the executors inside the plan.
+    """
+    types = [f.dataType for f in df.select(*cols).schema.fields]
+    key = F.struct(*[_orderable(c, t).alias(f"k{i}") for i, (c, t) in enumerate(zip(cols, types))])
+    keyed = df.withColumn("__bkey", key)
+    total = df.count() if parts > 1 else 0
+    bounds = []
+    if total > 0:
+        fraction = min(1.0, SAMPLES_PER_BUCKET * parts / total)
+        sample = [r[0] for r in keyed.select("__bkey").sample(fraction=fraction, seed=SAMPLE_SEED)
+                  .orderBy("__bkey").collect()]
+        for i in range(1, parts):
+            b = sample[(i * len(sample)) // parts] if sample else None
+            if b is not None and (not bounds or tuple(b) != tuple(bounds[-1])):
+                bounds.append(b)
+    if not bounds:
+        return df.withColumn(PID, F.lit(0))
+    key_type = keyed.schema["__bkey"].dataType
+    lits = [F.struct(*[F.lit(v) for v in b]).cast(key_type) for b in bounds]
+
+    def bucket(lo: int, hi: int) -> Column:
+        # Rows with bounds[lo-1] <= key < bounds[hi] fall in buckets lo..hi.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.col("__bkey") < lits[mid], bucket(lo, mid)).otherwise(bucket(mid + 1, hi))
+
+    return keyed.withColumn(PID, bucket(0, len(bounds))).drop("__bkey")
+
+
 def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "row_num",
                    parts: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (which must be a total order).
 
-    Range partitioning makes every task a contiguous slice of the order; a row's position is its
-    index in its slice plus the sizes of all earlier slices.  The slice sizes form one row per
-    task, so the broadcast carrying them is bounded by the task count.
+    Buckets are contiguous slices of the order; a row's position is its index in its bucket plus
+    the sizes of all earlier buckets.  The bucket sizes form one row per bucket, so the broadcast
+    carrying them is bounded by the bucket count.
     """
     n = _parts(df, parts)
-    ranged = (df.repartitionByRange(n, *_order_cols(order))
-              .sortWithinPartitions(*_order_cols(order))
-              .withColumn(PID, F.spark_partition_id())
-              .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.col(PID).cast("long"), 33)))
-    sizes = ranged.groupBy(PID).agg(F.count(F.lit(1)).alias("__size"))
+    cols = _order_cols(order)
+    bucketed = with_buckets(df, cols, n)
+    local = bucketed.withColumn("__local", F.row_number().over(Window.partitionBy(PID).orderBy(*cols)))
+    sizes = bucketed.groupBy(PID).agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(PID, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
-    return (ranged.join(F.broadcast(offsets), PID)
-            .withColumn(name, F.col("__offset") + F.col("__local") + 1)
-            .drop("__offset", "__local", PID))
+    offsets = sizes.select(F.col(PID).alias("__cpid"), F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    return (local.join(F.broadcast(offsets), F.col(PID) == F.col("__cpid"))
+            .withColumn(name, F.col("__offset") + F.col("__local"))
+            .drop("__offset", "__local", "__cpid", PID))
 
 
 def ordinal_within(df: DataFrame, keys: list[str], order: list[str | Column], name: str = "position",
                    parts: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its ``keys`` group, in ``order``.
 
-    ``order`` must break all ties inside a group.  Rows are range-partitioned on (keys, order):
-    a hot group spreads over several consecutive tasks.  Within a task, a window partitioned by
-    (task, keys) numbers rows locally.  Only the first group of a task can have rows in earlier
-    tasks, so the correction table holds at most one row per task.
+    ``order`` must break all ties inside a group.  Rows are bucketed on (keys, order): a hot
+    group spreads over several consecutive buckets.  A window partitioned by (bucket, keys)
+    numbers rows locally.  Only the first group of a bucket can have rows in earlier buckets,
+    so the correction table holds at most one row per bucket.
     """
     n = _parts(df, parts)
     cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = df.repartitionByRange(n, *cols).withColumn(PID, F.spark_partition_id())
+    ranged = with_buckets(df, cols, n)
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(PID, *keys).orderBy(*_order_cols(order))))
 
-    # Size of the first and of the last group of every task (keys compare with nulls first,
+    # Size of the first and of the last group of every bucket (keys compare with nulls first,
     # the same way the range partitioning orders them).
     group_sizes = ranged.groupBy(PID, *keys).agg(F.count(F.lit(1)).alias("__n"))
     key_struct = F.struct(*[F.col(k) for k in keys])
     edges = group_sizes.groupBy(PID).agg(
         F.min(F.struct(key_struct.alias("k"), F.col("__n").alias("n"))).alias("first"),
         F.max(F.struct(key_struct.alias("k"), F.col("__n").alias("n"))).alias("last"))
-    # A group's rows sit in consecutive tasks; in every task before the last one it reaches, it
-    # is that task's last group.  So the rows of the first group of task p that lie in earlier
-    # tasks are the sizes it has as "last group" in tasks before p: a running sum per group over
-    # at most two rows per task.
+    # A group's rows sit in consecutive buckets; in every bucket before the last one it reaches,
+    # it is that bucket's last group.  So the rows of the first group of bucket p that lie in
+    # earlier buckets are the sizes it has as "last group" in buckets before p: a running sum per
+    # group over at most two rows per bucket.
     events = edges.select(PID, F.col("first.k").alias("k"), F.lit(0).alias("__kind"), F.lit(0).cast("long").alias("__v")) \
         .unionByName(edges.select(PID, F.col("last.k").alias("k"), F.lit(1).alias("__kind"), F.col("last.n").cast("long").alias("__v")))
     running = Window.partitionBy("k").orderBy(PID, "__kind").rowsBetween(Window.unboundedPreceding, 0)
     first_keys = (events.withColumn("__offset", F.sum("__v").over(running))
                   .where((F.col("__kind") == 0) & (F.col("__offset") > 0))
-                  .select(PID, "__offset", *[F.col(f"k.{k}").alias(f"__fk_{k}") for k in keys]))
+                  .select(F.col(PID).alias("__cpid"), "__offset", *[F.col(f"k.{k}").alias(f"__fk_{k}") for k in keys]))
 
-    cond = local[PID] == first_keys[PID]
+    # The correction's columns get names of their own, so the join cannot confuse them with
+    # the columns of ``local`` that they were derived from.
+    cond = F.col(PID) == F.col("__cpid")
     for k in keys:
-        cond = cond & local[k].eqNullSafe(first_keys[f"__fk_{k}"])
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__fk_{k}"))
     joined = local.join(F.broadcast(first_keys), cond, "left")
     return (joined.withColumn(name, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0)))
-            .drop("__local", "__offset", PID, *[f"__fk_{k}" for k in keys]))
+            .drop("__local", "__offset", PID, "__cpid", *[f"__fk_{k}" for k in keys]))
 
 
 def last_before_within(df: DataFrame, keys: list[str], order: list[str | Column], value: Column, name: str,
@@ -93,13 +151,13 @@ def last_before_within(df: DataFrame, keys: list[str], order: list[str | Column]
     """Add, for every row, the last non-null ``value`` among the earlier rows of its group.
 
     The running "last value" of a window partitioned by a hot key would run in one task.  As
-    in ``ordinal_within``, rows are range-partitioned on (keys, order) and each task computes
-    its local answer; the first group of a task takes the value it carried out of earlier tasks
-    from a table of at most two rows per task.  ``order`` must break ties within a group.
+    in ``ordinal_within``, rows are bucketed on (keys, order) and each bucket computes its local
+    answer; the first group of a bucket takes the value it carried out of earlier buckets from a
+    table of at most two rows per bucket.  ``order`` must break ties within a group.
     """
     n = _parts(df, parts)
     cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = df.repartitionByRange(n, *cols).withColumn(PID, F.spark_partition_id()).withColumn("__val", value)
+    ranged = with_buckets(df, cols, n).withColumn("__val", value)
     earlier = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.last("__val", ignorenulls=True).over(earlier))
 
@@ -114,10 +172,61 @@ def last_before_within(df: DataFrame, keys: list[str], order: list[str | Column]
     before = Window.partitionBy("k").orderBy(PID, "__kind").rowsBetween(Window.unboundedPreceding, -1)
     carry = (events.withColumn("__carry", F.last("__v", ignorenulls=True).over(before))
              .where((F.col("__kind") == 0) & F.col("__carry").isNotNull())
-             .select(PID, "__carry", *[F.col(f"k.{k}").alias(f"__fk_{k}") for k in keys]))
-    cond = local[PID] == carry[PID]
+             .select(F.col(PID).alias("__cpid"), "__carry", *[F.col(f"k.{k}").alias(f"__fk_{k}") for k in keys]))
+    cond = F.col(PID) == F.col("__cpid")
     for k in keys:
-        cond = cond & local[k].eqNullSafe(carry[f"__fk_{k}"])
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__fk_{k}"))
     joined = local.join(F.broadcast(carry), cond, "left")
     return (joined.withColumn(name, F.coalesce("__local", "__carry"))
-            .drop("__local", "__carry", "__val", PID, *[f"__fk_{k}" for k in keys]))
+            .drop("__local", "__carry", "__val", PID, "__cpid", *[f"__fk_{k}" for k in keys]))
+
+
+def running_sums_within(df: DataFrame, keys: list[str], order: list[str | Column], sums: dict[str, Column],
+                        parts: int | None = None) -> DataFrame:
+    """Add, for every row, the sums of each ``sums`` column over its group's rows up to and including it.
+
+    The running sum of a window partitioned by a hot key would run in one task.  Rows are
+    bucketed on (keys, order) instead; each bucket sums its own rows, and the first group of a
+    bucket adds the totals its group reached in earlier buckets, from a table of at most two
+    rows per bucket.  ``order`` must break ties within a group.
+    """
+    n = _parts(df, parts)
+    cols = [F.col(k) for k in keys] + _order_cols(order)
+    ranged = with_buckets(df, cols, n)
+    for name, value in sums.items():
+        ranged = ranged.withColumn(f"__v_{name}", value)
+    upto = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged
+    for name in sums:
+        local = local.withColumn(f"__l_{name}", F.coalesce(F.sum(f"__v_{name}").over(upto), F.lit(0)))
+
+    totals = ranged.groupBy(PID, *keys).agg(
+        *[F.coalesce(F.sum(f"__v_{name}"), F.lit(0)).alias(name) for name in sums])
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    total_struct = F.struct(*[F.col(name) for name in sums])
+    edges = totals.groupBy(PID).agg(F.min(key_struct).alias("first"),
+                                    F.max(F.struct(key_struct.alias("k"), total_struct.alias("t"))).alias("last"))
+    # A group's rows sit in consecutive buckets and it is the last group of every bucket but the
+    # final one it reaches, so what it carries into bucket p is the sum of its "last group"
+    # totals in buckets before p.
+    zero = F.struct(*[F.lit(0).cast("long").alias(name) for name in sums])
+    events = (edges.select(PID, F.col("first").alias("k"), F.lit(0).alias("__kind"), zero.alias("t"))
+              .unionByName(edges.select(PID, F.col("last.k").alias("k"), F.lit(1).alias("__kind"),
+                                        F.struct(*[F.col(f"last.t.{name}").cast("long").alias(name) for name in sums]).alias("t"))))
+    running = Window.partitionBy("k").orderBy(PID, "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    carry = events
+    for name in sums:
+        carry = carry.withColumn(f"__c_{name}", F.sum(f"t.{name}").over(running))
+    carry = (carry.where(F.col("__kind") == 0)
+             .select(F.col(PID).alias("__cpid"), *[f"__c_{name}" for name in sums],
+                     *[F.col(f"k.{k}").alias(f"__fk_{k}") for k in keys]))
+    # The carry's columns get names of their own, so the join cannot confuse them with the
+    # columns of ``local`` that they were derived from.
+    cond = F.col(PID) == F.col("__cpid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__fk_{k}"))
+    out = local.join(F.broadcast(carry), cond, "left")
+    for name in sums:
+        out = out.withColumn(name, F.col(f"__l_{name}") + F.coalesce(F.col(f"__c_{name}"), F.lit(0)))
+    return out.drop(PID, "__cpid", *[f"__fk_{k}" for k in keys],
+                    *[f"__{p}_{name}" for name in sums for p in ("v", "l", "c")])

@@ -3,7 +3,7 @@
 None of them uses a window without a partition, or a window partitioned by a key that may
 be hot, over the raw rows: positions come from the range-partitioned ordinals in
 ``cadenza.operators.ordinal``, per-group totals are aggregated and joined back, and moving
-frames run over bounded buckets.
+frames are differences of running totals.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.ordinal import global_ordinal, ordinal_within
+from cadenza.operators.ordinal import global_ordinal, ordinal_within, running_sums_within
 from cadenza.operators.relational import child_counts, with_child_counts
 from cadenza.sources.tables import Tables, distinct_listens, valid_listens
 
@@ -162,19 +162,38 @@ FROM d
 def centered_listen_duration_avg(spark: SparkSession, base: str) -> DataFrame:
     """For every listen, the mean track duration of its user's listens within one day either side.
 
-    Listens are bucketed by UTC day.  A listen's frame lies in its own day and the two next to
-    it, so every row is copied into the neighbouring buckets as context; the window then runs
-    per (user, day), a group bounded by three days of one user's activity.
+    A moving frame over a window partitioned by user would put a heavy user's listens in one
+    task.  Instead, a frame's sum and count are differences of the user's running totals: the
+    totals of every listen up to ``t + 24h`` minus those of every listen before ``t - 24h``.
+    Each listen adds two probe rows at those instants, with no weight, ordered just before
+    (lower bound) or just after (upper bound) the listens of the same instant, and the running
+    totals are computed by the range-partitioned scan of ``running_sums_within``, which splits a
+    hot user across tasks.
     """
     t = Tables(spark, base)
     listens = valid_listens(t.listens, ["user_id", "track_id", "listened_at"])
     rows = (listens.join(t.tracks.select("track_id", "duration_seconds"), "track_id")
             .select("listen_id", "user_id", "duration_seconds", _micros("listened_at").alias("__us")))
-    day = F.floor(F.col("__us") / F.lit(DAY_MICROS))
-    copies = rows.select("*", F.explode(F.array(day - 1, day, day + 1)).alias("__bucket"), day.alias("__home"))
-    frame = Window.partitionBy("user_id", "__bucket").orderBy("__us").rangeBetween(-DAY_MICROS, DAY_MICROS)
-    avg = copies.withColumn("avg_duration", F.avg("duration_seconds").over(frame).cast("double"))
-    return avg.where(F.col("__bucket") == F.col("__home")).select("listen_id", "user_id", "avg_duration")
+    # kind orders the rows of one instant: lower probes (0), listens (1), upper probes (2).
+    def event(at, kind: int, weight, duration):
+        return F.struct(at.alias("at"), F.lit(kind).alias("kind"), weight.alias("n"),
+                        duration.cast("int").alias("d"))
+    us = F.col("__us")
+    events = (rows.select("listen_id", "user_id", F.explode(F.array(
+                  event(us - DAY_MICROS, 0, F.lit(0), F.lit(None)),
+                  event(us, 1, F.col("duration_seconds").isNotNull().cast("int"), F.col("duration_seconds")),
+                  event(us + DAY_MICROS, 2, F.lit(0), F.lit(None)))).alias("__e"))
+              .select("listen_id", "user_id", F.col("__e.at").alias("__at"), F.col("__e.kind").alias("__kind"),
+                      F.col("__e.n").alias("__n"), F.col("__e.d").alias("__d")))
+    totals = running_sums_within(events, ["user_id"], ["__at", "__kind", "listen_id"],
+                                 {"__cnt": F.col("__n"), "__sum": F.col("__d")})
+    sign = F.when(F.col("__kind") == 2, F.lit(1)).otherwise(F.lit(-1))
+    frames = (totals.where(F.col("__kind") != 1)
+              .groupBy("listen_id", "user_id")
+              .agg(F.sum(sign * F.col("__cnt")).alias("__cnt"), F.sum(sign * F.col("__sum")).alias("__sum")))
+    # A frame whose durations are all unknown has no mean.
+    mean = F.when(F.col("__cnt") > 0, F.col("__sum").cast("double") / F.col("__cnt"))
+    return frames.select("listen_id", "user_id", mean.alias("avg_duration"))
 
 
 CENTERED_LISTEN_DURATION_AVG_SQL = """

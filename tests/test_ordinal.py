@@ -42,3 +42,30 @@ def test_last_before_within_matches_window(spark):
     w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("id", F.last("v", ignorenulls=True).over(w).alias("prev_v"))
     assert got.exceptAll(want).count() == 0 and got.count() == df.count()
+
+
+def test_running_sums_within_matches_window(spark):
+    from cadenza.operators.ordinal import running_sums_within
+    df = _data(spark).withColumn("v", F.when(F.col("id") % 5 != 0, F.col("id") % 97))
+    got = running_sums_within(df, ["g"], ["t", "id"], {"cnt": F.lit(1), "total": F.col("v")}, parts=16)
+    w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("id", F.count(F.lit(1)).over(w).alias("cnt"),
+                     F.coalesce(F.sum("v").over(w), F.lit(0)).alias("total"))
+    got = got.select("id", "cnt", "total")
+    assert got.exceptAll(want).count() == 0 and got.count() == df.count()
+    assert running_sums_within(df.where("false"), ["g"], ["t"], {"cnt": F.lit(1)}, parts=4).count() == 0
+
+
+def test_ordinals_survive_a_narrow_projection(spark):
+    # Selecting only the id and the result prunes the plan below the range exchange; the
+    # correction must still reach the rows of groups that continue from earlier tasks.
+    from cadenza.operators.ordinal import last_before_within, running_sums_within
+    df = _data(spark).withColumn("v", F.col("id") % 97)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    got = (running_sums_within(df, ["g"], ["t", "id"], {"total": F.col("v")}, parts=16).select("id", "total")
+           .join(ordinal_within(df, ["g"], ["t", "id"], parts=16).select("id", "position"), "id")
+           .join(last_before_within(df, ["g"], ["t", "id"], F.col("v"), "prev_v", parts=16).select("id", "prev_v"), "id"))
+    want = df.select("id", F.sum("v").over(upto).alias("total"), F.row_number().over(w).alias("position"),
+                     F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_v"))
+    assert got.exceptAll(want).count() == 0 and got.count() == df.count()
