@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.ordinal import ordinal_within
+from cadenza.operators.ordinal import descending, ordinal_within
 
 
 def latest_fields(writes: DataFrame, entity: str, field: str, value: str, seq: str) -> DataFrame:
@@ -26,7 +26,7 @@ def latest_scores(scores: DataFrame, board: str, member: str, score: str, seq: s
 
 def leaderboard(scores: DataFrame, board: str, member: str, score: str) -> DataFrame:
     """Every member with its 0-based rank (highest score first, ties by member descending) and the board size."""
-    ranked = ordinal_within(scores, [board], [F.desc(score), F.desc(member)], name="__pos")
+    ranked = ordinal_within(scores, [board], [descending(score), descending(member)], name="__pos")
     sizes = scores.groupBy(board).agg(F.count(F.lit(1)).alias("board_size"))
     return ranked.join(sizes, board).withColumn("rank", (F.col("__pos") - 1).cast("bigint")).drop("__pos")
 

@@ -32,8 +32,37 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _order_cols(order: list[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+class Descending:
+    """An ordering column sorted from high to low, nulls last (as ``F.desc`` sorts)."""
+
+    def __init__(self, col: str | Column):
+        self.col = F.col(col) if isinstance(col, str) else col
+
+
+def descending(col: str | Column) -> Descending:
+    return Descending(col)
+
+
+def _order_cols(order: list) -> list[Column]:
+    """The ordering as window sort expressions."""
+    out = []
+    for o in order:
+        if isinstance(o, Descending):
+            out.append(o.col.desc_nulls_last())
+        else:
+            out.append(F.col(o) if isinstance(o, str) else o)
+    return out
+
+
+def _key_parts(keys: list[str], order: list) -> list[tuple[Column, bool]]:
+    """(expression, descending) for the group keys followed by the ordering."""
+    parts = [(F.col(k), False) for k in keys]
+    for o in order:
+        if isinstance(o, Descending):
+            parts.append((o.col, True))
+        else:
+            parts.append((F.col(o) if isinstance(o, str) else o, False))
+    return parts
 
 
 def _orderable(col: Column, dtype: T.DataType) -> Column:
@@ -49,38 +78,56 @@ def _orderable(col: Column, dtype: T.DataType) -> Column:
     return col
 
 
-def with_buckets(df: DataFrame, cols: list[Column], parts: int) -> DataFrame:
-    """Add ``__pid``: a bucket number in ``[0, parts)`` that never decreases along ``cols``.
-
-    Rows equal on ``cols`` share a bucket.  Choosing the bounds costs a count and a sample of
-    about ``SAMPLES_PER_BUCKET * parts`` rows; the bounds reach the executors inside the plan.
+def _precedes(fields: list[Column], bound, desc: list[bool]) -> Column:
+    """Whether a row's key sorts strictly before ``bound`` (ascending nulls first, descending
+    nulls last, field by field)."""
+    before = F.lit(False)
+    # From the last field to the first: before_i or (same_i and before_rest).
+    for x, b, d in reversed(list(zip(fields, bound, desc))):
+        if b is None:
+            first, same = (x.isNotNull() if d else F.lit(False)), x.isNull()
+        else:
+            v = F.lit(b)
+            first = F.coalesce(x > v, F.lit(False)) if d else F.coalesce(x < v, x.isNull())
+            same = F.coalesce(x == v, F.lit(False))
+        before = first | (same & before)
+    return before
+
+
+def with_buckets(df: DataFrame, key: list[tuple[Column, bool]], parts: int) -> DataFrame:
+    """Add ``__pid``: a bucket number in ``[0, parts)`` that never decreases along ``key``.
+
+    ``key`` lists (expression, descending) pairs.  Rows equal on it share a bucket.  Choosing
+    the bounds costs a count and a sample of about ``SAMPLES_PER_BUCKET * parts`` rows; the
+    bounds reach the executors inside the plan.
     """
-    types = [f.dataType for f in df.select(*cols).schema.fields]
-    key = F.struct(*[_orderable(c, t).alias(f"k{i}") for i, (c, t) in enumerate(zip(cols, types))])
-    keyed = df.withColumn("__bkey", key)
+    types = [f.dataType for f in df.select(*[c for c, _ in key]).schema.fields]
+    names = [f"__bk{i}" for i in range(len(key))]
+    keyed = df.select("*", *[_orderable(c, t).alias(n) for (c, _), t, n in zip(key, types, names)])
+    desc = [d for _, d in key]
     total = df.count() if parts > 1 else 0
-    bounds = []
+    bounds: list[tuple] = []
     if total > 0:
         fraction = min(1.0, SAMPLES_PER_BUCKET * parts / total)
-        sample = [r[0] for r in keyed.select("__bkey").sample(fraction=fraction, seed=SAMPLE_SEED)
-                  .orderBy("__bkey").collect()]
+        sort = [F.col(n).desc_nulls_last() if d else F.col(n).asc_nulls_first() for n, d in zip(names, desc)]
+        sample = [tuple(r) for r in keyed.select(*names).sample(fraction=fraction, seed=SAMPLE_SEED)
+                  .orderBy(*sort).collect()]
         for i in range(1, parts):
             b = sample[(i * len(sample)) // parts] if sample else None
-            if b is not None and (not bounds or tuple(b) != tuple(bounds[-1])):
+            if b is not None and (not bounds or b != bounds[-1]):
                 bounds.append(b)
     if not bounds:
         return df.withColumn(PID, F.lit(0))
-    key_type = keyed.schema["__bkey"].dataType
-    lits = [F.struct(*[F.lit(v) for v in b]).cast(key_type) for b in bounds]
+    fields = [F.col(n) for n in names]
 
     def bucket(lo: int, hi: int) -> Column:
         # Rows with bounds[lo-1] <= key < bounds[hi] fall in buckets lo..hi.
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(F.col("__bkey") < lits[mid], bucket(lo, mid)).otherwise(bucket(mid + 1, hi))
+        return F.when(_precedes(fields, bounds[mid], desc), bucket(lo, mid)).otherwise(bucket(mid + 1, hi))
 
-    return keyed.withColumn(PID, bucket(0, len(bounds))).drop("__bkey")
+    return keyed.withColumn(PID, bucket(0, len(bounds))).drop(*names)
 
 
 def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "row_num",
@@ -92,9 +139,8 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "row_nu
     carrying them is bounded by the bucket count.
     """
     n = _parts(df, parts)
-    cols = _order_cols(order)
-    bucketed = with_buckets(df, cols, n)
-    local = bucketed.withColumn("__local", F.row_number().over(Window.partitionBy(PID).orderBy(*cols)))
+    bucketed = with_buckets(df, _key_parts([], order), n)
+    local = bucketed.withColumn("__local", F.row_number().over(Window.partitionBy(PID).orderBy(*_order_cols(order))))
     sizes = bucketed.groupBy(PID).agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col(PID).alias("__cpid"), F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
@@ -113,8 +159,7 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[str | Column], na
     so the correction table holds at most one row per bucket.
     """
     n = _parts(df, parts)
-    cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = with_buckets(df, cols, n)
+    ranged = with_buckets(df, _key_parts(keys, order), n)
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(PID, *keys).orderBy(*_order_cols(order))))
 
@@ -156,8 +201,7 @@ def last_before_within(df: DataFrame, keys: list[str], order: list[str | Column]
     table of at most two rows per bucket.  ``order`` must break ties within a group.
     """
     n = _parts(df, parts)
-    cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = with_buckets(df, cols, n).withColumn("__val", value)
+    ranged = with_buckets(df, _key_parts(keys, order), n).withColumn("__val", value)
     earlier = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.last("__val", ignorenulls=True).over(earlier))
 
@@ -191,8 +235,7 @@ def running_sums_within(df: DataFrame, keys: list[str], order: list[str | Column
     rows per bucket.  ``order`` must break ties within a group.
     """
     n = _parts(df, parts)
-    cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = with_buckets(df, cols, n)
+    ranged = with_buckets(df, _key_parts(keys, order), n)
     for name, value in sums.items():
         ranged = ranged.withColumn(f"__v_{name}", value)
     upto = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, 0)

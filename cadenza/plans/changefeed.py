@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.changes import apply_changes, diff_snapshots
-from cadenza.operators.ordinal import global_ordinal, last_before_within
+from cadenza.operators.ordinal import descending, global_ordinal, last_before_within
 from cadenza.schema import IMAGE_COLUMNS
 from cadenza.sources.tables import Tables, distinct_changes
 
@@ -116,7 +116,7 @@ def play_count_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     latest = c.groupBy("track_id").agg(F.max(F.struct("change_seq", F.col("after.play_count").alias("p"))).alias("w"))
     board = latest.select("track_id", F.col("w.p").alias("score"), F.col("track_id").cast("string").alias("__txt"))
     size = board.select(F.count(F.lit(1))).scalar()
-    ranked = global_ordinal(board, [F.desc("score"), F.desc("__txt")], name="__pos")
+    ranked = global_ordinal(board, [descending("score"), descending("__txt")], name="__pos")
     return ranked.select("track_id", "score", (F.col("__pos") - 1).cast("bigint").alias("rank"),
                          size.cast("bigint").alias("board_size"))
 

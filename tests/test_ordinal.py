@@ -69,3 +69,15 @@ def test_ordinals_survive_a_narrow_projection(spark):
     want = df.select("id", F.sum("v").over(upto).alias("total"), F.row_number().over(w).alias("position"),
                      F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_v"))
     assert got.exceptAll(want).count() == 0 and got.count() == df.count()
+
+
+def test_descending_order_with_nulls_last(spark):
+    from cadenza.operators.ordinal import descending
+    df = _data(spark).withColumn("s", F.when(F.col("id") % 11 != 0, (F.col("id") % 50).cast("string")))
+    got = ordinal_within(df, ["g"], [descending("s"), descending("id")], parts=16).select("id", "position")
+    w = Window.partitionBy("g").orderBy(F.desc("s"), F.desc("id"))
+    want = df.select("id", F.row_number().over(w).alias("position"))
+    assert got.exceptAll(want).count() == 0 and got.count() == df.count()
+    ranked = global_ordinal(df, [descending("s"), "id"], parts=16).select("id", "row_num")
+    want = df.select("id", F.row_number().over(Window.orderBy(F.desc("s"), "id")).alias("row_num"))
+    assert ranked.exceptAll(want).count() == 0
