@@ -16,12 +16,15 @@ seeded anew whenever the exchange is recomputed.)
 
 from __future__ import annotations
 
+import math
+from functools import cmp_to_key
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PID = "__pid"
-# Sampled rows per bucket when choosing bounds, and the sample's seed.
+# Sampled rows per bucket when choosing bounds, and the seed of the sample's random tags.
 SAMPLES_PER_BUCKET = 20
 SAMPLE_SEED = 7
 
@@ -94,24 +97,48 @@ def _precedes(fields: list[Column], bound, desc: list[bool]) -> Column:
     return before
 
 
+def _compare_values(a, b) -> int:
+    """Spark's ascending order for two non-null values of one column (NaN above all numbers)."""
+    a_nan = isinstance(a, float) and math.isnan(a)
+    b_nan = isinstance(b, float) and math.isnan(b)
+    if a_nan or b_nan:
+        return int(a_nan) - int(b_nan)
+    return (a > b) - (a < b)
+
+
+def _compare(a: tuple, b: tuple, desc: list[bool]) -> int:
+    """Compare two sampled keys as the window orders them."""
+    for x, y, d in zip(a, b, desc):
+        if x is None or y is None:
+            c = (x is not None) - (y is not None)
+            c = -c if d else c
+        else:
+            c = _compare_values(x, y)
+            c = -c if d else c
+        if c:
+            return c
+    return 0
+
+
 def with_buckets(df: DataFrame, key: list[tuple[Column, bool]], parts: int) -> DataFrame:
     """Add ``__pid``: a bucket number in ``[0, parts)`` that never decreases along ``key``.
 
     ``key`` lists (expression, descending) pairs.  Rows equal on it share a bucket.  Choosing
-    the bounds costs a count and a sample of about ``SAMPLES_PER_BUCKET * parts`` rows; the
-    bounds reach the executors inside the plan.
+    the bounds costs one pass that samples ``SAMPLES_PER_BUCKET * parts`` rows; the bounds
+    reach the executors inside the plan.
     """
     types = [f.dataType for f in df.select(*[c for c, _ in key]).schema.fields]
     names = [f"__bk{i}" for i in range(len(key))]
     keyed = df.select("*", *[_orderable(c, t).alias(n) for (c, _), t, n in zip(key, types, names)])
     desc = [d for _, d in key]
-    total = df.count() if parts > 1 else 0
     bounds: list[tuple] = []
-    if total > 0:
-        fraction = min(1.0, SAMPLES_PER_BUCKET * parts / total)
-        sort = [F.col(n).desc_nulls_last() if d else F.col(n).asc_nulls_first() for n, d in zip(names, desc)]
-        sample = [tuple(r) for r in keyed.select(*names).sample(fraction=fraction, seed=SAMPLE_SEED)
-                  .orderBy(*sort).collect()]
+    if parts > 1:
+        # A uniform sample of fixed size in one pass: the rows with the smallest random tags.
+        # Every task keeps at most that many rows, and no count of the input is needed.
+        size = SAMPLES_PER_BUCKET * parts
+        sample = [tuple(r)[:-1] for r in keyed.select(*names, F.rand(SAMPLE_SEED).alias("__r"))
+                  .orderBy("__r").limit(size).collect()]
+        sample.sort(key=cmp_to_key(lambda a, b: _compare(a, b, desc)))
         for i in range(1, parts):
             b = sample[(i * len(sample)) // parts] if sample else None
             if b is not None and (not bounds or b != bounds[-1]):
