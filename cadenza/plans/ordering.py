@@ -1,7 +1,7 @@
 """Window-style queries: running counters, positions, ranks, neighbours and moving frames.
 
 None of them uses a window without a partition, or a window partitioned by a key that may
-be hot, over the raw rows: positions come from the range-partitioned ordinals in
+be hot, over the raw rows: positions come from the bucketed ordinals in
 ``cadenza.operators.ordinal``, per-group totals are aggregated and joined back, and moving
 frames are differences of running totals.
 """
@@ -167,8 +167,8 @@ def centered_listen_duration_avg(spark: SparkSession, base: str) -> DataFrame:
     totals of every listen up to ``t + 24h`` minus those of every listen before ``t - 24h``.
     Each listen adds two probe rows at those instants, with no weight, ordered just before
     (lower bound) or just after (upper bound) the listens of the same instant, and the running
-    totals are computed by the range-partitioned scan of ``running_sums_within``, which splits a
-    hot user across tasks.
+    totals are computed by the bucketed scan of ``running_sums_within``, which splits a hot
+    user across tasks.
     """
     t = Tables(spark, base)
     listens = valid_listens(t.listens, ["user_id", "track_id", "listened_at"])
