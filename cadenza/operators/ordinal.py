@@ -27,6 +27,11 @@ PID = "__pid"
 # Sampled rows per bucket when choosing bounds, and the seed of the sample's random tags.
 SAMPLES_PER_BUCKET = 20
 SAMPLE_SEED = 7
+# Most buckets one decision tree places rows in.  The tree is generated code whose size grows
+# with the bucket count; at a few thousand buckets compiling it exhausts the heap.  Groups that
+# are not hot still spread over every shuffle partition through the (bucket, group) hash; a hot
+# group spreads over at most this many buckets.
+MAX_BUCKETS = 256
 
 
 def _parts(df: DataFrame, parts: int | None) -> int:
@@ -121,12 +126,13 @@ def _compare(a: tuple, b: tuple, desc: list[bool]) -> int:
 
 
 def with_buckets(df: DataFrame, key: list[tuple[Column, bool]], parts: int) -> DataFrame:
-    """Add ``__pid``: a bucket number in ``[0, parts)`` that never decreases along ``key``.
+    """Add ``__pid``: a bucket number in ``[0, min(parts, MAX_BUCKETS))`` that never decreases along ``key``.
 
     ``key`` lists (expression, descending) pairs.  Rows equal on it share a bucket.  Choosing
     the bounds costs one pass that samples ``SAMPLES_PER_BUCKET * parts`` rows; the bounds
     reach the executors inside the plan.
     """
+    parts = min(parts, MAX_BUCKETS)
     types = [f.dataType for f in df.select(*[c for c, _ in key]).schema.fields]
     names = [f"__bk{i}" for i in range(len(key))]
     keyed = df.select("*", *[_orderable(c, t).alias(n) for (c, _), t, n in zip(key, types, names)])
