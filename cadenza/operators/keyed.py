@@ -56,16 +56,17 @@ def fifo_split(items: DataFrame, queue: str, order: list[str | Column], n: int)
     return pos.where(F.col("__pos") <= n).drop("__pos"), pos.where(F.col("__pos") > n).drop("__pos")
 
 
-def ttl_status(writes: DataFrame, key: str, value: str, ts: str, ttl_seconds: str, as_of) -> DataFrame:
-    """Value and remaining life (whole seconds) of every key as of a moment.
+def ttl_status(writes: DataFrame, key: str, value: str, ts: str, ttl_seconds: str, as_of,
+               seq: str | None = None) -> DataFrame:
+    """Value and remaining life (seconds, rounded half up) of every key as of a moment.
 
-    The latest write of a key decides; a null ``ttl_seconds`` never expires (-1).  An expired
+    The latest write of a key (by ``seq``, or else by time) decides; a null ``ttl_seconds`` never expires (-1).  An expired
     key reads as null with -2.
     """
-    latest = writes.groupBy(key).agg(F.max_by(F.struct(value, ts, ttl_seconds), ts).alias("w"))
+    latest = writes.groupBy(key).agg(F.max_by(F.struct(value, ts, ttl_seconds), seq or ts).alias("w"))
     now = F.lit(as_of).cast("timestamp_ntz")
     expiry = F.timestamp_add("SECOND", F.col("w." + ttl_seconds), F.col("w." + ts))
-    left = F.floor(F.timestamp_diff("MICROSECOND", now, expiry) / F.lit(1_000_000))
+    left = F.floor((F.timestamp_diff("MICROSECOND", now, expiry) + 500_000) / F.lit(1_000_000))
     alive = F.col("w." + ttl_seconds).isNull() | (expiry > now)
     return latest.select(
         key, F.when(alive, F.col("w." + value)).alias(value),

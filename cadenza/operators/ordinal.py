@@ -27,11 +27,6 @@ PID = "__pid"
 # Sampled rows per bucket when choosing bounds, and the seed of the sample's random tags.
 SAMPLES_PER_BUCKET = 20
 SAMPLE_SEED = 7
-# Most buckets one decision tree places rows in.  The tree is generated code whose size grows
-# with the bucket count; at a few thousand buckets compiling it exhausts the heap.  Groups that
-# are not hot still spread over every shuffle partition through the (bucket, group) hash; a hot
-# group spreads over at most this many buckets.
-MAX_BUCKETS = 256
 
 
 def _parts(df: DataFrame, parts: int | None) -> int:
@@ -86,19 +81,15 @@ def _orderable(col: Column, dtype: T.DataType) -> Column:
     return col
 
 
-def _precedes(fields: list[Column], bound, desc: list[bool]) -> Column:
-    """Whether a row's key sorts strictly before ``bound`` (ascending nulls first, descending
-    nulls last, field by field)."""
+def _precedes(fields: list[Column], bound: Column, desc: list[bool]) -> Column:
+    """Whether a row's key sorts strictly before the struct ``bound`` (ascending nulls first,
+    descending nulls last, field by field)."""
     before = F.lit(False)
     # From the last field to the first: before_i or (same_i and before_rest).
-    for x, b, d in reversed(list(zip(fields, bound, desc))):
-        if b is None:
-            first, same = (x.isNotNull() if d else F.lit(False)), x.isNull()
-        else:
-            v = F.lit(b)
-            first = F.coalesce(x > v, F.lit(False)) if d else F.coalesce(x < v, x.isNull())
-            same = F.coalesce(x == v, F.lit(False))
-        before = first | (same & before)
+    for i, (x, d) in reversed(list(enumerate(zip(fields, desc)))):
+        v = bound[f"k{i}"]
+        first = F.coalesce(x > v, x.isNotNull() & v.isNull()) if d else F.coalesce(x < v, x.isNull() & v.isNotNull())
+        before = first | (x.eqNullSafe(v) & before)
     return before
 
 
@@ -126,13 +117,12 @@ def _compare(a: tuple, b: tuple, desc: list[bool]) -> int:
 
 
 def with_buckets(df: DataFrame, key: list[tuple[Column, bool]], parts: int) -> DataFrame:
-    """Add ``__pid``: a bucket number in ``[0, min(parts, MAX_BUCKETS))`` that never decreases along ``key``.
+    """Add ``__pid``: a bucket number in ``[0, parts)`` that never decreases along ``key``.
 
     ``key`` lists (expression, descending) pairs.  Rows equal on it share a bucket.  Choosing
     the bounds costs one pass that samples ``SAMPLES_PER_BUCKET * parts`` rows; the bounds
     reach the executors inside the plan.
     """
-    parts = min(parts, MAX_BUCKETS)
     types = [f.dataType for f in df.select(*[c for c, _ in key]).schema.fields]
     names = [f"__bk{i}" for i in range(len(key))]
     keyed = df.select("*", *[_orderable(c, t).alias(n) for (c, _), t, n in zip(key, types, names)])
@@ -153,14 +143,16 @@ def with_buckets(df: DataFrame, key: list[tuple[Column, bool]], parts: int) -> D
         return df.withColumn(PID, F.lit(0))
     fields = [F.col(n) for n in names]
 
-    def bucket(lo: int, hi: int) -> Column:
-        # Rows with bounds[lo-1] <= key < bounds[hi] fall in buckets lo..hi.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_precedes(fields, bounds[mid], desc), bucket(lo, mid)).otherwise(bucket(mid + 1, hi))
+    kinds = [f.dataType for f in keyed.select(*names).schema.fields]
+    table = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, kinds))]) for b in bounds])
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+
+    def move(at: Column, step: Column) -> Column:
+        # Right by ``step`` while the bound there is not above the row.
+        inside = at + step <= len(bounds)
+        return F.when(inside & ~_precedes(fields, F.get(table, at + step - 1), desc), at + step).otherwise(at)
 
-    return keyed.withColumn(PID, bucket(0, len(bounds))).drop(*names)
+    return keyed.withColumn(PID, F.aggregate(F.lit(steps), F.lit(0), move)).drop(*names)
 
 
 def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "row_num",

@@ -33,7 +33,7 @@ def _deduped_listens(listens: DataFrame) -> DataFrame:
 def _upsert_batches(store: BatchStore, name: str, keys: list[str]):
     """foreachBatch body: replace the rows of ``name`` whose keys the batch carries (nulls equal)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.done(batch_id):
+        if store.replayed(batch, batch_id):
             return
         prev = store.latest(name)
         if prev is None:
@@ -180,7 +180,7 @@ def listening_sessions(listens: DataFrame, root: str) -> DataFrame:
     fresh = _deduped_listens(listens.where(F.col("user_id").isNotNull())).select("user_id", "listened_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.done(batch_id):
+        if store.replayed(batch, batch_id):
             return
         new = batch.select("user_id", F.col("listened_at").alias("s"), (F.col("listened_at") + _gap()).alias("e"),
                            F.lit(1).cast("bigint").alias("n"))
@@ -236,7 +236,7 @@ def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str) -> Dat
     state = change_state(changes, "track_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.done(batch_id):
+        if store.replayed(batch, batch_id):
             return
         prev = store.latest("state")
         merged = prev.join(batch, prev.track_id.eqNullSafe(batch.track_id), "left_anti").unionByName(batch)
@@ -275,7 +275,7 @@ def audit_changes(changes: DataFrame, likes: DataFrame, root: str) -> DataFrame:
     fresh = changes.dropDuplicates(["change_seq"])
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        if store.done(batch_id):
+        if store.replayed(batch, batch_id):
             return
         v = change_verdicts(batch, like_counts).persist()
         ok = v.where("accepted")
@@ -331,7 +331,7 @@ def notify_followers(changes: DataFrame, follows: DataFrame, root: str) -> DataF
                 .select("change_seq", "track_id", F.col("after.artist_id").alias("artist_id"), "changed_at"))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if store.done(batch_id):
+        if store.replayed(batch, batch_id):
             return
         m = batch.persist()
         sent = (m.join(subs, (m.artist_id == subs["__artist"]) & (subs["__since"] <= m.changed_at))
@@ -381,7 +381,7 @@ def expiring_keys(writes: DataFrame, key: str, ts: str, ttl: str, root: str, lat
                 .select(key, "last_write", (F.col("last_write") + F.expr(f"INTERVAL {ttl}")).alias("expires_at"), "writes"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        if store.done(batch_id):
+        if store.replayed(batch, batch_id):
             return
         attempt = store.begin()
         store.put(attempt, "expired", batch)

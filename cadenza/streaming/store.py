@@ -1,9 +1,9 @@
 """Micro-batch sinks that survive restarts.
 
 Each batch writes its outputs under a fresh attempt folder and then appends
-``(batch_id, attempt)`` to the commit log.  Readers only see committed attempts.  A batch id
-that is already committed is skipped, which makes ``foreachBatch`` idempotent when the engine
-replays the last batch after a restart.
+``(batch_id, attempt)`` to the commit log.  Readers only see committed attempts.  When the engine
+replays the last batch after a restart, a batch id that is already committed is executed again, so
+that the engine can commit its state, but its output is discarded.
 """
 
 from __future__ import annotations
@@ -56,6 +56,13 @@ class BatchStore:
         log = self._log()
         return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
+    def replayed(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether the batch was committed before; if so it is run through without output."""
+        if not self.done(batch_id):
+            return False
+        batch.write.format("noop").mode("overwrite").save()
+        return True
+
     def begin(self) -> str:
         return uuid.uuid4().hex
 

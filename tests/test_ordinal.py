@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.ordinal import global_ordinal, ordinal_within
+from cadenza.operators.ordinal import PID, descending, global_ordinal, ordinal_within, with_buckets
 
 
 def _data(spark, n=30000):
@@ -81,3 +81,12 @@ def test_descending_order_with_nulls_last(spark):
     ranked = global_ordinal(df, [descending("s"), "id"], parts=16).select("id", "row_num")
     want = df.select("id", F.row_number().over(Window.orderBy(F.desc("s"), "id")).alias("row_num"))
     assert ranked.exceptAll(want).count() == 0
+
+
+def test_more_than_256_buckets_match_a_plain_window(spark):
+    df = spark.range(5000).select(F.col("id"), F.when(F.col("id") % 9 > 0, F.col("id") * 7919 % 5003).alias("v"))
+    buckets = with_buckets(df, [(F.col("v"), True), (F.col("id"), False)], 400)
+    assert buckets.select(PID).distinct().count() > 256
+    got = global_ordinal(df, [descending("v"), "id"], "n", parts=400)
+    want = df.withColumn("w", F.row_number().over(Window.orderBy(F.desc_nulls_last("v"), "id")))
+    assert got.select("id", "n").join(want, "id").where("n <> w").count() == 0

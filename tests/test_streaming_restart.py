@@ -92,3 +92,24 @@ def test_expiring_keys(spark, scratch):
     stream = spark.readStream.schema(st).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
     out = {r.key: (r.expires_at, r.writes) for r in jobs.expiring_keys(stream, "key", "ts", "5 seconds", os.path.join(scratch, "job")).collect()}
     assert out == {"a": (t0 + dt.timedelta(seconds=8), 2), "b": (t0 + dt.timedelta(seconds=5), 1)}
+
+
+@pytest.mark.parametrize("table,job,sql", [
+    ("listeners", jobs.weekly_new_listeners, jobs.STREAM_WEEKLY_NEW_LISTENERS_SQL),
+    ("listens", jobs.listening_sessions, jobs.LISTENING_SESSIONS_STREAM_SQL),
+    ("track_changes", lambda s, root: jobs.audit_changes(s, s.sparkSession.read.parquet(os.path.join(data_dir("sf0.001"), "likes.parquet")), root),
+     jobs.AUDIT_TRACK_CHANGES_STREAM_SQL)])
+def test_crash_between_the_two_commits(spark, scratch, monkeypatch, table, job, sql):
+    """The store has committed a batch but the engine has not: the replay adds nothing and goes on."""
+    stream = lambda: table_stream(spark, data_dir("sf0.001"), f"{table}.parquet", TABLES[table])
+    commit = jobs.BatchStore.commit
+
+    def crash(self, batch_id, attempt):
+        commit(self, batch_id, attempt)
+        raise RuntimeError("stopped right after the store's commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.BatchStore, "commit", crash)
+        with pytest.raises(Exception, match="stopped right after"):
+            job(stream(), scratch)
+    assert_same_rows(rows_of_spark(job(stream(), scratch)), rows_of_duck(duck(data_dir("sf0.001")), sql))
