@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.relational import child_counts, top_k, with_child_counts
+from cadenza.session import run_dir
 from cadenza.sources.tables import Tables, distinct_listens
 
 
@@ -191,11 +192,17 @@ JOIN tracks t ON k.track_id = t.track_id
 
 
 def tracks_with_comments(spark: SparkSession, base: str) -> DataFrame:
-    """Full outer pairing of tracks and comments on track id."""
+    """Full outer pairing of tracks and comments on track id.
+
+    A left join plus the tracks without comments, not a full join: a hot track's comments can then
+    be split over tasks.
+    """
     t = Tables(spark, base)
     tr = t.tracks.select("track_id", "title")
     cm = t.comments.select("comment_id", F.col("track_id").alias("__ct"))
-    return tr.join(cm, tr.track_id == cm["__ct"], "full").select("track_id", "title", "comment_id")
+    commented = cm.join(tr, tr.track_id == cm["__ct"], "left").select("track_id", "title", "comment_id")
+    silent = tr.join(cm.select("__ct").distinct(), tr.track_id == F.col("__ct"), "left_anti")
+    return commented.unionByName(silent.withColumn("comment_id", F.lit(None).cast("bigint")))
 
 
 TRACKS_WITH_COMMENTS_SQL = """
@@ -240,7 +247,7 @@ HEARD_AND_LIKED_PAIRS_SQL = "SELECT user_id, track_id FROM listens INTERSECT SEL
 def listeners_never_liked(spark: SparkSession, base: str) -> DataFrame:
     """Set difference: users who listened but never liked (null handled as a value)."""
     t = Tables(spark, base)
-    return t.listens.select("user_id").subtract(t.likes.select("user_id"))
+    return t.listens.select("user_id").distinct().subtract(t.likes.select("user_id").distinct())
 
 
 LISTENERS_NEVER_LIKED_SQL = "SELECT user_id FROM listens EXCEPT SELECT user_id FROM likes"
@@ -248,7 +255,7 @@ LISTENERS_NEVER_LIKED_SQL = "SELECT user_id FROM listens EXCEPT SELECT user_id F
 
 def tracks_never_heard(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    heard = t.listens.where(F.col("track_id").isNotNull()).select("track_id")
+    heard = t.listens.where(F.col("track_id").isNotNull()).select("track_id").distinct()
     return t.tracks.select("track_id").join(heard, "track_id", "left_anti")
 
 
@@ -280,8 +287,8 @@ def follow_if_absent(spark: SparkSession, base: str, as_of: str = "2025-01-01 00
                      out: str | None = None) -> DataFrame:
     """New follows for the artists of liked tracks, skipping pairs already stored.
 
-    New ids continue after the current maximum, in (user, artist) order.  When ``out`` is given,
-    the extended follows table is written there (a new location, never the source).
+    New ids continue after the current maximum, in (user, artist) order.  The extended follows
+    table is written to ``out``, by default a new folder of the shared storage, never to the source.
     """
     from cadenza.operators.changes import append_with_new_ids
 
@@ -293,8 +300,8 @@ def follow_if_absent(spark: SparkSession, base: str, as_of: str = "2025-01-01 00
     fresh = candidates.join(stored, ["user_id", "artist_id"], "left_anti")
     new_rows = append_with_new_ids(t.follows, fresh, "follow_id", ["user_id", "artist_id"]).select(
         "follow_id", "user_id", "artist_id", F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
-    if out:
-        t.follows.unionByName(new_rows).write.mode("errorifexists").parquet(out)
+    out = out or run_dir(spark, "follows")
+    t.follows.unionByName(new_rows).write.mode("errorifexists").parquet(out)
     return new_rows
 
 

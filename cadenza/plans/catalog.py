@@ -44,16 +44,16 @@ WHERE t.track_id <> 1
 
 def artists_above_mean_duration(spark: SparkSession, base: str) -> DataFrame:
     """Artists whose mean track duration exceeds the mean over all tracks."""
-    t = Tables(spark, base).tracks
-    overall = t.select(F.avg("duration_seconds"))
-    per_artist = (t.where(F.col("artist_id").isNotNull()).groupBy("artist_id")
-                  .agg(F.avg("duration_seconds").cast("double").alias("avg_duration")))
+    t = Tables(spark, base)
+    overall = t.tracks.select(F.avg("duration_seconds"))
+    per_artist = (t.tracks.groupBy("artist_id").agg(F.avg("duration_seconds").cast("double").alias("avg_duration"))
+                  .join(t.artists.select("artist_id"), "artist_id", "left_semi"))
     return per_artist.where(F.col("avg_duration") > overall.scalar())
 
 
 ARTISTS_ABOVE_MEAN_DURATION_SQL = """
 SELECT artist_id, avg(duration_seconds)::DOUBLE AS avg_duration FROM tracks
-WHERE artist_id IS NOT NULL GROUP BY artist_id
+WHERE artist_id IN (SELECT artist_id FROM artists) GROUP BY artist_id
 HAVING avg(duration_seconds) > (SELECT avg(duration_seconds) FROM tracks)
 """
 
@@ -324,7 +324,7 @@ SELECT * FROM c WHERE track_count > (SELECT avg(track_count) FROM c)
 
 def genres_with_tracks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return t.genres.join(t.tracks.select("genre_id"), "genre_id", "left_semi").select("genre_id", "name")
+    return t.genres.join(t.tracks.select("genre_id").distinct(), "genre_id", "left_semi").select("genre_id", "name")
 
 
 GENRES_WITH_TRACKS_SQL = """
@@ -334,7 +334,7 @@ SELECT genre_id, name FROM genres g WHERE EXISTS (SELECT 1 FROM tracks t WHERE t
 
 def tracks_of_followed_artists(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    followed = t.follows.where(F.col("artist_id").isNotNull()).select("artist_id")
+    followed = t.follows.where(F.col("artist_id").isNotNull()).select("artist_id").distinct()
     return t.tracks.join(followed, "artist_id", "left_semi").select("track_id", "artist_id")
 
 
@@ -492,3 +492,15 @@ SELECT user_id, m::DATE AS month_start,
 FROM listeners, unnest(generate_series(date_trunc('month', date_joined)::TIMESTAMP, TIMESTAMP '2025-01-01', INTERVAL 1 MONTH)) AS s(m)
 WHERE date_joined IS NOT NULL AND date_trunc('month', date_joined) <= DATE '2025-01-01'
 """
+
+
+def listeners_from_artist_country(spark: SparkSession, base: str, artist_id: int = 1) -> DataFrame:
+    """Listeners whose country is exactly that of one artist; none if the artist or its country is missing."""
+    t = Tables(spark, base)
+    country = t.artists.where(F.col("artist_id") == artist_id).select(F.max("country"))
+    return t.listeners.where(F.col("country") == country.scalar()).select("user_id", "username", "country")
+
+
+LISTENERS_FROM_ARTIST_COUNTRY_SQL = """
+SELECT user_id, username, country FROM listeners WHERE country = (SELECT country FROM artists WHERE artist_id = 1)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.changes import apply_changes, diff_snapshots
 from cadenza.operators.ordinal import descending, global_ordinal, last_before_within
 from cadenza.schema import IMAGE_COLUMNS
+from cadenza.session import run_dir
 from cadenza.sources.tables import Tables, distinct_changes
 
 
@@ -153,10 +154,15 @@ def validated_duration_edits(tracks: DataFrame, changes: DataFrame) -> tuple[Dat
     return out, refused
 
 
-def update_validated_durations(spark: SparkSession, base: str) -> DataFrame:
-    """Tracks with the feed's duration edits applied, negative durations refused."""
+def update_validated_durations(spark: SparkSession, base: str, refused_out: str | None = None) -> DataFrame:
+    """Tracks with the feed's duration edits applied, negative durations refused.
+
+    The refused edits are written with their reason to ``refused_out``, by default a new folder of
+    the shared storage.
+    """
     t = Tables(spark, base)
-    out, _ = validated_duration_edits(t.tracks, distinct_changes(t.track_changes))
+    out, refused = validated_duration_edits(t.tracks, distinct_changes(t.track_changes))
+    refused.write.mode("errorifexists").parquet(refused_out or run_dir(spark, "refused_durations"))
     return out
 
 
@@ -256,3 +262,15 @@ GUARD_INSERT_HOURS_SQL = """
 SELECT DISTINCT change_seq, track_id, changed_at, hour(changed_at)::INTEGER AS hour FROM track_changes
 WHERE op = 'insert' AND hour(changed_at) NOT BETWEEN 9 AND 17
 """
+
+
+def audit_titled_deletes(spark: SparkSession, base: str, title: str = "Тихая река") -> DataFrame:
+    """Each delete of a track that had exactly ``title`` at that moment."""
+    deletes = Tables(spark, base).track_changes.where((F.col("op") == "delete") & (F.col("before.title") == title))
+    return deletes.select("change_seq", "track_id", F.col("changed_at").alias("deleted_at")).distinct()
+
+
+AUDIT_TITLED_DELETES_SQL = """
+SELECT DISTINCT change_seq, track_id, changed_at AS deleted_at FROM track_changes
+WHERE op = 'delete' AND before.title = 'Тихая река'
+"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.geometry import in_circle, planar_distance
+from cadenza.functions.geometry import in_circle, planar_distance, range_overlaps
 from cadenza.functions.json import where_contains_pair
 from cadenza.functions.text import STOP_WORDS, porter_stem, stem, words
 from cadenza.sources.tables import Tables
@@ -128,3 +130,34 @@ def search_postings(postings: DataFrame, terms: list[str], token: str = "tag", i
     """Ids that carry every term, looked up through an inverted index of (token, ids)."""
     hits = postings.where(F.col(token).isin(terms)).select(token, F.explode(ids).alias("id"))
     return hits.groupBy("id").agg(F.count_distinct(token).alias("__n")).where(F.col("__n") == len(set(terms))).select("id")
+
+
+def run_saved_searches(spark: SparkSession, base: str) -> DataFrame:
+    """The matches of the catalogue's saved searches by value, text and range, under each search's name."""
+    t = Tables(spark, base)
+    day = lambda text: F.lit(text).cast("date")
+    searches = [
+        ("country", t.listeners, "user_id", F.col("country") == "US"),
+        ("play_count", t.tracks, "track_id", F.col("play_count") > 9_000_000),
+        ("duration", t.tracks, "track_id", F.col("duration_seconds") < 120),
+        ("name_prefix", t.listeners, "user_id", F.col("username").startswith("Ka") & F.col("country").isin("US", "UK", "DE")),
+        ("title_suffix", t.tracks, "track_id", F.col("title").endswith("60")),
+        ("listen_range", t.listens, "listen_id", range_overlaps("listen_duration", 580, 600)),
+        ("subscription_range", t.listeners, "user_id", range_overlaps("subscription_period", day("2024-02-25"), day("2024-02-28"))),
+    ]
+    found = [rows.where(matches).select(F.lit(name).alias("search"), F.col(key).alias("id")) for name, rows, key, matches in searches]
+    # Only listens are delivered more than once.
+    return reduce(DataFrame.unionByName, [f.distinct() if key == "listen_id" else f for f, (_, _, key, _) in zip(found, searches)])
+
+
+RUN_SAVED_SEARCHES_SQL = """
+SELECT 'country' AS search, user_id AS id FROM listeners WHERE country = 'US'
+UNION ALL SELECT 'play_count', track_id FROM tracks WHERE play_count > 9000000
+UNION ALL SELECT 'duration', track_id FROM tracks WHERE duration_seconds < 120
+UNION ALL SELECT 'name_prefix', user_id FROM listeners WHERE username LIKE 'Ka%' AND country IN ('US', 'UK', 'DE')
+UNION ALL SELECT 'title_suffix', track_id FROM tracks WHERE title LIKE '%60'
+UNION ALL SELECT DISTINCT 'listen_range', listen_id FROM listens
+  WHERE listen_duration.lo < listen_duration.hi AND listen_duration.lo < 600 AND listen_duration.hi > 580
+UNION ALL SELECT 'subscription_range', user_id FROM listeners WHERE subscription_period.lo < subscription_period.hi
+  AND subscription_period.lo < DATE '2024-02-28' AND subscription_period.hi > DATE '2024-02-25'
+"""

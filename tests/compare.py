@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["plans", "genres", "listeners", "artists", "albums", "tracks", "playlists", "listens", "likes",
-          "comments", "follows", "track_changes", "events"]
+          "comments", "follows", "track_changes", "events", "key_writes", "transfers", "balances", "statement_stats"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
