@@ -18,9 +18,11 @@ def _micros(col: Column) -> Column:
 
 
 def sample_counters(events: DataFrame, series: str, ts: str, ident: str, start: str, end: str,
-                    step_seconds: int) -> DataFrame:
+                    step_seconds: int, names: DataFrame | None = None) -> DataFrame:
     """Cumulative distinct-``ident`` counters per series, sampled every step from start to end.
 
+    Series are those of ``names`` (a column ``series``), or else all that occur, with a time or without.
+
     ``value`` at sample t counts distinct ids of the series with ``ts <= t``.  Events are
     reduced to per-(series, sample) increments before the grid is joined, so the work on
     raw rows is one partial aggregate.
@@ -33,7 +35,8 @@ def sample_counters(events: DataFrame, series: str, ts: str, ident: str, start:
     k = F.greatest(F.ceil(offset / F.lit(step)), F.lit(0)).cast("long")
     incr = (e.where(offset <= F.lit((n - 1) * step)).groupBy(F.col(series).alias("series"), k.alias("k"))
             .agg(F.count_distinct(ident).alias("__inc")))
-    names = e.select(F.col(series).alias("series")).distinct()
+    if names is None:
+        names = events.where(F.col(series).isNotNull()).select(F.col(series).alias("series")).distinct()
     grid = names.select("series", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("k"))
     running = Window.partitionBy("series").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     counts = grid.join(incr, ["series", "k"], "left").withColumn(

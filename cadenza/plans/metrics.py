@@ -17,8 +17,9 @@ DAY_END = "2024-06-01 23:59:45"
 STEP = 15
 
 
-def platform_counters(listens: DataFrame, start: str, end: str, step: int = STEP) -> DataFrame:
-    return sample_counters(listens, "platform", "listened_at", "listen_id", start, end, step)
+def platform_counters(listens: DataFrame, start: str, end: str, step: int = STEP,
+                      names: DataFrame | None = None) -> DataFrame:
+    return sample_counters(listens, "platform", "listened_at", "listen_id", start, end, step, names)
 
 
 def _shifted(start: str, seconds: int) -> str:
@@ -35,7 +36,7 @@ def listen_counter_rate(spark: SparkSession, base: str, window: int = 30) -> Dat
 
 LISTEN_COUNTER_RATE_SQL = """
 WITH l AS (SELECT DISTINCT listen_id, platform, listened_at FROM listens WHERE platform IS NOT NULL AND listened_at IS NOT NULL),
-     p AS (SELECT DISTINCT platform FROM l),
+     p AS (SELECT DISTINCT platform FROM listens WHERE platform IS NOT NULL),
      t AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:00:00', TIMESTAMP '2024-06-01 23:59:45', INTERVAL 15 SECOND)) AS ts)
 SELECT p.platform, t.ts, (SELECT count(*) FROM l WHERE l.platform = p.platform AND l.listened_at > t.ts - INTERVAL 30 SECOND
                           AND l.listened_at <= t.ts) / 30.0 AS rate
@@ -51,7 +52,7 @@ def avg_listen_counter_rate(spark: SparkSession, base: str, window: int = 300) -
 
 AVG_LISTEN_COUNTER_RATE_SQL = """
 WITH l AS (SELECT DISTINCT listen_id, platform, listened_at FROM listens WHERE platform IS NOT NULL AND listened_at IS NOT NULL),
-     p AS (SELECT DISTINCT platform FROM l),
+     p AS (SELECT DISTINCT platform FROM listens WHERE platform IS NOT NULL),
      t AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:00:00', TIMESTAMP '2024-06-01 23:59:45', INTERVAL 15 SECOND)) AS ts),
      r AS (SELECT p.platform, t.ts, (SELECT count(*) FROM l WHERE l.platform = p.platform
                  AND l.listened_at > t.ts - INTERVAL 300 SECOND AND l.listened_at <= t.ts) / 300.0 AS rate FROM p, t)
@@ -62,7 +63,8 @@ SELECT ts, avg(rate) * 1000 AS avg_rate_x1000 FROM r GROUP BY ts
 def latest_counter_gauge(spark: SparkSession, base: str, series: str = "web", step: int = 300) -> DataFrame:
     """The last sampled listen counter of one platform in every five-minute step of the day."""
     listens = Tables(spark, base).listens.where(F.col("platform") == series)
-    g = latest_gauge(platform_counters(listens, DAY_START, DAY_END), step)
+    only = spark.range(1).select(F.lit(series).alias("series"))
+    g = latest_gauge(platform_counters(listens, DAY_START, DAY_END, names=only), step)
     return g.select("step_start", "value")
 
 

@@ -2,8 +2,9 @@
 
 Every job reads a stored table as a file stream, keeps its state in Spark's checkpointed
 state store (or in a committed micro-batch store), and returns its final output once the
-stream has consumed everything available.  Listens tolerate four days of lateness (the feed
-promises at most three): deduplication and windows keep state that long and no longer.
+stream has consumed everything available.  Daily totals tolerate four days of lateness (the feed
+promises at most three) and keep state that long and no longer.  Counter rates and sessions take
+listens of any lateness, so they remember every listen id.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def listen_counter_rate_stream(listens: DataFrame, root: str, window: int = 30)
     ks = F.transform(F.sequence(F.lit(0), F.lit(lags - 1)), lambda i: k + i)
     in_day = F.filter(ks, lambda x: (x >= 0) & (x < n))
     samples = F.when(F.size(in_day) > 0, in_day).otherwise(F.array(F.lit(None).cast("long")))
-    counts = (_deduped_listens(listens).where(F.col("platform").isNotNull())
+    counts = (listens.where(F.col("platform").isNotNull()).dropDuplicates(["listen_id"])
               .select("platform", F.explode(samples).alias("k"))
               .groupBy("platform", "k").agg(F.count(F.lit(1)).alias("n")))
     run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store, "counts", ["platform", "k"])),
@@ -144,7 +145,7 @@ def stream_listen_counter_rate(spark: SparkSession, base: str) -> DataFrame:
 
 STREAM_LISTEN_COUNTER_RATE_SQL = """
 WITH l AS (SELECT DISTINCT listen_id, platform, listened_at FROM listens WHERE platform IS NOT NULL AND listened_at IS NOT NULL),
-     p AS (SELECT DISTINCT platform FROM l),
+     p AS (SELECT DISTINCT platform FROM listens WHERE platform IS NOT NULL),
      t AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:00:00', TIMESTAMP '2024-06-01 23:59:45', INTERVAL 15 SECOND)) AS ts)
 SELECT p.platform, t.ts, (SELECT count(*) FROM l WHERE l.platform = p.platform AND l.listened_at > t.ts - INTERVAL 30 SECOND
                           AND l.listened_at <= t.ts) / 30.0 AS rate
@@ -177,7 +178,8 @@ def listening_sessions(listens: DataFrame, root: str) -> DataFrame:
     """
     spark = listens.sparkSession
     store = BatchStore(spark, f"{root}/store")
-    fresh = _deduped_listens(listens.where(F.col("user_id").isNotNull())).select("user_id", "listened_at")
+    timed = listens.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull())
+    fresh = timed.dropDuplicates(["listen_id"]).select("user_id", "listened_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.replayed(batch, batch_id):

@@ -113,3 +113,17 @@ def test_crash_between_the_two_commits(spark, scratch, monkeypatch, table, job,
         with pytest.raises(Exception, match="stopped right after"):
             job(stream(), scratch)
     assert_same_rows(rows_of_spark(job(stream(), scratch)), rows_of_duck(duck(data_dir("sf0.001")), sql))
+
+
+def test_very_late_listens_count(spark, scratch):
+    """Made-up listens: the second file brings one that is five days older than the first file's."""
+    import datetime as dt
+    source = os.path.join(scratch, "listens")
+    for k, day in enumerate((6, 1)):
+        row = (k, 1, 1, dt.datetime(2024, 6, day, 12, 0, 5), None, "web") + (None,) * 6
+        spark.createDataFrame([row], TABLES["listens"]).coalesce(1).write.parquet(os.path.join(source, f"w{k}"))
+    stream = lambda: (spark.readStream.schema(TABLES["listens"]).option("maxFilesPerTrigger", 1)
+                      .option("recursiveFileLookup", "true").parquet(source))
+    assert jobs.listening_sessions(stream(), os.path.join(scratch, "sessions")).count() == 2
+    rates = jobs.listen_counter_rate_stream(stream(), os.path.join(scratch, "rates"))
+    assert rates.where("rate > 0").count() == 2
