@@ -86,3 +86,36 @@ WITH s AS (SELECT trim(regexp_replace(translate(query, 'ABCDEFGHIJKLMNOPQRSTUVWX
 SELECT md5(q) AS fingerprint, q AS query, n AS statements, c AS calls, r AS rows_total,
        (CASE WHEN c <> 0 THEN trunc(r / c) END)::BIGINT AS rows_per_call FROM g
 """
+
+
+def type_profile_fields(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Profile records with typed columns from values written as database text.
+
+    Malformed values (entity, field and text) are written to ``quarantine``, by default a new folder of the
+    shared storage; their columns stay null.
+    """
+    fields = latest_fields(spark, base)
+    held = lambda name: F.max(F.when(F.col("field") == name, F.col("value"))).alias(name)
+    names = ("name", "country", "theme", "favorite_genres", "subscription_period", "home")
+    rows = fields.groupBy("entity_id").agg(*[held(n) for n in names])
+    genres, period, home = (F.col(n) for n in names[3:])
+    inner = F.regexp_extract(genres, r"^\{(.*)\}\z", 1)
+    parts = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ",", -1))
+    numbers = F.transform(parts, lambda e: e.try_cast("int"))
+    listed = genres.rlike(r"^\{((-?[0-9]+|NULL)(,(-?[0-9]+|NULL))*)?\}\z") & F.forall(parts, lambda e: (e == "NULL") | e.try_cast("int").isNotNull())
+    day = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    lo, hi = (F.regexp_extract(period, rf"^\[{day},{day}\)\z", k).try_cast("date") for k in (1, 2))
+    ranged = F.coalesce(lo <= hi, F.lit(False))
+    number = r"(-?[0-9]+(?:\.[0-9]+)?)"
+    x, y = (F.regexp_extract(home, rf"^\({number},{number}\)\z", k).try_cast("double") for k in (1, 2))
+    placed = x.isNotNull() & y.isNotNull()
+    bad = F.array_compact(F.array(*[F.when(F.col(n).isNotNull() & ~ok, F.lit(n))
+                                    for n, ok in (("favorite_genres", listed), ("home", placed), ("subscription_period", ranged))]))
+    typed = rows.withColumn("malformed", bad)
+    texts = F.create_map(*[c for n in names[3:] for c in (F.lit(n), F.col(n))])
+    (typed.select("entity_id", F.explode("malformed").alias("field"), texts.alias("texts"))
+     .select("entity_id", "field", F.col("texts")[F.col("field")].alias("text"))
+     .write.parquet(quarantine or run_dir(spark, "malformed_fields")))
+    return typed.select("entity_id", "name", "country", "theme", F.when(listed, numbers).alias("favorite_genres"),
+                        F.when(ranged, lo).alias("period_lo"), F.when(ranged, hi).alias("period_hi"),
+                        F.when(placed, x).alias("home_x"), F.when(placed, y).alias("home_y"), "malformed")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.relational import child_counts, top_k, with_child_counts
-from cadenza.session import run_dir
+from cadenza.session import run_dir, shared_dir
 from cadenza.sources.tables import Tables, distinct_listens
 
 
@@ -324,3 +324,57 @@ def deduplicate_listens(spark: SparkSession, base: str) -> DataFrame:
 
 
 DEDUPLICATE_LISTENS_SQL = "SELECT DISTINCT * FROM listens"
+
+
+def listener_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """How many listeners who started in a given month still listen in each later month."""
+    listens = Tables(spark, base).listens.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull())
+    months = listens.select("user_id", F.trunc(F.to_date("listened_at"), "month").alias("month")).distinct()
+    starts = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    after = F.months_between("month", "cohort_month").cast("int")
+    active = months.join(starts, "user_id").groupBy("cohort_month", after.alias("months_after")).agg(F.count("*").alias("active_listeners"))
+    sizes = starts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_after", "cohort_size", "active_listeners", (F.col("active_listeners") / F.col("cohort_size")).alias("retention"))
+
+
+LISTENER_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', listened_at)::DATE AS m FROM listens
+           WHERE user_id IS NOT NULL AND listened_at IS NOT NULL),
+     f AS (SELECT user_id, min(m) AS c FROM m GROUP BY user_id),
+     n AS (SELECT c, count(*) AS size FROM f GROUP BY c)
+SELECT f.c AS cohort_month, datediff('month', f.c, m.m)::INTEGER AS months_after, any_value(n.size) AS cohort_size,
+       count(*) AS active_listeners, count(*) / any_value(n.size)::DOUBLE AS retention
+FROM m JOIN f USING (user_id) JOIN n ON n.c = f.c GROUP BY 1, 2
+"""
+
+
+def comment_threads(spark: SparkSession, base: str) -> DataFrame:
+    """The comment that started each comment's thread, and how deep the reply lies.
+
+    Every comment points at its parent; each round replaces the pointer by where that one points, so
+    chains halve.  A round after which no more comments have reached their root leaves only circles.
+    """
+    shared_dir(spark)
+    comments = Tables(spark, base).comments.select("comment_id", "parent_id")
+    known = comments.select(F.col("comment_id").alias("parent_id"), F.lit(True).alias("known"))
+    at = comments.join(known, "parent_id", "left").select(
+        "comment_id", F.when(F.col("known"), F.col("parent_id")).otherwise(F.col("comment_id")).alias("up"),
+        F.when(F.col("known"), 1).otherwise(0).alias("depth"), F.col("known").isNull().alias("rooted")).checkpoint()
+    lost, before = at.where("not rooted").count(), None
+    while lost and lost != before:
+        there = at.select(F.col("comment_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("rooted").alias("ends"))
+        moved = at.where("not rooted").join(there, "up").select(
+            "comment_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("rooted"))
+        at = at.where("rooted").unionByName(moved).checkpoint()
+        before, lost = lost, at.where("not rooted").count()
+    return at.select("comment_id", F.when(F.col("rooted"), F.col("up")).alias("root_id"), F.when(F.col("rooted"), F.col("depth")).alias("depth"))
+
+
+COMMENT_THREADS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT comment_id, comment_id AS root_id, 0 AS depth FROM comments
+  WHERE parent_id IS NULL OR parent_id NOT IN (SELECT comment_id FROM comments)
+  UNION ALL SELECT c.comment_id, t.root_id, t.depth + 1 FROM comments c JOIN t ON c.parent_id = t.comment_id)
+SELECT c.comment_id, t.root_id, t.depth FROM comments c LEFT JOIN t USING (comment_id)
+"""
