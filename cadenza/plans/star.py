@@ -111,27 +111,25 @@ def build_dimensions(t: Tables, stored: Star | None = None, dense: bool = True,
     return dims
 
 
+def _fact_columns(rows: DataFrame) -> DataFrame:
+    """Fact rows from listens that carry their ``user_key``, ``track_key`` and ``genre_key``."""
+    completed = F.coalesce("completed", F.lit(True))
+    return rows.select(F.col("listen_id").alias("listening_id"), date_key(F.to_date("listened_at")).alias("date_key"),
+                       "user_key", "track_key", "genre_key", "device", "platform",
+                       F.coalesce("quality", F.lit("normal")).alias("quality"), completed.alias("completed"),
+                       F.lit(1).alias("listen_count"), F.when(completed, 1).otherwise(0).alias("completed_count"))
+
+
 def build_fact(t: Tables, dims: dict[str, DataFrame], stored_fact: DataFrame | None = None) -> DataFrame:
     """Fact rows not yet stored, keyed through the dimensions."""
-    completed = F.coalesce("completed", F.lit(True))
-    fact = (star_population(t).join(dims["dim_user"].select("user_id", "user_key"), "user_id")
-            .join(dims["dim_track"].select("track_id", "track_key"), "track_id")
-            .join(dims["dim_genre"].select("genre_id", "genre_key"), "genre_id")
-            .select(F.col("listen_id").alias("listening_id"), date_key(F.to_date("listened_at")).alias("date_key"),
-                    "user_key", "track_key", "genre_key", "device", "platform",
-                    F.coalesce("quality", F.lit("normal")).alias("quality"), completed.alias("completed"),
-                    F.lit(1).alias("listen_count"), F.when(completed, 1).otherwise(0).alias("completed_count")))
+    fact = _fact_columns(star_population(t).join(dims["dim_user"].select("user_id", "user_key"), "user_id")
+                         .join(dims["dim_track"].select("track_id", "track_key"), "track_id")
+                         .join(dims["dim_genre"].select("genre_id", "genre_key"), "genre_id"))
     if stored_fact is not None:
         fact = fact.join(stored_fact.select("listening_id"), "listening_id", "left_anti")
     return fact
 
 
-def build_star(t: Tables, stored: Star | None = None, dense: bool = True) -> Star:
-    """The next state of the star from the operational tables and the stored star (if any)."""
-    dims = build_dimensions(t, stored, dense)
-    return Star(fact=build_fact(t, dims, stored.fact if stored else None), **dims)
-
-
 DIMENSIONS = ["dim_user", "dim_track", "dim_genre", "dim_date"]
 
 
@@ -179,24 +177,34 @@ def lazy_star(spark: SparkSession, base: str) -> Star:
     """The star as it would be loaded from scratch, without writing it.
 
     Reports only join the fact to its dimensions, so any one-to-one key mapping gives the
-    same result; the natural ids serve, which spares the numbering jobs.
+    same result; the natural ids serve, which spares the numbering jobs and the joins that
+    would key the fact.
     """
-    return build_star(Tables(spark, base), dense=False)
+    t = Tables(spark, base)
+    keys = {f"{name}_key": F.col(f"{name}_id") for name in ("user", "track", "genre")}
+    return Star(fact=_fact_columns(star_population(t).withColumns(keys)), **build_dimensions(t, dense=False))
+
 
+def daily_listens(fact: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
+    """Per date: listens, distinct users and the completion percentage (one decimal, half up).
 
-def daily_listens(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per date: listens, distinct users and the completion percentage (one decimal, half up)."""
+    Without ``dim_date`` the date's attributes are taken from its key.
+    """
     agg = fact.groupBy("date_key").agg(F.sum("listen_count").cast("bigint").alias("total_listens"),
                                        F.count_distinct("user_key").alias("unique_users"),
                                        F.sum("completed_count").alias("__done"))
-    return (agg.join(dim_date, "date_key")
+    if dim_date is None:
+        day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+        dated = agg.withColumns({"full_date": day, "day_name": day_name(day), "is_weekend": is_weekend(day)})
+    else:
+        dated = agg.join(dim_date, "date_key")
+    return (dated
             .select("full_date", "day_name", "is_weekend", "total_listens", "unique_users",
                     round_half_up(F.col("__done") * 100 / F.col("total_listens"), 1).alias("completion_pct")))
 
 
 def daily_listens_report(spark: SparkSession, base: str) -> DataFrame:
-    s = lazy_star(spark, base)
-    return daily_listens(s.fact, s.dim_date)
+    return daily_listens(lazy_star(spark, base).fact)
 
 
 _POP = """

@@ -6,6 +6,7 @@ import inspect
 
 import pytest
 
+from cadenza.plans import star
 from tests.conftest import data_dir
 
 MODULES = ["catalog", "activity", "ordering", "search", "changefeed", "quality", "star", "metrics"]
@@ -70,3 +71,10 @@ def test_scalar_subquery_stays_a_subquery(spark):
     from cadenza.plans import catalog
     p = plan(catalog.tracks_longer_than_average(spark, data_dir("sf0.001")))
     assert "Subquery" in p and "Join" not in p
+
+
+def test_star_reports_read_listens_once(spark):
+    for job in (star.daily_listens_report, star.device_platform_report):
+        plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("listened_at#") and plan.count("Relation [listen_id") == 1
+        assert plan.count("Join ") == 3
