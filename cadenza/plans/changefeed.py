@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.bounds import bucket_index
 from cadenza.operators.changes import apply_changes, diff_snapshots
-from cadenza.operators.ordinal import descending, global_ordinal, last_before_within
+from cadenza.operators.ordinal import descending, global_ordinal, last_before_within, ordinal_within
 from cadenza.schema import IMAGE_COLUMNS
 from cadenza.session import run_dir
 from cadenza.sources.tables import Tables, distinct_changes
 
+# The place of stored rows in the order of changes: before all of them.
+BEFORE_FEED = -(1 << 62)
+
 
 def _changes(spark, base) -> DataFrame:
     return distinct_changes(Tables(spark, base).track_changes)
@@ -274,3 +278,58 @@ AUDIT_TITLED_DELETES_SQL = """
 SELECT DISTINCT change_seq, track_id, changed_at AS deleted_at FROM track_changes
 WHERE op = 'delete' AND before.title = 'Тихая река'
 """
+
+
+def version_history(tracks: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version that each track has had, with the time from and until which it was valid.
+
+    Truncates cut the feed into eras; within an era, a track's stored row and its changes are read in order and
+    a version begins wherever the row appears or differs from before.  Each of these scans splits a busy
+    track over tasks.  The feed promises at most a handful of truncates, so these travel in the plan.
+    """
+    truncates = sorted(map(tuple, changes.where(F.col("op") == "truncate").select("change_seq", "changed_at").collect()))
+    image = lambda row: F.struct(*[F.col(f"{row}{c}").alias(c) for c in IMAGE_COLUMNS])
+    stored = tracks.select("track_id", F.lit(BEFORE_FEED).alias("change_seq"), F.lit("insert").alias("op"), image("").alias("image"),
+                           F.lit(None).cast("timestamp_ntz").alias("changed_at"))
+    later = changes.where((F.col("op") != "truncate") & F.col("track_id").isNotNull())
+    rows = stored.unionByName(later.select("track_id", "change_seq", "op", image("after.").alias("image"), "changed_at"))
+    rows = rows.withColumn("era", bucket_index(F.col("change_seq"), F.array(*[F.lit(seq) for seq, _ in truncates]), len(truncates)))
+
+    within, order = ["track_id", "era"], ["change_seq"]
+    rows = last_before_within(rows, within, order, F.when(F.col("op") != "update", F.col("op") == "insert"), "present")
+    kept = (F.col("op") == "insert") | ((F.col("op") == "update") & F.coalesce("present", F.lit(False)))
+    rows = rows.withColumn("image", F.when(kept, F.col("image")))
+    rows = last_before_within(rows, within, order, F.struct("image"), "before")
+    turns = rows.where(~F.col("image").eqNullSafe(F.col("before.image"))).drop("op", "present", "before")
+    path = run_dir(tracks.sparkSession, "track_versions")
+    turns.write.parquet(path)
+    turns = tracks.sparkSession.read.parquet(path)
+
+    turns = last_before_within(turns, within, [-F.col("change_seq")], F.struct("changed_at"), "next")
+    cleared = F.get(F.array(*[F.lit(at) for _, at in truncates]).cast("array<timestamp_ntz>"), F.col("era"))
+    turns = turns.withColumn("valid_to", F.when(F.col("next").isNotNull(), F.col("next.changed_at")).otherwise(cleared))
+    numbered = ordinal_within(turns.where(F.col("image").isNotNull()), ["track_id"], order, "version")
+    return numbered.select("track_id", F.col("version").cast("bigint").alias("version"), F.col("changed_at").alias("valid_from"), "valid_to", "image.*")
+
+
+def track_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """The full history of every track, from the stored tracks and the change feed."""
+    t = Tables(spark, base)
+    return version_history(t.tracks, distinct_changes(t.track_changes))
+
+
+TRACK_VERSION_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT change_seq, op, track_id, after, changed_at FROM track_changes),
+     e AS (SELECT track_id, -1 AS seq, 'insert' AS op, NULL::TIMESTAMP AS happened, title, duration_seconds, album_id, artist_id, genre_id, mood, play_count FROM tracks
+           UNION ALL SELECT track_id, change_seq, op, changed_at, after.title, after.duration_seconds, after.album_id, after.artist_id,
+                            after.genre_id, after.mood, after.play_count FROM c WHERE op <> 'truncate' AND track_id IS NOT NULL
+           UNION ALL SELECT t.track_id, c.change_seq, 'delete', c.changed_at, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+                     FROM c, (SELECT track_id FROM tracks UNION SELECT track_id FROM c) t WHERE c.op = 'truncate' AND t.track_id IS NOT NULL),
+     p AS (SELECT *, last_value(CASE WHEN op <> 'update' THEN op END IGNORE NULLS) OVER (PARTITION BY track_id ORDER BY seq) = 'insert' AS here FROM e),
+     s AS (SELECT track_id, seq, happened, here, CASE WHEN here THEN row(title, duration_seconds, album_id, artist_id, genre_id, mood, play_count)::VARCHAR END AS state,
+                  title, duration_seconds, album_id, artist_id, genre_id, mood, play_count FROM p),
+     d AS (SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY track_id ORDER BY seq) AS turn FROM s),
+     v AS (SELECT *, lead(happened) OVER (PARTITION BY track_id ORDER BY seq) AS until FROM d WHERE turn)
+SELECT track_id, row_number() OVER (PARTITION BY track_id ORDER BY seq) AS version, happened AS valid_from, until AS valid_to,
+       title, duration_seconds, album_id, artist_id, genre_id, mood, play_count FROM v WHERE here
+"""

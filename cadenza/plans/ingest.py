@@ -126,13 +126,12 @@ def _load_table(spark: SparkSession, base: str, root: str, table: str, loaded: d
                 previous: str | None, version: str) -> tuple:
     key = KEYS[table]
     raw = spark.read.schema(TABLES[table]).parquet(table_path(base, table))
-    checked = validate(table, raw, loaded)
+    # Validation feeds the search for orphan replies and two writes (rejects and the table); keep it
+    # rather than recompute it, Python JSON check included.  Lost blocks are rebuilt from the lineage.
+    valid = checked = validate(table, raw, loaded).persist()
     stored = versions.read_version(spark, root, table, previous) if previous else None
     if table == "comments":
         checked = _reject_orphan_replies(spark, checked, stored.select(key) if stored is not None else None)
-    # Validation feeds two writes (rejects and the table); keep it rather than recompute it,
-    # Python JSON check included.  Lost blocks are rebuilt from the lineage.
-    checked = checked.persist()
     rejected = checked.where(F.size("reasons") > 0)
     accepted = fill_defaults(checked.where(F.size("reasons") == 0).drop("reasons"),
                              INGEST_DEFAULTS.get(table, {})).dropDuplicates([key])
@@ -143,7 +142,7 @@ def _load_table(spark: SparkSession, base: str, root: str, table: str, loaded: d
     written = spark.read.parquet(path)
     read_n, rejected_n = checked.agg(F.count(F.lit(1)), F.count_if(F.size("reasons") > 0)).first()
     loaded_n, top = written.agg(F.count_distinct(key), F.max(key)).first()
-    checked.unpersist()
+    valid.unpersist()
     return written.select(key), (table, read_n, loaded_n, rejected_n, (top or 0) + 1)
 
 

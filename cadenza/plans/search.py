@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,9 @@ from cadenza.functions.json import where_contains_pair
 from cadenza.functions.text import STOP_WORDS, porter_stem, stem, words
 from cadenza.sources.tables import Tables
 
+# Rings for each e-fold of distance in the nearest-point search.
+RINGS = 50
+
 
 def json_contains_search(spark: SparkSession, base: str) -> DataFrame:
     """Tracks whose metadata holds the pair explicit: true (boolean, not the string)."""
@@ -97,22 +99,14 @@ SELECT DISTINCT listen_id FROM listens WHERE location IS NOT NULL
 def nearest_points(df: DataFrame, key: str, point: str, x: float, y: float, k: int) -> DataFrame:
     """The k rows nearest (x, y), one per distinct ``key``, with their planar distance.
 
-    Every task keeps its own k nearest distinct keys (any global winner is among the winners
-    of each task that holds it), so only k rows per task travel to the final merge.
+    Rows are first counted into rings of growing width.  Copies of a key lie at one place, so the k
+    innermost rings in use hold at least k keys; only rows as near as those are deduplicated and sorted.
     """
-    cand = df.where(F.col(point).isNotNull()).select(key, planar_distance(point, x, y).alias("distance"))
-
-    def best(batches):
-        keep = None
-        for pdf in batches:
-            both = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
-            keep = (both.sort_values(["distance", key], kind="mergesort")
-                    .drop_duplicates(key).head(k))
-        if keep is not None:
-            yield keep
-
-    local = cand.mapInPandas(best, schema=cand.schema)
-    return local.dropDuplicates([key]).orderBy("distance", key).limit(k)
+    found = df.where(F.col(point).isNotNull()).select(key, planar_distance(point, x, y).alias("distance"))
+    rings = found.groupBy(F.floor(F.log("distance") * RINGS)).agg(F.max("distance").alias("reach")).orderBy("reach").limit(k)
+    bound = rings.select(F.when(F.count(F.lit(1)) == k, F.max("reach"))).scalar()
+    near = found.where(F.col("distance") <= F.coalesce(bound, F.lit(float("inf"))))
+    return near.groupBy(key).agg(F.min("distance").alias("distance")).orderBy("distance", key).limit(k)
 
 
 def nearest_listens(spark: SparkSession, base: str, x: float = 13.4, y: float = 52.5, k: int = 10) -> DataFrame:

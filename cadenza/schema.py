@@ -59,6 +59,7 @@ TABLES: dict[str, T.StructType] = {
                         ("created_at", TS), ("edited_at", TS), ("parent_id", L), ("rating", T.ShortType()),
                         ("status", S), ("reactions", S), ("mentioned_users", T.ArrayType(L))),
     "follows": _struct(("follow_id", L), ("user_id", L), ("artist_id", L), ("created_at", TS)),
+    "key_writes": _struct(("write_seq", L), ("key_id", L), ("field", S), ("value", S), ("ttl_seconds", I), ("written_at", TS)),
     "track_changes": _struct(("change_seq", L), ("op", S), ("track_id", L), ("before", TRACK_IMAGE),
                              ("after", TRACK_IMAGE), ("changed_at", TS)),
 }

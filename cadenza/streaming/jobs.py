@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import week_start
 from cadenza.operators.changes import change_state, resolve_changes
+from cadenza.operators.ordinal import last_before_within
 from cadenza.plans.metrics import DAY_END, DAY_START, STEP
 from cadenza.schema import IMAGE_COLUMNS
 from cadenza.session import run_dir
@@ -391,3 +392,48 @@ def expiring_keys(writes: DataFrame, key: str, ts: str, ttl: str, root: str, lat
 
     run_available(expiries.writeStream.outputMode("append").foreachBatch(emit), f"{root}/checkpoint")
     return store.appended("expired", f"{key} string, last_write timestamp_ntz, expires_at timestamp_ntz, writes bigint")
+
+
+def log_expired_keys(writes: DataFrame, root: str, until: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Log every expiry, up to ``until``, of a key that was not written again within its lifetime.
+
+    Writes may arrive in any order, and a late one can put off or undo an expiry.  So each batch stores its
+    writes and settles the keys that they touch anew, from all their writes; other keys keep their log.
+    """
+    spark = writes.sparkSession
+    store = BatchStore(spark, f"{root}/store")
+    columns = ["write_seq", "key_id", "value", "ttl_seconds", "written_at"]
+    fresh = writes.where(F.col("field").isNull()).select(*columns).dropDuplicates(["write_seq"])
+    due = F.timestamp_add("SECOND", F.col("ttl_seconds"), F.col("written_at"))
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        if store.replayed(batch, batch_id):
+            return
+        attempt = store.begin()
+        store.put(attempt, "writes", batch)
+        new = spark.read.schema(batch.schema).parquet(f"{root}/store/writes/attempt={attempt}")
+        touched = new.select(F.col("key_id").alias("touched")).distinct()
+        same = F.col("key_id").eqNullSafe(F.col("touched"))
+        known = store.appended("writes", batch.schema).join(touched, same, "left_semi").unionByName(new)
+        known = last_before_within(known, ["key_id"], [-F.col("write_seq")], F.struct("written_at"), "next").withColumn("expired_at", due)
+        lost = known.where((F.col("expired_at") <= F.lit(until).cast("timestamp_ntz"))
+                           & (F.col("next").isNull() | (F.col("next.written_at") >= F.col("expired_at"))))
+        log = lost.select("write_seq", "key_id", "value", "expired_at")
+        before = store.latest("expired")
+        store.put(attempt, "expired", log if before is None else before.join(touched, same, "left_anti").unionByName(log))
+        store.commit(batch_id, attempt)
+
+    run_available(fresh.writeStream.foreachBatch(settle), f"{root}/checkpoint")
+    return store.latest("expired")
+
+
+def log_expired_keys_stream(spark: SparkSession, base: str) -> DataFrame:
+    return log_expired_keys(stored_table_stream(spark, base, "key_writes"), run_dir(spark, "expiry_stream"))
+
+
+LOG_EXPIRED_KEYS_STREAM_SQL = """
+WITH w AS (SELECT DISTINCT write_seq, key_id, value, written_at, written_at + to_seconds(ttl_seconds) AS due FROM key_writes WHERE field IS NULL),
+     n AS (SELECT *, lead(write_seq) OVER k AS next_seq, lead(written_at) OVER k AS next_at FROM w WINDOW k AS (PARTITION BY key_id ORDER BY write_seq))
+SELECT write_seq, key_id, value, due AS expired_at FROM n
+WHERE due <= TIMESTAMP '2025-01-01' AND (next_seq IS NULL OR next_at >= due)
+"""

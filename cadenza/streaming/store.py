@@ -39,22 +39,23 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        self._attempts: dict[int, str] | None = None
+
+    def _log(self) -> dict[int, str]:
+        """The attempt of each committed batch.  The job is its store's only writer, so the log is read once."""
+        if self._attempts is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._attempts = {r.batch_id: r.attempt for r in rows}
+        return self._attempts
 
     def committed(self) -> list[tuple[int, str]]:
-        log = self._log()
-        if log is None:
-            return []
-        return sorted((r.batch_id, r.attempt) for r in log.collect())
+        return sorted(self._log().items())
 
     def done(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+        return batch_id in self._log()
 
     def replayed(self, batch: DataFrame, batch_id: int) -> bool:
         """Whether the batch was committed before; if so it is run through without output."""
@@ -72,13 +73,12 @@ class BatchStore:
     def commit(self, batch_id: int, attempt: str) -> None:
         self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string") \
             .write.mode("append").parquet(f"{self.root}/_commits")
+        self._log()[batch_id] = attempt
 
     def latest(self, name: str) -> DataFrame | None:
         """A table that every batch replaces: its version in the latest committed batch."""
-        done = self.committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{name}/attempt={done[-1][1]}")
+        done = self._log()
+        return self.spark.read.parquet(f"{self.root}/{name}/attempt={done[max(done)]}") if done else None
 
     def appended(self, name: str, schema) -> DataFrame:
         """A table that batches append to: the rows of every committed batch."""

@@ -15,8 +15,8 @@ MODULES = ["catalog", "activity", "ordering", "search", "changefeed", "quality",
 PYTHON_JOBS = {"json_contains_search", "listeners_by_language", "full_text_track_search", "build_search_vectors",
                "validate_json_columns", "nearest_listens"}
 # The promotion matrix is a product of two fixed tables; the statement audit range-joins the
-# handful of truncates; the footprint pairs two one-row aggregates per table.
-PRODUCT_JOBS = {"genre_plan_pairs", "audit_statements", "table_footprint"}
+# handful of truncates.
+PRODUCT_JOBS = {"genre_plan_pairs", "audit_statements"}
 
 
 def _jobs():

@@ -63,6 +63,11 @@ def test_replication_restart(spark, scratch):
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
 
 
+def test_expiry_log_restart(spark, scratch):
+    final = two_runs(spark, "key_writes", scratch, lambda s: jobs.log_expired_keys(s, os.path.join(scratch, "job")))
+    assert_same_rows(rows_of_spark(final), rows_of_duck(duck(data_dir("sf0.01")), jobs.LOG_EXPIRED_KEYS_STREAM_SQL))
+
+
 def test_audit_and_fanout_restart(spark, scratch):
     base = data_dir("sf0.01")
     likes = spark.read.parquet(os.path.join(base, "likes.parquet"))
@@ -97,6 +102,7 @@ def test_expiring_keys(spark, scratch):
 @pytest.mark.parametrize("table,job,sql", [
     ("listeners", jobs.weekly_new_listeners, jobs.STREAM_WEEKLY_NEW_LISTENERS_SQL),
     ("listens", jobs.listening_sessions, jobs.LISTENING_SESSIONS_STREAM_SQL),
+    ("key_writes", jobs.log_expired_keys, jobs.LOG_EXPIRED_KEYS_STREAM_SQL),
     ("track_changes", lambda s, root: jobs.audit_changes(s, s.sparkSession.read.parquet(os.path.join(data_dir("sf0.001"), "likes.parquet")), root),
      jobs.AUDIT_TRACK_CHANGES_STREAM_SQL)])
 def test_crash_between_the_two_commits(spark, scratch, monkeypatch, table, job, sql):
