@@ -18,8 +18,9 @@ WORD_PATTERN = r"\p{L}+"
 
 def words(*cols: Column) -> Column:
     """Lowercased words of the non-null columns, joined by a space, in order."""
-    text = F.concat_ws(" ", *cols)
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    found = F.regexp_extract_all(F.concat_ws(" ", *cols), F.lit(WORD_PATTERN), 0)
+    # Lower case comes last: it can turn one letter into a letter and a mark, which would end the word.
+    return F.transform(found, F.lower)
 
 
 _VOWELS = "aeiou"

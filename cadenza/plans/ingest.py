@@ -141,7 +141,7 @@ def _load_table(spark: SparkSession, base: str, root: str, table: str, loaded: d
     rejected.write.parquet(f"{root}/_rejects/{table}/v={version}")
     written = spark.read.parquet(path)
     read_n, rejected_n = checked.agg(F.count(F.lit(1)), F.count_if(F.size("reasons") > 0)).first()
-    loaded_n, top = written.agg(F.count_distinct(key), F.max(key)).first()
+    loaded_n, top = written.agg(F.count(key), F.max(key)).first()
     valid.unpersist()
     return written.select(key), (table, read_n, loaded_n, rejected_n, (top or 0) + 1)
 

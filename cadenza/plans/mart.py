@@ -64,7 +64,7 @@ def rebuild_mart(spark: SparkSession, base: str, root: str) -> DataFrame:
     version = versions.new_version()
     out = f"{root}/v={version}"
     fact = mart_fact(t)
-    dates = fact.select(F.to_date("listened_at").alias("full_date")).unionByName(
+    dates = t.listens.select(F.to_date("listened_at").alias("full_date")).unionByName(
         t.listeners.select(F.col("date_joined").alias("full_date")))
     writes = [lambda: dim_date_rows(dates).write.parquet(f"{out}/dim_date"),
               lambda: user_rows(t).write.parquet(f"{out}/dim_user"),

@@ -274,12 +274,15 @@ def audit_changes(changes: DataFrame, likes: DataFrame, root: str) -> DataFrame:
     """Audit every change once: verdicts, the insert log, the duration log and the delete archive."""
     spark = changes.sparkSession
     store = BatchStore(spark, f"{root}/store")
-    like_counts = likes.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("__likes"))
     fresh = changes.dropDuplicates(["change_seq"])
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         if store.replayed(batch, batch_id):
             return
+        batch = batch.persist()
+        # Only the tracks that this batch deletes need their likes counted.
+        deleted = batch.where((F.col("op") == "delete") & F.col("track_id").isNotNull()).select("track_id").distinct()
+        like_counts = likes.join(deleted, "track_id", "left_semi").groupBy("track_id").agg(F.count(F.lit(1)).alias("__likes"))
         v = change_verdicts(batch, like_counts).persist()
         ok = v.where("accepted")
         attempt = store.begin()
@@ -296,6 +299,7 @@ def audit_changes(changes: DataFrame, likes: DataFrame, root: str) -> DataFrame:
             F.col("changed_at").alias("deleted_at")))
         store.commit(batch_id, attempt)
         v.unpersist()
+        batch.unpersist()
 
     run_available(fresh.writeStream.foreachBatch(audit), f"{root}/checkpoint")
     return store.appended("verdicts", "change_seq long, op string, track_id long, accepted boolean, reasons array<string>")
