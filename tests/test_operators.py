@@ -2,12 +2,13 @@
 
 import datetime as dt
 import decimal
+import os
 
 from pyspark.sql import functions as F
 
 from cadenza.operators import keyed
 from cadenza.operators.changes import delete_by_keys, delete_set_null, insert_ignore, upsert
-from cadenza.plans import catalog, functions_sql, search
+from cadenza.plans import catalog, functions_sql, quality, search
 from cadenza.schema import TABLES
 from cadenza.sources.files import read_csv, read_json_array, stage_with_defaults
 from cadenza.sources.tables import generate_series, with_source_file
@@ -115,3 +116,19 @@ def test_tsv_encoding_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert line == "2024-03-10 02:30:00\ta\\tb\\\\c\t\\N\t1"
+
+
+def test_footprint_counts_rows_files_and_bytes(spark, scratch):
+    path = os.path.join(scratch, "numbers")
+    spark.range(0, 100, 1, 3).write.parquet(path)
+    sizes = [os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet")]
+    assert quality.footprint(spark.read.parquet(path), "numbers").collect() == [("numbers", 100, 3, sum(sizes))]
+
+
+def test_nearest_points_with_copies_and_few_rows(spark):
+    spots = [(k, (float(k % 7), 0.0)) for k in range(30)] * 3 + [(99, None)]
+    frame = spark.createDataFrame(spots, "id long, spot struct<x:double,y:double>")
+    wanted = sorted({(k % 7, k) for k in range(30)})
+    for k in (1, 12, 50):
+        got = search.nearest_points(frame, "id", "spot", 0.0, 0.0, k).collect()
+        assert [(r.distance, r.id) for r in got] == wanted[:k]
