@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.relational import child_counts, top_k, with_child_counts
+from cadenza.operators.similarity import most_similar
 from cadenza.session import run_dir, shared_dir
 from cadenza.sources.tables import Tables, distinct_listens
 
@@ -378,3 +379,25 @@ WITH RECURSIVE t AS (
   UNION ALL SELECT c.comment_id, t.root_id, t.depth + 1 FROM comments c JOIN t ON c.parent_id = t.comment_id)
 SELECT c.comment_id, t.root_id, t.depth FROM comments c LEFT JOIN t USING (comment_id)
 """
+
+
+def similar_tracks(spark: SparkSession, base: str, k: int = 10, busy_from: int = 1000) -> DataFrame:
+    """For each track the k tracks most alike by the listeners who liked both."""
+    likes = Tables(spark, base).likes.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
+    path = run_dir(spark, "similar_tracks")
+    likes.select(F.col("user_id").alias("user"), F.col("track_id").alias("item")).distinct().write.parquet(path)
+    found = most_similar(spark.read.parquet(path), k, busy_from)
+    return found.select(F.col("item").alias("track_id"), F.col("similar").alias("similar_track_id"), "position",
+                        F.col("common").alias("common_listeners"), "similarity")
+
+
+SIMILAR_TRACKS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, track_id FROM likes WHERE user_id IS NOT NULL AND track_id IS NOT NULL),
+     n AS (SELECT track_id, count(*) AS liked FROM p GROUP BY track_id),
+     c AS (SELECT a.track_id, b.track_id AS similar_track_id, count(*) AS common_listeners
+           FROM p a JOIN p b ON a.user_id = b.user_id AND a.track_id <> b.track_id GROUP BY ALL),
+     s AS (SELECT c.*, common_listeners / (n.liked + m.liked - common_listeners) AS similarity
+           FROM c JOIN n ON n.track_id = c.track_id JOIN n m ON m.track_id = c.similar_track_id)
+SELECT track_id, similar_track_id, row_number() OVER (PARTITION BY track_id ORDER BY similarity DESC, similar_track_id)::INTEGER AS position,
+       common_listeners, similarity FROM s QUALIFY position <= 10
+"""
