@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadenza.functions.dates import week_start
 from cadenza.operators.changes import change_state, resolve_changes
@@ -21,7 +22,7 @@ from cadenza.plans.metrics import DAY_END, DAY_START, STEP
 from cadenza.schema import IMAGE_COLUMNS
 from cadenza.session import run_dir
 from cadenza.sources.tables import Tables
-from cadenza.streaming.store import BatchStore, event_time, run_available, stored_table_stream
+from cadenza.streaming.store import BatchStore, bucket_of, event_time, run_available, stored_table_stream
 
 LATENESS = "4 days"
 
@@ -219,38 +220,50 @@ FROM s GROUP BY user_id, sid
 
 # Replication ----------------------------------------------------------------------------------
 
-def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str, bucket_rows: int = 100_000) -> DataFrame:
     """Replicate a change stream into a target that starts as ``snapshot``.
 
     The streaming state holds the per-key change state (latest insert/delete, latest update,
-    latest truncate); each batch merges the keys it changed into the stored state and
-    rewrites the target from it, then commits.  The final target equals the batch application
-    whatever the batching, arrival order or restarts.
+    latest truncate).  State and target are stored in buckets of track ids; each batch merges the keys it
+    changed and rewrites only their buckets (all of them after a truncate), then commits.  Buckets hold
+    about ``bucket_rows`` tracks of the snapshot; a restart keeps their number.  The final target equals
+    the batch application whatever the batching, arrival order or restarts.
     """
     spark = changes.sparkSession
     store = BatchStore(spark, f"{root}/store")
+    state = change_state(changes, "track_id")
+    rows = snapshot.select("track_id", *IMAGE_COLUMNS)
+    buckets = store.buckets() or 1 + rows.count() // bucket_rows
+    every = list(range(buckets))
     if not store.done(-1):
         attempt = store.begin()
-        store.put(attempt, "snapshot", snapshot.select("track_id", *IMAGE_COLUMNS))
-        store.put(attempt, "target", snapshot.select("track_id", *IMAGE_COLUMNS))
-        store.put(attempt, "state", change_state(spark.createDataFrame([], changes.schema), "track_id"))
-        store.commit(-1, attempt)
-    initial = spark.read.parquet(f"{root}/store/snapshot/attempt={store.committed()[0][1]}")
-    state = change_state(changes, "track_id")
+        store.put_buckets(attempt, "snapshot", rows, "track_id", buckets)
+        store.put_buckets(attempt, "target", rows, "track_id", buckets)
+        store.put_buckets(attempt, "state", spark.createDataFrame([], state.schema), "track_id", buckets)
+        store.commit(-1, attempt, every)
+    with_bucket = StructType([*rows.schema, StructField("bucket", IntegerType())])
+    initial = spark.read.schema(with_bucket).parquet(f"{root}/store/snapshot/attempt={store.committed()[0][1]}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.replayed(batch, batch_id):
             return
-        prev = store.latest("state")
+        batch = batch.persist()
+        # The last truncate is kept under a null id, whose bucket every batch needs.
+        ids = batch.select("track_id").unionByName(spark.range(1).select(F.lit(None).cast("bigint").alias("track_id")))
+        hit = ids.groupBy(bucket_of("track_id", buckets).alias("bucket")).agg(F.count_if(F.col("track_id").isNull()).alias("nulls")).collect()
+        touched = every if any(r.nulls > 1 for r in hit) else sorted(r.bucket for r in hit)
+        prev = store.in_buckets("state", state.schema, touched)
         merged = prev.join(batch, prev.track_id.eqNullSafe(batch.track_id), "left_anti").unionByName(batch)
         attempt = store.begin()
-        store.put(attempt, "state", merged)
-        written = spark.read.parquet(f"{root}/store/state/attempt={attempt}")
-        store.put(attempt, "target", resolve_changes(initial, written, "track_id", IMAGE_COLUMNS))
-        store.commit(batch_id, attempt)
+        store.put_buckets(attempt, "state", merged, "track_id", buckets)
+        written = spark.read.schema(state.schema).parquet(f"{root}/store/state/attempt={attempt}")
+        before = initial.where(F.col("bucket").isin(touched)).drop("bucket")
+        store.put_buckets(attempt, "target", resolve_changes(before, written, "track_id", IMAGE_COLUMNS), "track_id", buckets)
+        store.commit(batch_id, attempt, touched)
+        batch.unpersist()
 
     run_available(state.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
-    return store.latest("target")
+    return store.in_buckets("target", rows.schema)
 
 
 def replicate_track_changes_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -9,13 +9,17 @@ that the engine can commit its state, but its output is discarded.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from cadenza.schema import TABLES
 
+_COMMIT = "batch_id long, attempt string, changed array<int>"
+
 
 def table_stream(spark: SparkSession, folder: str, pattern: str | None = None, schema=None,
                  max_files: int | None = None) -> DataFrame:
@@ -33,22 +37,35 @@ def stored_table_stream(spark: SparkSession, base: str, name: str, max_files: in
     return table_stream(spark, base, f"{name}.parquet", TABLES[name], max_files)
 
 
+def bucket_of(key: str | Column, buckets: int) -> Column:
+    """The bucket of a row; null keys have one too."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class BatchStore:
-    """Outputs of a streaming job, committed batch by batch under ``root``."""
+    """Outputs of a streaming job, committed batch by batch under ``root``.
+
+    A table that batches change in places is kept in buckets by key, and each batch writes only the
+    buckets it changes.  The first commit that names buckets writes all of them and so fixes their number.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._attempts: dict[int, str] | None = None
+        #: The attempt that last wrote each bucket.
+        self._holders: dict[int, str] = {}
 
     def _log(self) -> dict[int, str]:
         """The attempt of each committed batch.  The job is its store's only writer, so the log is read once."""
         if self._attempts is None:
             try:
-                rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
+                rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits").orderBy("batch_id").collect()
             except AnalysisException:
                 rows = []
             self._attempts = {r.batch_id: r.attempt for r in rows}
+            for r in rows:
+                self._holders.update(dict.fromkeys(r.changed or [], r.attempt))
         return self._attempts
 
     def committed(self) -> list[tuple[int, str]]:
@@ -70,23 +87,53 @@ class BatchStore:
     def put(self, attempt: str, name: str, df: DataFrame) -> None:
         df.write.parquet(f"{self.root}/{name}/attempt={attempt}")
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string") \
-            .write.mode("append").parquet(f"{self.root}/_commits")
-        self._log()[batch_id] = attempt
+    def buckets(self) -> int:
+        """The number of buckets of the store's bucketed tables; 0 before the first of them is committed."""
+        self._log()
+        return len(self._holders)
+
+    def put_buckets(self, attempt: str, name: str, df: DataFrame, key: str, buckets: int) -> None:
+        """Write ``df`` by bucket of ``key``, one file for each."""
+        (df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
+         .write.partitionBy("bucket").parquet(f"{self.root}/{name}/attempt={attempt}"))
+
+    def commit(self, batch_id: int, attempt: str, changed: list[int] | None = None) -> None:
+        """Commit a batch, with the buckets that it wrote anew."""
+        log = self._log()
+        self.spark.createDataFrame([(batch_id, attempt, changed)], _COMMIT).write.mode("append").parquet(f"{self.root}/_commits")
+        log[batch_id] = attempt
+        self._holders.update(dict.fromkeys(changed or [], attempt))
 
     def latest(self, name: str) -> DataFrame | None:
         """A table that every batch replaces: its version in the latest committed batch."""
         done = self._log()
         return self.spark.read.parquet(f"{self.root}/{name}/attempt={done[max(done)]}") if done else None
 
+    def in_buckets(self, name: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of a bucketed table, or of some of its ``buckets``."""
+        self._log()
+        held: dict[str, list[int]] = {}
+        for bucket in self._holders if buckets is None else buckets:
+            if bucket in self._holders:
+                held.setdefault(self._holders[bucket], []).append(bucket)
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        current = reduce(Column.__or__, [(F.col("attempt") == a) & F.col("bucket").isin(b) for a, b in held.items()])
+        # An attempt without rows has no files to tell the partition columns from.
+        partitions = [StructField("attempt", StringType()), StructField("bucket", IntegerType())]
+        rows = self._attempts_of(name, StructType([*schema, *partitions]), list(held))
+        return rows.where(current).drop("attempt", "bucket")
+
+    def _attempts_of(self, name: str, schema, attempts: list[str]) -> DataFrame:
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+                .parquet(*[f"{self.root}/{name}/attempt={a}" for a in attempts]))
+
     def appended(self, name: str, schema) -> DataFrame:
         """A table that batches append to: the rows of every committed batch."""
         attempts = [a for _, a in self.committed()]
         if not attempts:
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-                .parquet(*[f"{self.root}/{name}/attempt={a}" for a in attempts]).drop("attempt"))
+        return self._attempts_of(name, schema, attempts).drop("attempt")
 
 
 def run_available(query_builder, checkpoint: str) -> None:

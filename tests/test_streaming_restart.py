@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
 CHUNKS = 6
+TRACK_IMAGE = "title string, duration_seconds int, album_id long, artist_id long, genre_id long, mood string, play_count int"
 
 
 def chunk(table: str, base: str, out: str) -> list[str]:
@@ -58,11 +59,29 @@ def test_replication_restart(spark, scratch):
     base = data_dir("sf0.01")
     tracks = spark.read.parquet(os.path.join(base, "tracks.parquet"))
     root = os.path.join(scratch, "job")
-    final = two_runs(spark, "track_changes", scratch, lambda s: jobs.replicate_changes(tracks, s, root))
+    final = two_runs(spark, "track_changes", scratch, lambda s: jobs.replicate_changes(tracks, s, root, bucket_rows=300))
     want = changefeed.apply_track_changes(spark, base)
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
 
 
+def test_replica_rewrites_only_changed_buckets(spark, scratch):
+    """Made-up changes in three files: one update, a truncate, and an insert after it."""
+    image = lambda title: (title, 60, None, None, None, None, 0)
+    tracks = spark.createDataFrame([(k, *image(f"t{k}")) for k in range(500)], f"track_id long, {TRACK_IMAGE}")
+    schema = f"change_seq long, op string, track_id long, before struct<{TRACK_IMAGE}>, after struct<{TRACK_IMAGE}>, changed_at timestamp_ntz"
+    changes = [(1, "update", 7, image("t7"), image("new"), None), (2, "truncate", None, None, None, None), (3, "insert", 900, None, image("late"), None)]
+    sizes, buckets = [], []
+    for k, change in enumerate(changes):
+        spark.createDataFrame([change], schema).coalesce(1).write.parquet(os.path.join(scratch, "feed", f"w{k}"))
+        feed = spark.readStream.schema(TABLES["track_changes"]).option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "feed"))
+        target = jobs.replicate_changes(tracks, feed, os.path.join(scratch, "job"), bucket_rows=20)
+        sizes.append((target.count(), target.where("title in ('new', 'late')").count()))
+        log = spark.read.parquet(os.path.join(scratch, "job", "store", "_commits"))
+        buckets.append(len(log.orderBy("batch_id").collect()[-1].changed))
+    assert sizes == [(500, 1), (0, 0), (1, 1)]
+    assert buckets[0] <= 2 and buckets[1] == 26 and buckets[2] <= 2
+
+
 def test_expiry_log_restart(spark, scratch):
     final = two_runs(spark, "key_writes", scratch, lambda s: jobs.log_expired_keys(s, os.path.join(scratch, "job")))
     assert_same_rows(rows_of_spark(final), rows_of_duck(duck(data_dir("sf0.01")), jobs.LOG_EXPIRED_KEYS_STREAM_SQL))
