@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import hash_axis, materialise
+from cadenza.llm.common import broadcast_up_to, hash_axis, materialise
 from cadenza.operators.bounds import bucket_index
 from cadenza.sources.tables import load
 
@@ -99,7 +99,7 @@ def assign_shards(docs: DataFrame, shards: int, *, size: Column, group: Column,
     ordered = Window.partitionBy("shard", "_cadenza_slice").orderBy(g, r)
     return (placed.drop("shard", "slot").withColumns({"shard": shard, "_cadenza_slice": piece})
             .withColumn("slot", F.row_number().over(ordered))
-            .join(F.broadcast(starts), ["shard", "_cadenza_slice"])
+            .join(broadcast_up_to(starts, 100_000), ["shard", "_cadenza_slice"])
             .withColumn("slot", F.col("slot") - 1 + F.col("_cadenza_start"))
             .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot"))
 
