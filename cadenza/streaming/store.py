@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from cadenza.schema import TABLES
+from cadenza.sources.tables import is_folder, table_path
 
 _COMMIT = "batch_id long, attempt string, changed array<int>"
 
@@ -33,7 +34,10 @@ def table_stream(spark: SparkSession, folder: str, pattern: str | None = None, s
 
 
 def stored_table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The stored table ``<base>/<name>.parquet`` read as a stream, with its declared schema."""
+    """The stored table ``<base>/<name>.parquet``, a file or a folder of files, read as a stream with its declared schema."""
+    path = table_path(base, name)
+    if is_folder(spark, path):
+        return table_stream(spark, path, schema=TABLES[name], max_files=max_files)
     return table_stream(spark, base, f"{name}.parquet", TABLES[name], max_files)
 
 

@@ -55,6 +55,17 @@ def test_listen_streams_restart(spark, scratch, job):
     assert_same_rows(rows_of_spark(final), rows_of_duck(duck(data_dir("sf0.01")), sql))
 
 
+@pytest.mark.parametrize("job,table", [("replicate_track_changes_stream", "track_changes"), ("audit_track_changes_stream", "track_changes"),
+                                       ("stream_daily_listen_counts", "listens")])
+def test_streams_read_tables_of_several_files(spark, scratch, job, table):
+    """A table stored as a folder of part files gives the same result as one stored as a single file."""
+    base = data_dir("sf0.001")
+    for name in {table, "tracks", "likes"}:
+        spark.read.parquet(os.path.join(base, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    want, got = (getattr(jobs, job)(spark, folder) for folder in (base, scratch))
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_replication_restart(spark, scratch):
     base = data_dir("sf0.01")
     tracks = spark.read.parquet(os.path.join(base, "tracks.parquet"))
