@@ -9,6 +9,7 @@ segment's small Hamming ball is looked up there, and the matches' whole distance
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,13 @@ def hamming_links(prints: DataFrame, distance: int, segments: int = 2) -> DataFr
     return joined.select("u", "v")
 
 
+def _groups(rows: DataFrame, first: Column, distance: int) -> DataFrame:
+    """For each fingerprint ``fp`` of ``rows`` its group's ``root`` and the aggregate ``first`` over its rows."""
+    prints = materialise(rows.groupBy("fp").agg(first.alias("first")), "near_dedup")
+    roots = connected_components(hamming_links(prints, distance)).withColumnRenamed("node", "fp")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                     distance: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``fp`` and ``component_id``, the smallest id reachable by links.
@@ -72,28 +80,31 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     repeated rows; a null id never names a group unless the group has no other.
     """
     rows = materialise(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("fp")), "near_dedup")
-    prints = materialise(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "near_dedup")
-    roots = connected_components(hamming_links(prints, distance)).withColumnRenamed("node", "fp")
-    grouped = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    grouped = _groups(rows, F.min("doc_id"), distance)
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(grouped.join(smallest, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest id stays.
 
-    The columns stay the same.  Of rows that repeat an id one stays; documents with a null id stay
-    only where no other document of their group has an id.
+    The columns stay the same.  A document is told by its id and its text together, so different texts
+    that share an id, or have none, are kept apart.  A document with a null id stays only where no other
+    document of its group has an id.
     """
-    found = near_duplicates(docs, doc_id=doc_id, **options)
-    kept = found.groupBy("component_id").agg(F.count("*").alias("members")).select(F.col("component_id").alias("_cadenza_kept"))
-    stay = docs.join(kept, docs[doc_id].eqNullSafe(F.col("_cadenza_kept")), "left_semi")
-    repeated = docs.groupBy(doc_id).count().where("count > 1").select(F.col(doc_id).alias("_cadenza_kept"))
-    repeated = materialise(repeated, "near_dedup")
+    key = {"_cadenza_none": F.col(doc_id).isNull(), "_cadenza_id": F.col(doc_id), "_cadenza_text": F.xxhash64(text)}
+    names = list(key)
+    rows = materialise(docs.select(*[c.alias(name) for name, c in key.items()], fingerprints(F.col(text), shingle).alias("fp")), "near_dedup")
+    kept = _groups(rows, F.min(F.struct(*names)), distance).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    same = lambda left, right: reduce(Column.__and__, [left[name].eqNullSafe(right[name]) for name in names[1:]])
+    keyed = docs.withColumns({name: key[name] for name in names[1:]})
+    stay = keyed.join(kept, same(keyed, kept), "left_semi")
+    repeated = materialise(rows.groupBy(*names).count().where("count > 1"), "near_dedup")
     if repeated.isEmpty():
-        return stay
-    same = docs[doc_id].eqNullSafe(F.col("_cadenza_kept"))
-    return stay.join(repeated, same, "left_anti").unionByName(stay.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
+        return stay.select(*docs.columns)
+    once = stay.join(repeated, same(stay, repeated), "left_anti")
+    again = stay.join(repeated, same(stay, repeated), "left_semi").dropDuplicates(names[1:])
+    return once.unionByName(again).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

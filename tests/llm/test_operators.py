@@ -85,6 +85,13 @@ def test_simhash_bits_and_groups(spark):
     assert {r.doc_id: (r.fp % (1 << 64), r.component_id) for r in got} == dict(enumerate(zip(prints, root)))
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    a, b, c, d, e = texts(5, 4)
+    rows = [(None, a), (None, b), (None, a), (8, c), (8, d), (3, c), (9, e), (9, e), (None, e)]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (3, c), (8, d), (9, e)], key=str)
+
+
 def test_hamming_links_find_every_pair(spark):
     rng = random.Random(1)
     prints = {rng.getrandbits(64) - (1 << 63) for _ in range(40)}
