@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import hash_axis, materialise
@@ -44,7 +44,7 @@ def _with_views(docs: DataFrame) -> DataFrame:
     fields = F.array(*[F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("source", "lang")])
     rows = docs.withColumns({"words": F.split(F.lower(text), r"\s+"), "fields": fields})
     rows = rows.withColumns({k: v.cast("double") for k, v in layout.items()})
-    rows = HashingTF(numFeatures=1 << 14, binary=True, inputCol="words", outputCol="content").transform(rows)
+    rows = HashingTF(numFeatures=1 << 16, binary=True, inputCol="words", outputCol="content").transform(rows)
     rows = HashingTF(numFeatures=64, inputCol="fields", outputCol="record").transform(rows)
     rows = VectorAssembler(inputCols=[*layout, "record"], outputCol="page").transform(rows)
     return rows.drop("words", "fields", "record", *layout)
@@ -60,17 +60,18 @@ def _both_log_odds(views: dict[str, LogisticRegressionModel], rows: DataFrame) -
     return rows.withColumn("odds", array_to_vector(F.array(*[F.col(f"{view}_odds") for view in VIEWS])))
 
 
-def _learn(rows: DataFrame, features: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, regParam=0.01, maxIter=25).fit(rows)
+def _learn(rows: DataFrame, features: str, sparse: float = 0.0) -> LogisticRegressionModel:
+    return LogisticRegression(featuresCol=features, regParam=0.01, elasticNetParam=sparse, maxIter=25).fit(rows)
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, label: str = "quality", sample: int = 4000, pool: int = 4000, rounds: int = 3,
-        sure: float = 3.0) -> QualityModel:
+        sure: float = 3.0, sparse: float = 0.0) -> QualityModel:
     """Co-train on about ``sample`` labelled documents and a pool of about ``pool`` others.
 
     ``labels`` holds ``doc_id`` and ``label`` (1 good, 0 bad; null: none).  A view's own label for a pool document
     counts for the other view when its log-odds are at least ``sure`` either way.  A fifth of the labelled
-    documents is kept for calibration.  The samples follow from the ids' hashes.
+    documents is kept for calibration.  The samples follow from the ids' hashes.  ``sparse`` is the share of the
+    penalty that leaves features out, for labels that few features tell.
     """
     place = hash_axis(F.col("doc_id"), F.lit("sample")) / F.lit(float(1 << 62))
     labels = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("doc_id is not null and label is not null")
@@ -86,39 +87,58 @@ def fit(docs: DataFrame, labels: DataFrame, *, label: str = "quality", sample: i
         rows.unpersist()
         return QualityModel({}, None)
     others = rows.where("part = 'pool'").drop("label")
-    views = {view: _learn(learn, view) for view in VIEWS}
+    views = {view: _learn(learn, view, sparse) for view in VIEWS}
     for _ in range(rounds):
         told = {view: _log_odds(views[view], others, "z").where(F.abs("z") >= sure).withColumn("label", (F.col("z") > 0).cast("double"))
                 for view in VIEWS}
-        views = {view: _learn(learn.select("label", view).unionByName(told[other].select("label", view)), view)
+        views = {view: _learn(learn.select("label", view).unionByName(told[other].select("label", view)), view, sparse)
                  for view, other in zip(VIEWS, reversed(VIEWS))}
     joint = _learn(_both_log_odds(views, check if kinds(check) == 2 else learn), "odds")
     rows.unpersist()
     return QualityModel(views, joint)
 
 
-def score(docs: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:
-    """Add ``column``, the probability that a document is good, from its whole text and its record.
+def score_all(docs: DataFrame, models: dict[str, QualityModel]) -> DataFrame:
+    """Add a column for each model: the probability that a document is good, from its whole text and its record.
 
     A null text counts as empty, a null source or language as a value of its own.  A model without labels to
-    learn from gives every document 1.  An existing column of that name is replaced.
+    learn from gives every document 1.  Existing columns of these names are replaced.
     """
-    if model.joint is None:
-        return docs.withColumn(column, F.lit(1.0))
-    rows = _with_views(docs.select(F.struct("*").alias("doc"), "text", "source", "lang"))
-    rows = _log_odds(model.joint, _both_log_odds(model.views, rows), "z")
-    return rows.select("doc.*", (1 / (1 + F.exp(-F.col("z")))).alias("_cadenza_quality")).drop(column).withColumnRenamed("_cadenza_quality", column)
+    learned = {column: model for column, model in models.items() if model.joint is not None}
+    if learned:
+        rows = _with_views(docs.select(F.struct("*").alias("doc"), "text", "source", "lang"))
+        for column, model in learned.items():
+            rows = _log_odds(model.joint, _both_log_odds(model.views, rows), f"{column}_z").drop("odds", *[f"{view}_odds" for view in VIEWS])
+        found = {f"_cadenza_{column}": column for column in learned}
+        rows = rows.select("doc.*", *[(1 / (1 + F.exp(-F.col(f"{column}_z")))).alias(name) for name, column in found.items()])
+        docs = rows.drop(*learned).withColumnsRenamed(found)
+    return docs.withColumns({column: F.lit(1.0) for column in models if column not in learned})
+
+
+def score(docs: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:
+    """Add ``column``, the probability that a document is good by one model."""
+    return score_all(docs, {column: model})
+
+
+def fit_clean(docs: DataFrame, labels: DataFrame, **options) -> QualityModel:
+    """Co-train on the ``toxic`` label; good are the documents that are not toxic.  A few words tell which."""
+    return fit(docs, labels.withColumn("clean", 1 - F.col("toxic")), label="clean", sparse=0.5, **options)
+
+
+def accepted(good: str, clean: str, least: float = 0.5, least_clean: float = 0.7) -> Column:
+    """Whether a document is good enough, and clean enough: toxic ones are the rarer, so a smaller suspicion rejects them."""
+    return (F.col(good) >= least) & (F.col(clean) >= least_clean)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5, **options) -> DataFrame:
-    """The documents whose probability of being good is at least ``least``; the columns stay the same."""
-    good = score(docs, fit(docs, labels, **options), "_cadenza_good")
-    return good.where(F.col("_cadenza_good") >= least).select(*docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The documents that are of good quality and not toxic; the columns stay the same."""
+    models = {"_cadenza_good": fit(docs, labels, **options), "_cadenza_clean": fit_clean(docs, labels, **options)}
+    return score_all(docs, models).where(accepted(*models)).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's probability of being good, and whether it is accepted."""
-    docs = load(spark, base_dir, "documents")
-    model = fit(docs, load(spark, base_dir, "labels"))
-    found = score(docs.select("doc_id", "text", "source", "lang"), model)
-    return found.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("accepted"))
+    """Every document's probabilities of being good and of being toxic, and whether it is accepted."""
+    docs, labels = load(spark, base_dir, "documents"), load(spark, base_dir, "labels")
+    models = {"quality": fit(docs, labels), "clean": fit_clean(docs, labels)}
+    found = score_all(docs.select("doc_id", "text", "source", "lang"), models)
+    return found.select("doc_id", "quality", (1 - F.col("clean")).alias("toxicity"), accepted(*models).alias("accepted"))

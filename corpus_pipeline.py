@@ -14,7 +14,7 @@ from cadenza.sources.tables import load
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained quality classifier rejects."""
+    """Drop the documents of poor quality and the toxic ones."""
     return quality.keep_good(docs, load(spark, base_dir, "labels"))
 
 

@@ -135,6 +135,14 @@ def test_language_of_held_out_documents(spark):
     assert right > 0.97
 
 
+def test_toxic_documents_of_good_quality_are_dropped(spark):
+    # Made-up texts; one word stands for the insults.
+    rows = [(k, t + " vile" * (k % 4 == 0), None, None) for k, t in enumerate(texts(600, 8))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(400)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {k for k in range(600) if k % 4}
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = (load(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
     model = quality.fit(docs, labels.where("doc_id % 3 > 0"))
