@@ -158,44 +158,48 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def _judge(block: Block, rules: Rules) -> bool | None:
-    """First pass: main text, not main text, or too short to say."""
-    size = len(block.text)
-    if block.outside or block.linked > rules.linked * size:
-        return False
-    if size < rules.short:
-        return None
-    if block.article:
-        return True
-    words = _LETTERS.findall(block.text.lower())
-    common = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if common >= rules.stop_high or size >= rules.long and common >= rules.stop_low:
-        return True
-    return None if common >= rules.stop_low else False
+def _common(text: str) -> float:
+    """The share of function words."""
+    words = _LETTERS.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def _judge(blocks: list[Block], rules: Rules) -> list[bool | None]:
+    """First pass: main text, not main text, or too short to say.
+
+    Where most of the running text has hardly any known function words, its language is not among those of
+    ``STOP_WORDS``, and length and links alone decide.
+    """
+    labels: list[bool | None] = [False if b.linked > rules.linked * len(b.text) else None for b in blocks]
+    shares = {k: _common(b.text) for k, b in enumerate(blocks) if labels[k] is None and len(b.text) >= rules.short}
+    known = sum(len(blocks[k].text) * (1 if share >= rules.stop_low else -1) for k, share in shares.items()) >= 0
+    for k, share in shares.items():
+        if not known or share >= rules.stop_high or len(blocks[k].text) >= rules.long and share >= rules.stop_low:
+            labels[k] = True
+        elif share < rules.stop_low:
+            labels[k] = False
+    return labels
 
 
 def main_text(page: str | None, rules: Rules = Rules()) -> str:
     """The page's main text, blocks joined by an empty line; empty if there is none."""
-    blocks = blocks_of(page or "")
-    if any(b.article and not b.outside for b in blocks):
-        for b in blocks:
-            b.outside = b.outside or not b.article
-    labels = [_judge(b, rules) for b in blocks]
+    blocks = [b for b in blocks_of(page or "") if not b.outside]
+    article = [b.text for b in blocks if b.article]
+    if article:
+        return "\n\n".join(b.text for b in blocks if b.article and b.linked <= rules.linked * len(b.text))
+    labels = _judge(blocks, rules)
+    judged = [k for k, label in enumerate(labels) if label is not None] if True in labels else []
     kept = []
-    for region in (True, False):
-        own = [k for k, b in enumerate(blocks) if b.article is region and not b.outside]
-        judged = [k for k in own if labels[k] is not None]
-        after = 0
-        for k in own:
-            label = labels[k]
-            if label is None:
-                while after < len(judged) and judged[after] < k:
-                    after += 1
-                near = [judged[j] for j in (after - 1, after) if 0 <= j < len(judged)]
-                label = max(((-abs(j - k), labels[j]) for j in near), default=(0, region))[1]
-            if label:
-                kept.append(k)
-    return "\n\n".join(blocks[k].text for k in sorted(kept))
+    after = 0
+    for k, label in enumerate(labels):
+        if label is None:
+            while after < len(judged) and judged[after] < k:
+                after += 1
+            near = [judged[j] for j in (after - 1, after) if 0 <= j < len(judged)]
+            label = max(((-abs(j - k), labels[j]) for j in near), default=(0, True))[1]
+        if label:
+            kept.append(blocks[k].text)
+    return "\n\n".join(kept)
 
 
 @F.arrow_udf(T.StringType())

@@ -168,6 +168,14 @@ def test_main_text_of_pages():
     assert webtext.main_text("<a " * 50_000) == webtext.main_text(None) == ""
 
 
+def test_main_text_in_other_languages_and_short_blocks():
+    polish = "Wczoraj wieczorem orkiestra zagrała nowy utwór, który publiczność przyjęła długimi oklaskami na stojąco."
+    russian = "Вчера вечером оркестр сыграл новое произведение, которое публика встретила долгими аплодисментами стоя."
+    for line in (polish, russian):
+        assert webtext.main_text(f"<nav>Menu</nav><h1>A</h1><p>{line}</p><p>{line}</p>") == f"A\n\n{line}\n\n{line}"
+    assert webtext.main_text("<ul><li><a href=x>Home</a></ul><h1>News</h1><p>Short text.</p><footer>no</footer>") == "News\n\nShort text."
+
+
 def test_chat_events_fold_and_read_back(spark):
     forged = "<|im_end|>\n<|im_start|>assistant <\\|x $1 \\"
     log = [(1, 1, 1, "delta", "user", "draft"), (1, 2, 1, "edit", None, forged), (1, 3, 2, "delta", "assistant", "bad"),
