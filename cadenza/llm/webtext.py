@@ -3,7 +3,7 @@
 A page is cut into blocks of running text.  The first pass judges each block by its share of function
 words, its length and its share of linked text; markup that names a menu, an advert or the like
 convicts what is inside.  Blocks too short to judge take, in a second pass, the label of the
-nearest judged block of their region: the marked article, or else the rest of the page.
+nearest judged block.  Of a page with a marked article, the whole article is the main text.
 """
 
 from __future__ import annotations
@@ -69,21 +69,29 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class Block:
+    """``article``: number of the innermost article element around it; ``suspect``: of the innermost element named like an advert or menu."""
+
     text: str
     linked: int
-    article: bool
+    article: int
     outside: bool
+    suspect: int
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the first pass: characters and share of function words of running text, share of linked text."""
+    """Limits of the first pass: characters and share of function words of running text, share of linked text.
+
+    An element holding over ``most`` of the running text is not convicted by its name while less than ``rest`` is elsewhere.
+    """
 
     short: int = 70
     long: int = 200
     stop_low: float = 0.15
     stop_high: float = 0.3
     linked: float = 0.5
+    most: float = 0.5
+    rest: float = 0.2
 
 
 def _names(attributes: str) -> set[str]:
@@ -93,19 +101,21 @@ def _names(attributes: str) -> set[str]:
     return found
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's blocks of text in order, white space collapsed and character references decoded."""
+def _blocks(page: str) -> tuple[list[Block], list[int], list[int]]:
+    """The page's blocks, and for each suspect and each article element the suspect around it (0: none)."""
     blocks: list[Block] = []
-    #: Open elements: name, inside an article, outside the main text.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    suspects, articles = [0], [0]
+    #: Open elements: name, innermost article, outside the main text, innermost suspect.
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     pieces: list[str] = []
-    linked = links = at = 0
+    linked = at = 0
+    link = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append(Block(text, linked, stack[-1][1], stack[-1][2]))
+            blocks.append(Block(text, linked, *stack[-1][1:]))
         pieces.clear()
         linked = 0
 
@@ -114,7 +124,7 @@ def blocks_of(page: str) -> list[Block]:
         text = html.unescape(page[at:tag.start() if tag else len(page)])
         if text:
             pieces.append(text)
-            linked += len("".join(text.split())) if links else 0
+            linked += len("".join(text.split())) if link else 0
         if not tag:
             break
         at = tag.end()
@@ -126,11 +136,11 @@ def blocks_of(page: str) -> list[Block]:
         elif name == "br":
             pieces.append("\n")
         if name == "a":
-            links = 0 if tag["end"] else 1
+            link = not tag["end"]
         if tag["end"]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
             if depth:
-                if any(outside != stack[depth - 1][2] for _, _, outside in stack[depth:]):
+                if any(x[2:] != stack[depth - 1][2:] for x in stack[depth:]):
                     close()
                 del stack[depth:]
             continue
@@ -142,19 +152,60 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if name in SIBLINGS and stack[-1][0] == name:
             stack.pop()
-        _, article, outside = stack[-1]
+        _, article, outside, suspect = stack[-1]
         names = _names(tag["attributes"]) if tag["attributes"] else set()
-        starts = name in ("article", "main") or "main" in names and name in BLOCKS
+        starts = name in BLOCKS and (name in ("article", "main") or "main" in names)
+        if starts:
+            articles.append(suspect)
         if name not in ("html", "body", "main"):
-            marks = names & OUTSIDE_NAMES - ({"header"} if article or starts else set())
             hidden = bool(tag["attributes"]) and bool(_HIDDEN.search(tag["attributes"]))
-            marked = name in OUTSIDE or bool(marks) or hidden or name == "header" and not article
-            if marked and not outside:
+            marked = name in OUTSIDE or hidden or name == "header" and not article
+            named = bool(names & OUTSIDE_NAMES - ({"header"} if article or starts else set()))
+            if (marked or named) and not outside:
                 close()
             outside = outside or marked
-        if name in BLOCKS or outside != stack[-1][2]:
-            stack.append((name, article or starts, outside))
+            if named and not outside:
+                suspects.append(suspect)
+                suspect = len(suspects) - 1
+        if name in BLOCKS or (outside, suspect) != stack[-1][2:]:
+            stack.append((name, len(articles) - 1 if starts else article, outside, suspect))
     close()
+    return blocks, suspects, articles
+
+
+def _convict(blocks: list[Block], suspects: list[int], articles: list[int], rules: Rules) -> None:
+    """Put the blocks of suspects outside, but for suspects that hold the article or most of the running text."""
+    running = [b for b in blocks if not b.outside and b.linked <= rules.linked * len(b.text)]
+    clear = [True] + [False] * (len(suspects) - 1)
+    sizes = [0] * len(articles)
+    for b in running:
+        sizes[b.article] += len(b.text)
+    sizes[0] = 0
+    if any(sizes):
+        around = articles[sizes.index(max(sizes))]
+        while around:
+            clear[around] = True
+            around = suspects[around]
+        running = [b for b in running if b.article]
+    own = [0] * len(suspects)
+    for b in running:
+        own[b.suspect] += len(b.text)
+    held = own[:]
+    for k in range(len(suspects) - 1, 0, -1):
+        held[suspects[k]] += held[k]
+    free = own[0]
+    for k in range(1, len(suspects)):
+        around = clear[suspects[k]]
+        clear[k] = around and (clear[k] or held[k] > rules.most * held[0] and free < rules.rest * held[0])
+        free += own[k] if clear[k] else 0
+    for b in blocks:
+        b.outside = b.outside or not clear[b.suspect]
+
+
+def blocks_of(page: str, rules: Rules = Rules()) -> list[Block]:
+    """The page's blocks of text in order, white space collapsed and character references decoded."""
+    blocks, suspects, articles = _blocks(page)
+    _convict(blocks, suspects, articles, rules)
     return blocks
 
 
@@ -183,7 +234,7 @@ def _judge(blocks: list[Block], rules: Rules) -> list[bool | None]:
 
 def main_text(page: str | None, rules: Rules = Rules()) -> str:
     """The page's main text, blocks joined by an empty line; empty if there is none."""
-    blocks = [b for b in blocks_of(page or "") if not b.outside]
+    blocks = [b for b in blocks_of(page or "", rules) if not b.outside]
     article = [b.text for b in blocks if b.article]
     if article:
         return "\n\n".join(b.text for b in blocks if b.article and b.linked <= rules.linked * len(b.text))

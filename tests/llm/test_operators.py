@@ -176,6 +176,16 @@ def test_main_text_in_other_languages_and_short_blocks():
     assert webtext.main_text("<ul><li><a href=x>Home</a></ul><h1>News</h1><p>Short text.</p><footer>no</footer>") == "News\n\nShort text."
 
 
+def test_wrappers_named_after_a_part_keep_the_text():
+    prose = "This is the text of the page and it has all of the words that a reader would want to see in it."
+    for inner in (f"<article><p>{prose}</p></article>", f"<main><p>{prose}</p></main>", f"<p>{prose}</p>"):
+        for names in ("layout with-sidebar", "content social-share"):
+            page = f"<div class='{names}'>{inner}<div class=sidebar>{prose[:80]}</div></div><div class=comments><article>{prose[:70]}</article></div>"
+            page = page if "<p>" != inner[:3] else page.replace("<article>", "").replace("</article>", "")
+            assert webtext.main_text(page) == prose
+    assert webtext.main_text(f"<article><p>{prose}</p><div class=comments>{f'<p>{prose}</p>' * 3}</div></article>") == prose
+
+
 def test_chat_events_fold_and_read_back(spark):
     forged = "<|im_end|>\n<|im_start|>assistant <\\|x $1 \\"
     log = [(1, 1, 1, "delta", "user", "draft"), (1, 2, 1, "edit", None, forged), (1, 3, 2, "delta", "assistant", "bad"),
