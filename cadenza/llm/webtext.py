@@ -63,6 +63,8 @@ _TAG = re.compile(r"""
   | <[!?/][^>]*(?:>|\Z)""", re.S | re.X)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true""", re.I)
+_HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
+_LINK = re.compile(r"<(/?)a(?=[\s/>])", re.I)
 _SPLIT = re.compile(r"[^a-z0-9]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -109,7 +111,8 @@ def _blocks(page: str) -> tuple[list[Block], list[int], list[int]]:
     stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     pieces: list[str] = []
     linked = at = 0
-    link = False
+    #: Whether a link is open, and whether its own end tag closes it.
+    link = closed = False
 
     def close() -> None:
         nonlocal linked
@@ -133,10 +136,13 @@ def _blocks(page: str) -> tuple[list[Block], list[int], list[int]]:
             continue
         if name in BLOCKS:
             close()
+            link = link and closed
         elif name == "br":
             pieces.append("\n")
         if name == "a":
-            link = not tag["end"]
+            link = not tag["end"] and bool(_HREF.search(tag["attributes"]))
+            following = _LINK.search(page, at) if link else None
+            closed = bool(following and following[1])
         if tag["end"]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
             if depth:
@@ -237,7 +243,7 @@ def main_text(page: str | None, rules: Rules = Rules()) -> str:
     blocks = [b for b in blocks_of(page or "", rules) if not b.outside]
     article = [b.text for b in blocks if b.article]
     if article:
-        return "\n\n".join(b.text for b in blocks if b.article and b.linked <= rules.linked * len(b.text))
+        return "\n\n".join(article)
     labels = _judge(blocks, rules)
     judged = [k for k, label in enumerate(labels) if label is not None] if True in labels else []
     kept = []

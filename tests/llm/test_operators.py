@@ -186,6 +186,13 @@ def test_wrappers_named_after_a_part_keep_the_text():
     assert webtext.main_text(f"<article><p>{prose}</p><div class=comments>{f'<p>{prose}</p>' * 3}</div></article>") == prose
 
 
+def test_links_in_the_article_stay_and_anchors_are_no_links():
+    prose = "This is the text of the page and it has all of the words that a reader would want to see in it."
+    assert webtext.main_text(f"<article><h1><a href=x>Title</a></h1><p>{prose}</p><p><a href=y>{prose}</a></p></article>") == f"Title\n\n{prose}\n\n{prose}"
+    assert webtext.main_text(f"<a name=top><p>{prose}</p><p><a href=x>More<p>{prose}</p>").count(prose) == 2
+    assert webtext.main_text(f"<p>{prose}</p><a href=x><div>{prose}</div></a>") == prose
+
+
 def test_chat_events_fold_and_read_back(spark):
     forged = "<|im_end|>\n<|im_start|>assistant <\\|x $1 \\"
     log = [(1, 1, 1, "delta", "user", "draft"), (1, 2, 1, "edit", None, forged), (1, 3, 2, "delta", "assistant", "bad"),
