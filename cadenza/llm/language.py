@@ -75,16 +75,17 @@ def fit(labelled: DataFrame, *, text: str = "text", lang: str = "lang", sample:
         ridge: float = 0.1) -> LanguageModel:
     """Fit on about ``sample`` labelled texts, the same number for each language (all if it has fewer).
 
-    Rows without a text or a language are left out.  The sample follows from the texts' hashes.
+    Rows without a text or a language are left out, and copies of a text count once.  The sample follows from the texts' hashes.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = dict(map(tuple, labelled.groupBy("lang").count().collect()))
+    labelled = labelled.withColumn("h", hash_axis(F.col("text")))
+    sizes = dict(map(tuple, labelled.select("lang", "h").distinct().groupBy("lang").count().collect()))
     if not sizes:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
     languages = sorted(sizes)
     each = max(1, sample // len(languages))
     chosen = F.get(F.lit([float(1 << 62) * min(1.0, each / sizes[x]) for x in languages]), F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1)
-    rows = labelled.where(hash_axis(F.col("text")) <= chosen).select("lang", _sequence_set("text"), hash_axis(F.col("text")).alias("h")).collect()
+    rows = labelled.where(F.col("h") <= chosen).dropDuplicates(["lang", "h"]).select("lang", _sequence_set("text"), "h").collect()
     rows.sort(key=lambda r: (r[2], r[0]))
     marks = [r for x in languages for r in [r for r in rows if r[0] == x][:math.ceil(landmarks / len(languages))]]
     codes = np.unique(np.concatenate([np.array(r[1], np.int64) for r in marks]))

@@ -143,6 +143,12 @@ def test_toxic_documents_of_good_quality_are_dropped(spark):
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {k for k in range(600) if k % 4}
 
 
+def test_copies_of_a_text_do_not_change_the_language_model(spark):
+    rows = [(t, "ab"[k % 2]) for k, t in enumerate(texts(30))]
+    one, many = (language.fit(spark.createDataFrame(r, "text string, lang string"), landmarks=10) for r in (rows, rows + rows[:1] * 500))
+    assert np.array_equal(one.codes, many.codes) and np.allclose(one.weights, many.weights, atol=1e-5)
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = (load(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
     model = quality.fit(docs, labels.where("doc_id % 3 > 0"))
