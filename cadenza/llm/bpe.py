@@ -39,20 +39,25 @@ class MergeAutomaton:
     """The automaton of a list of merges over the tokens ``ids``; ``suffix`` ends a word's last token."""
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], suffix: str = ""):
-        self.ids, self.suffix = ids, suffix
-        self.longest = max(len(token) for token in ids)
+        self.suffix = suffix
+        #: The tokens that have an arc: base symbols first, then what the gadgets add.
+        self.ids = {token: k for token, k in ids.items() if len(token.removesuffix(suffix)) < 2}
         size = 1 + max(ids.values())
         #: Barred arcs: the rank from which on a token may not follow another one.
         self.barred: dict[tuple[int, int], int] = {}
         #: For each token the rank of its gadget (0: base symbol), the token whose state it copies and the one whose start it shares.
         self.made, self.state, self.start = [0] * size, [0] * size, [0] * size
         for rank, (left, right) in enumerate(merges, 1):
-            self._put_gadget(rank, ids[left], ids[right], ids[left + right])
-
-    def _put_gadget(self, rank: int, left: int, right: int, merged: int) -> None:
-        self.barred.setdefault((left, right), rank)
-        if not self.made[merged]:
+            if left in self.ids and right in self.ids:
+                self._put_gadget(rank, ids[left], ids[right], left + right, ids[left + right])
+        self.longest = max(map(len, self.ids))
+
+    def _put_gadget(self, rank: int, left: int, right: int, label: str, merged: int) -> None:
+        """Add one merge.  Where ``right`` cannot follow ``left``, the merge never happens and adds nothing."""
+        if self.follows(left, right):
+            self.barred[left, right] = rank
             self.made[merged], self.state[merged], self.start[merged] = rank, right, left
+            self.ids[label] = merged
 
     def follows(self, token: int, after: int) -> bool:
         """Whether the state behind ``token`` has the arc ``after``.

@@ -13,9 +13,12 @@ the second half of either form, where the trie has few branches.
 from __future__ import annotations
 
 from functools import reduce
+from os.path import commonprefix
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.llm.common import materialise
 
@@ -62,11 +65,21 @@ def _trie_neighbours(words: DataFrame, shortest: int, longest: int) -> DataFrame
         frontier = reached.where(size > level + 1)
     last = forms.select(_node("text", F.char_length("text")).alias("node"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     ended = reduce(DataFrame.unionByName, found).withColumn("word", F.when(F.col("backwards"), F.reverse("text")).otherwise(F.col("text")))
-    return ended.join(last, "node").select("word", "n", "near", "near_n")
+    return ended.join(last, "node").select("word", "n", "near", "near_n").where(F.levenshtein("word", "near", 1) == 1)
+
+
+@F.arrow_udf(T.BooleanType())
+def _one_apart(longer: pa.Array, other: pa.Array) -> pa.Array:
+    """Whether deleting or replacing one letter of the first word gives the second, in time proportional to their length."""
+    found = []
+    for a, b in zip(longer.to_pylist(), other.to_pylist()):
+        same = len(commonprefix((a, b)))
+        found.append(a != b and a[same + 1:] == b[same + (len(a) == len(b)):])
+    return pa.array(found, pa.bool_())
 
 
 def _half_neighbours(words: DataFrame, longest: int) -> DataFrame:
-    """Candidate pairs of which the longer word has over ``longest`` letters: one of its halves is part of both."""
+    """Pairs like those of the trie, of which the longer word has over ``longest`` letters: one of its halves is part of both."""
     size = F.char_length("word")
     half = F.floor(F.col("size") / 2).cast("int")
     longer = words.where(size > longest).select("word", "n", size.alias("size"))
@@ -74,7 +87,8 @@ def _half_neighbours(words: DataFrame, longest: int) -> DataFrame:
     other = words.where(size >= longest).select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(size, size + 1)).alias("size"))
     start = half + 1 - (F.col("size") - F.char_length("near"))
     other = other.select("near", "near_n", "size", F.posexplode(F.array(F.xxhash64(F.substring("near", F.lit(1), half)), F.xxhash64(F.substring("near", start, F.col("size"))))).alias("side", "half"))
-    return longer.join(other, ["size", "side", "half"]).select("word", "n", "near", "near_n")
+    pairs = longer.join(other, ["size", "side", "half"]).select("word", "n", "near", "near_n")
+    return pairs.where(_one_apart("word", "near"))
 
 
 def near_words(words: DataFrame, *, deepest: int = 48) -> DataFrame:
@@ -84,16 +98,15 @@ def near_words(words: DataFrame, *, deepest: int = 48) -> DataFrame:
     looked up by their halves.  Every pair comes in both orders.
     """
     size = F.char_length("word")
-    shortest, longest = words.agg(F.min(size), F.max(size)).first()
+    shortest, deep, longest = words.agg(F.min(size), F.max(F.when(size <= deepest, size)), F.max(size)).first()
     none = words.limit(0).select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n"))
     if not longest:
         return none
     pairs = none
-    if shortest <= deepest:
-        pairs = _trie_neighbours(words.where(size.between(1, deepest)), max(1, shortest), min(longest, deepest))
+    if deep:
+        pairs = _trie_neighbours(words.where(size.between(1, deepest)), max(1, shortest), deep)
     if longest > deepest:
         pairs = pairs.unionByName(_half_neighbours(words, deepest))
-    pairs = pairs.where(F.levenshtein("word", "near", 1) == 1)
     turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.unionByName(turned).distinct()
 
