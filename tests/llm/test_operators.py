@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -143,6 +144,28 @@ def test_toxic_documents_of_good_quality_are_dropped(spark):
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {k for k in range(600) if k % 4}
 
 
+def test_rows_are_scored_as_one_by_one(spark):
+    """Odds of a batch of documents against plain sums over each document's own features."""
+    rng = np.random.default_rng(3)
+    seen = [(sorted(set(rng.integers(0, quality.WORDS, n).tolist())), rng.random(7).tolist(), rng.integers(0, quality.FIELDS, 2).tolist()) for n in (5, 0, 40)]
+    views = quality.Views.of(pa.array([dict(zip(("words", "layout", "fields"), s)) for s in seen]))
+    content, page = (quality.Linear(rng.standard_normal(n), 0.5) for n in (quality.WORDS, 7 + quality.FIELDS))
+    model = quality.QualityModel(content, page, quality.Linear(np.array([1.0, 2.0]), 0.0))
+    by_content = [0.5 + sum(content.weights[w] for w in words) for words, _, _ in seen]
+    by_page = [0.5 + sum(x * w for x, w in zip(layout, page.weights)) + sum(page.weights[7 + f] for f in fields) for _, layout, fields in seen]
+    assert np.allclose(model.odds(views), np.column_stack((by_content, by_page)))
+    assert np.allclose(model.chance(views), [1 / (1 + np.exp(-a - 2 * b)) for a, b in zip(by_content, by_page)])
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    # Made-up texts; a word tells the good ones.
+    rows = [(k if k < 200 else None, t + " fine" * (k % 2), None, None) for k, t in enumerate(texts(400, 7))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, good int")
+    found = quality.score(docs, quality.fit(docs, labels)).where("doc_id is null")
+    assert found.where((F.col("good") > 0.5) == F.col("text").contains("fine")).count() == 200
+
+
 def test_copies_of_a_text_do_not_change_the_language_model(spark):
     rows = [(t, "ab"[k % 2]) for k, t in enumerate(texts(30))]
     one, many = (language.fit(spark.createDataFrame(r, "text string, lang string"), landmarks=10) for r in (rows, rows + rows[:1] * 500))
@@ -151,8 +174,8 @@ def test_copies_of_a_text_do_not_change_the_language_model(spark):
 
 def test_quality_of_held_out_documents(spark):
     docs, labels = (load(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
-    model = quality.fit(docs, labels.where("doc_id % 3 > 0"))
-    judged = quality.score(docs, model, "p").join(labels.where("doc_id % 3 = 0"), "doc_id")
+    model = quality.fit(docs, labels.where("doc_id % 3 > 0").select("doc_id", F.col("quality").alias("p")))
+    judged = quality.score(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id")
     assert judged.agg(F.avg(((F.col("p") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.93
 
 
