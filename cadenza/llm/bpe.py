@@ -15,7 +15,7 @@ import json
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,8 +31,30 @@ from cadenza.sources.tables import load
 VOCABULARY = "word_bpe_49k.json"
 #: Runs of anything but Unicode white space.
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
-#: How the vocabulary's makers cut lower-case ASCII text into words.
-_ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.A)
+#: Text whose letters stand for themselves in any Unicode version and form, and how the vocabulary's makers cut it into words.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
+_LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+#: The vocabulary writes bytes as letters: visible Latin-1 characters as themselves, the other bytes by order from U+0100 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - {*_SHOWN}))}
+
+
+class Recent(dict):
+    """What ``make`` gives for the keys met most recently: up to ``keep`` new ones and as many older ones."""
+
+    def __init__(self, make: Callable, keep: int):
+        super().__init__()
+        self.make, self.keep, self.old = make, keep, {}
+
+    def __missing__(self, key):
+        found = self.old.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(self) >= self.keep:
+            self.old = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
 
 class MergeAutomaton:
@@ -50,7 +72,10 @@ class MergeAutomaton:
         for rank, (left, right) in enumerate(merges, 1):
             if left in self.ids and right in self.ids:
                 self._put_gadget(rank, ids[left], ids[right], left + right, ids[left + right])
-        self.longest = max(map(len, self.ids))
+        #: The same, and None for what only begins a token: a word is read up to where no token goes on.
+        self.arcs = dict.fromkeys(token[:k] for token in self.ids for k in range(1, len(token))) | self.ids
+        self.longest = max(map(len, self.arcs))
+        self.open, self.ways = Recent(lambda step: self.follows(*step), 1 << 18), Recent(self._ways, 1 << 16)
 
     def _put_gadget(self, rank: int, left: int, right: int, label: str, merged: int) -> None:
         """Add one merge.  Where ``right`` cannot follow ``left``, the merge never happens and adds nothing."""
@@ -83,61 +108,73 @@ class MergeAutomaton:
         Tries long arcs first and steps back where none goes on.  Only one path leads to any place in the word, so
         a place that was left once is never tried again, and the time is proportional to the word's length.
         """
-        text, size = word + self.suffix, len(word)
+        if (whole := self.ids.get(word + self.suffix)) is not None:
+            return [whole]
+        size, reach = len(word), self.longest + 1
         path: list[int] = []
-        ends = [0]
+        #: Where each token of the path starts, and its number among the tokens that may start there.
+        trail: list[tuple[int, int]] = []
         closed: set[int] = set()
-        most = size
-        while ends[-1] < size:
-            at = ends[-1]
-            for end in range(min(at + self.longest, most), at, -1):
-                token = self.ids.get(text[at:end] if end < size else text[at:])
-                if token is not None and end not in closed and (not path or self.follows(path[-1], token)):
+        at = k = 0
+        while at < size:
+            ways = self.ways[word[at:at + reach]]
+            for k in range(k, len(ways)):
+                long, token = ways[k]
+                if at + long not in closed and (not path or self.open[path[-1], token]):
                     path.append(token)
-                    ends.append(end)
-                    most = size
+                    trail.append((at, k))
+                    at, k = at + long, 0
                     break
             else:
                 if not path:
                     raise ValueError("the vocabulary lacks a base symbol of this word")
                 closed.add(at)
                 path.pop()
-                most = ends.pop() - 1
+                at, k = trail.pop()
+                k += 1
         return path
 
+    def _ways(self, rest: str) -> tuple[tuple[int, int], ...]:
+        """The tokens that start what is left of a word, long ones first: (length, token).
+
+        ``rest`` may stop one symbol after the longest token; no token then reaches the word's end.
+        """
+        found, arcs = [], self.arcs
+        if len(rest) <= self.longest and (token := self.ids.get(rest + self.suffix)) is not None:
+            found.append((len(rest), token))
+        size = next((k for k in range(1, len(rest)) if rest[:k] not in arcs), len(rest))
+        found += [(k, token) for k in range(size - 1, 0, -1) if (token := arcs[rest[:k]]) is not None]
+        return tuple(found)
+
 
 class WordEncoder:
-    """Cuts texts into words as a vocabulary file says, and encodes them; the words met most are kept, up to ``keep``."""
+    """Cuts texts into words as a vocabulary file says, and encodes them; up to ``keep`` words and runs of text are remembered."""
 
-    def __init__(self, content: str, keep: int = 1 << 18):
+    def __init__(self, content: str, keep: int = 1 << 16):
         model = (parts := json.loads(content))["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self.apart = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        tokenizer = Tokenizer.from_str(content)
+        tokenizer = Tokenizer.from_str(json.dumps(parts | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
         self.normalize, self.cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.keep = keep
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words = Recent(lambda word: tuple(self.automaton.encode(word)), keep)
+        self.chunks = Recent(self._chunk, keep)
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        plain = chunk.isascii() and chunk.isprintable()
-        words = _ASCII_WORD.findall(chunk.lower()) if plain else [word for word, _ in self.cut(self.normalize(chunk))]
-        found = tuple(chain.from_iterable(map(self.automaton.encode, words)))
-        if len(self.known) >= self.keep:
-            self.known.clear()
-        self.known[chunk] = found
-        return found
-
-    def _plain(self, text: str) -> Iterator[tuple[int, ...]]:
-        known = self.known.get
-        return (known(chunk) or self._chunk(chunk) for chunk in _CHUNK.findall(text))
+        if _LATIN.fullmatch(chunk):
+            words = _LATIN_WORD.findall(chunk.lower())
+            if not chunk.isascii():
+                words = [word.encode().decode("latin-1").translate(_SYMBOLS) for word in words]
+        else:
+            words = [word for word, _ in self.cut(self.normalize(chunk))]
+        return self.words[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def encode(self, text: str) -> np.ndarray:
         """The tokens of a whole text; strings of special tokens in it are those tokens."""
         parts = self.apart.split(text) if self.apart else [text]
-        found = chain.from_iterable([(self.special[part],)] if k % 2 else self._plain(part) for k, part in enumerate(parts))
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        found = [[(self.special[part],)] if k % 2 else map(self.chunks.__getitem__, _CHUNK.findall(part)) for k, part in enumerate(parts)]
+        return np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32)
 
 
 @lru_cache(1)
@@ -146,11 +183,12 @@ def _encoder(content: str) -> WordEncoder:
 
 
 @lru_cache(1)
-def _labels(content: str) -> np.ndarray:
+def _labels(content: str) -> list[str | None]:
     parts = json.loads(content)
     ids = parts["model"]["vocab"] | {token["content"]: token["id"] for token in parts["added_tokens"]}
-    labels = np.full(1 + max(ids.values()), None, object)
-    labels[list(ids.values())] = list(ids)
+    labels = [None] * (1 + max(ids.values()))
+    for label, k in ids.items():
+        labels[k] = label
     return labels
 
 
@@ -187,7 +225,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
             found = []
             for tokens in arrays:
                 at = tokens.values.drop_null().to_numpy() if tokens.is_valid else np.zeros(0, np.int64)
-                found.append(" ".join(filter(None, labels[at[(at >= 0) & (at < len(labels))]])))
+                found.append(" ".join(filter(None, map(labels.__getitem__, at[(at >= 0) & (at < len(labels))].tolist()))))
             yield pa.array(found, pa.string())
 
     return text(ids)
