@@ -6,13 +6,15 @@ The feed re-delivers some changes and delivers some out of order; every job keys
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.bounds import bucket_index
-from cadenza.operators.changes import apply_changes, diff_snapshots
+from cadenza.operators.changes import apply_changes, delete_set_null, diff_snapshots
 from cadenza.operators.ordinal import descending, global_ordinal, last_before_within, ordinal_within
-from cadenza.schema import IMAGE_COLUMNS
+from cadenza.schema import FOREIGN_KEYS, IMAGE_COLUMNS, KEYS
 from cadenza.session import run_dir
 from cadenza.sources.tables import Tables, distinct_changes
 
@@ -333,3 +335,45 @@ WITH c AS (SELECT DISTINCT change_seq, op, track_id, after, changed_at FROM trac
 SELECT track_id, row_number() OVER (PARTITION BY track_id ORDER BY seq) AS version, happened AS valid_from, until AS valid_to,
        title, duration_seconds, album_id, artist_id, genre_id, mood, play_count FROM v WHERE here
 """
+
+
+def deleted_tracks(changes: DataFrame) -> DataFrame:
+    """Tracks whose last insert or delete in the feed is a delete."""
+    turns = changes.where(F.col("op").isin("insert", "delete") & F.col("track_id").isNotNull())
+    return turns.groupBy("track_id").agg(F.max_by("op", "change_seq").alias("last")).where("last = 'delete'").select("track_id")
+
+
+def clear_references(tables: dict[str, DataFrame], parent: str, deleted: DataFrame, out: str) -> DataFrame:
+    """Write ``tables`` to ``out`` with every foreign key to a deleted row of ``parent`` cleared; the rows stay.
+
+    ``deleted`` holds the parent's deleted keys.  All declared foreign keys to the parent are followed.
+    Returns each cleared reference once: (``table_name``, ``row_id``, and the key's name with the id that was cleared).
+    """
+    spark, key = deleted.sparkSession, deleted.columns[0]
+    deleted.write.parquet(f"{out}/_deleted")
+    deleted = spark.read.schema(deleted.schema).parquet(f"{out}/_deleted")
+    cleared = []
+    for name, rows in tables.items():
+        columns = [column for child, column, to in FOREIGN_KEYS if (child, to) == (name, parent)]
+        for column in columns:
+            found = rows.select(F.col(KEYS[name]).alias("row_id"), F.col(column).alias(key)).join(deleted, key, "left_semi").distinct()
+            cleared.append(found.select(F.lit(name).alias("table_name"), "row_id", key))
+            rows = delete_set_null(rows, deleted, column, key)
+        rows.write.parquet(f"{out}/{name}.parquet")
+    return reduce(DataFrame.unionByName, cleared)
+
+
+def clear_deleted_track_references(spark: SparkSession, base: str) -> DataFrame:
+    """Clear every reference to a track that the feed deleted, in all tables that refer to tracks and keep their rows."""
+    t = Tables(spark, base)
+    return clear_references({name: t[name] for name in ("listens", "likes", "comments")}, "tracks", deleted_tracks(t.track_changes),
+                            run_dir(spark, "cleared_references"))
+
+
+CLEAR_DELETED_TRACK_REFERENCES_SQL = """
+WITH d AS (SELECT track_id FROM track_changes WHERE op IN ('insert', 'delete') AND track_id IS NOT NULL
+           GROUP BY track_id HAVING arg_max(op, change_seq) = 'delete')
+SELECT DISTINCT 'listens' AS table_name, listen_id AS row_id, track_id FROM listens WHERE track_id IN (FROM d)
+UNION SELECT 'likes', like_id, track_id FROM likes WHERE track_id IN (FROM d)
+UNION SELECT 'comments', comment_id, track_id FROM comments WHERE track_id IN (FROM d)
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.json import flag_invalid_json
@@ -24,8 +24,9 @@ from cadenza.schema import FOREIGN_KEYS, JSON_COLUMNS, KEYS, MAX_LENGTH, NOT_NUL
 from cadenza.session import run_dir, shared_dir
 from cadenza.sources import versions
 from cadenza.sources.files import fill_defaults
-from cadenza.sources.layout import (hash_bucket, list_partition, partition_counts, shard_of, write_partitioned,
+from cadenza.sources.layout import (list_partition, partition_counts, remainder_bucket, shard_of, write_partitioned,
                                     write_shards, year_ranges)
+from cadenza.sources.periods import MonthlyTable
 from cadenza.sources.tables import Tables, distinct_listens, table_path
 
 INGEST_ORDER = ["plans", "genres", "listeners", "artists", "albums", "tracks", "listens", "likes", "comments", "follows"]
@@ -64,17 +65,21 @@ def validate(table: str, raw: DataFrame, loaded: dict[str, DataFrame]) -> DataFr
     for c in JSON_COLUMNS.get(table, []):
         df = flag_invalid_json(df, c, f"__bad_{c}")
     checks = row_checks(table)
-    if table == "listeners":
-        first = (df.where(F.col("email").isNotNull()).groupBy("email")
-                 .agg(F.min("user_id").alias("__first")))
-        df = df.join(first, "email", "left").select(*df.columns, "__first")
-        checks.append(("email_duplicate", F.col("email").isNotNull() & (F.col("user_id") > F.col("__first"))))
     for child, fk, parent in FOREIGN_KEYS:
         if child == table and parent != table and parent in loaded:
             df = _flag_missing(df, fk, loaded[parent], f"__miss_{fk}")
             checks.append((f"fk:{fk}", F.col(f"__miss_{fk}")))
-    out = df.withColumn("reasons", _reasons(checks))
-    return out.select(*raw.columns, "reasons")
+    out = df.withColumn("reasons", _reasons(checks)).select(*raw.columns, "reasons")
+    return _reject_repeated_emails(out) if table == "listeners" else out
+
+
+def _reject_repeated_emails(listeners: DataFrame) -> DataFrame:
+    """Reject listeners whose email a listener of lower id has; one that is rejected for another reason blocks no email."""
+    sound = listeners.where(F.col("email").isNotNull() & (F.size("reasons") == 0))
+    first = sound.groupBy("email").agg(F.min("user_id").alias("__first"))
+    repeated = F.col("user_id") > F.col("__first")
+    reasons = F.when(repeated, F.array_append("reasons", F.lit("email_duplicate"))).otherwise(F.col("reasons"))
+    return listeners.join(first, "email", "left").select(*[c for c in listeners.columns if c != "reasons"], reasons.alias("reasons"))
 
 
 def _reject_orphan_replies(spark: SparkSession, comments: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
@@ -188,6 +193,13 @@ GENRE_PARTITIONS = list(GENRE_LISTS) + ["other"]
 LIKE_BUCKETS = 4
 
 
+def with_genre_list(tracks: DataFrame, genres: DataFrame) -> DataFrame:
+    """Tracks with their ``genre_name`` (Other if there is none) and the ``genre_list`` partition it belongs to."""
+    names = genres.select("genre_id", F.col("name").alias("genre_name"))
+    named = tracks.join(names, "genre_id", "left").select(*tracks.columns, F.coalesce("genre_name", F.lit("Other")).alias("genre_name"))
+    return named.withColumn("genre_list", list_partition("genre_name", GENRE_LISTS, "other"))
+
+
 def refresh_copies(spark: SparkSession, listens: DataFrame, tracks: DataFrame, genres: DataFrame, likes: DataFrame,
                    out: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Write the yearly listens copy, the genre-list tracks copy and the user-hash likes copy.
@@ -197,13 +209,10 @@ def refresh_copies(spark: SparkSession, listens: DataFrame, tracks: DataFrame, g
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     l = distinct_listens(listens.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()))
     write_partitioned(l, year_ranges("listened_at", COPY_YEARS), "year", f"{out}/listens_by_year")
-    named = tracks.join(genres.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left") \
-        .withColumn("genre_name", F.coalesce("genre_name", F.lit("Other")))
-    write_partitioned(named.select(*tracks.columns, "genre_name"), list_partition("genre_name", GENRE_LISTS, "other"),
-                      "genre_list", f"{out}/tracks_by_genre")
+    with_genre_list(tracks, genres).write.partitionBy("genre_list").parquet(f"{out}/tracks_by_genre")
     k = likes.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()) \
         .withColumn("created_at", F.coalesce("created_at", F.lit(load_time).cast("timestamp_ntz")))
-    write_partitioned(k, hash_bucket("user_id", LIKE_BUCKETS), "user_bucket", f"{out}/likes_by_user")
+    write_partitioned(k, remainder_bucket("user_id", LIKE_BUCKETS), "user_bucket", f"{out}/likes_by_user")
     years = partition_counts(spark, f"{out}/listens_by_year", "year", [str(y) for y in COPY_YEARS])
     lists = partition_counts(spark, f"{out}/tracks_by_genre", "genre_list", GENRE_PARTITIONS)
     return (years.select(F.lit("listens_by_year").alias("copy"), F.col("year").alias("partition"),
@@ -314,20 +323,22 @@ SELECT l.user_id, c.country_id::BIGINT AS country_id FROM listeners l LEFT JOIN
 
 
 def purge(listens: DataFrame, as_of: str, keep_for: str, out: str) -> tuple[DataFrame, int]:
-    """Retention: keep listens from ``as_of - keep_for`` on (and those without a time).
+    """Retention: store distinct listens by month under ``out`` and keep those from ``as_of - keep_for`` on, and those without a time.
 
-    Returns the retained table, written to ``out``, and the number of distinct listens
-    removed, measured during the same write.
+    Returns the retained table and the number of listens removed.  Once stored, a table is purged in place
+    (see ``MonthlyTable.purge``): only the month that holds the limit is written again.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {keep_for}")
-    old = F.col("listened_at") < cutoff
-    seen = Observation("purge")
-    distinct = distinct_listens(listens).observe(seen, F.count_if(F.coalesce(old, F.lit(False))).alias("removed"))
-    distinct.where(~F.coalesce(old, F.lit(False))).write.parquet(out)
-    return listens.sparkSession.read.parquet(out), int(seen.get["removed"])
+    spark = listens.sparkSession
+    limit = spark.range(1).select(F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {keep_for}")).first()[0]
+    table = MonthlyTable(spark, out, "listened_at")
+    table.replace_months(distinct_listens(listens))
+    removed = table.purge(limit)
+    kept = table.read()
+    return (listens.limit(0) if kept is None else kept.select(*listens.columns)), removed
 
 
 def purge_old_listens(spark: SparkSession, base: str, as_of: str = "2025-06-30 00:00:00") -> DataFrame:
+    """Listens of the two years before ``as_of``; the number removed is written to a report beside them."""
     out = run_dir(spark, "retention")
     kept, removed = purge(Tables(spark, base).listens, as_of, "2 YEARS", f"{out}/listens")
     spark.createDataFrame([(as_of, removed)], "as_of string, removed bigint").write.parquet(f"{out}/report")

@@ -90,6 +90,11 @@ def star_population(t: Tables) -> DataFrame:
             .join(tracks, "track_id"))
 
 
+def observed_dates(t: Tables) -> DataFrame:
+    """All dates on which somebody listened, also to tracks that the star leaves out."""
+    return t.listens.select(F.to_date("listened_at").alias("full_date")).where("full_date is not null").distinct()
+
+
 def date_dimension(listen_dates: DataFrame, t: Tables, stored: DataFrame | None) -> DataFrame:
     """Observed listen dates (column ``full_date``) and join dates, added to the stored dimension."""
     new_dates = dim_date_rows(listen_dates.unionByName(t.listeners.select(F.col("date_joined").alias("full_date"))))
@@ -106,8 +111,7 @@ def build_dimensions(t: Tables, stored: Star | None = None, dense: bool = True,
         "dim_genre": surrogate_dimension(genre_rows(t), "genre_id", "genre_key", stored.dim_genre if stored else None, dense),
     }
     if dates:
-        listen_dates = star_population(t).select(F.to_date("listened_at").alias("full_date"))
-        dims["dim_date"] = date_dimension(listen_dates, t, stored.dim_date if stored else None)
+        dims["dim_date"] = date_dimension(observed_dates(t), t, stored.dim_date if stored else None)
     return dims
 
 
@@ -160,10 +164,7 @@ def load_star(spark: SparkSession, base: str, root: str) -> DataFrame:
     written = {d: versions.read_version(spark, root, d, version) for d in keyed}
     batch = f"{root}/fact_listening/batch={version}"
     build_fact(t, written, stored.fact if stored else None).write.parquet(batch)
-    # Observed listen dates come from the fact batch just written.
-    new_dates = spark.read.parquet(batch).select(
-        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("full_date")).distinct()
-    date_dimension(new_dates, t, stored.dim_date if stored else None).write.parquet(f"{root}/dim_date/v={version}")
+    date_dimension(observed_dates(t), t, stored.dim_date if stored else None).write.parquet(f"{root}/dim_date/v={version}")
     versions.commit(spark, root, version)
     return read_star(spark, root).fact
 

@@ -30,9 +30,9 @@ def list_partition(col: str, lists: dict[str, list[str]], default: str) -> Colum
     return expr.otherwise(F.lit(default))
 
 
-def hash_bucket(col: str, buckets: int) -> Column:
-    """Bucket number in [0, buckets) by a hash of the key: rows of one key share a bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def remainder_bucket(col: str, buckets: int) -> Column:
+    """Bucket number in [0, buckets) by the key's remainder: rows of one key share a bucket, and a search knows which."""
+    return F.pmod(F.col(col), F.lit(buckets)).cast("int")
 
 
 def write_partitioned(df: DataFrame, label: Column, name: str, path: str) -> None:
