@@ -10,6 +10,7 @@ listens of any lateness, so they remember every listen id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from cadenza.functions.dates import week_start
 from cadenza.operators.changes import change_state, resolve_changes
 from cadenza.operators.ordinal import last_before_within
+from cadenza.plans.ingest import with_genre_list
 from cadenza.plans.metrics import DAY_END, DAY_START, STEP
 from cadenza.schema import IMAGE_COLUMNS
 from cadenza.session import run_dir
@@ -33,8 +35,11 @@ def _deduped_listens(listens: DataFrame) -> DataFrame:
             .withWatermark("__et", LATENESS).dropDuplicatesWithinWatermark(["listen_id"]))
 
 
-def _upsert_batches(store: BatchStore, name: str, keys: list[str]):
-    """foreachBatch body: replace the rows of ``name`` whose keys the batch carries (nulls equal)."""
+def _upsert_batches(store: BatchStore, name: str, keys: list[str], also: Callable[[str, DataFrame | None], None] | None = None):
+    """foreachBatch body: replace the rows of ``name`` whose keys the batch carries (nulls equal).
+
+    ``also`` is called with the attempt and the table before it, once the new one is written and before it is committed.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.replayed(batch, batch_id):
             return
@@ -49,22 +54,40 @@ def _upsert_batches(store: BatchStore, name: str, keys: list[str]):
             table = prev.join(batch, cond, "left_anti").unionByName(batch)
         attempt = store.begin()
         store.put(attempt, name, table)
+        if also:
+            also(attempt, prev)
         store.commit(batch_id, attempt)
     return merge
 
 
 # Daily listen totals --------------------------------------------------------------------------
 
+DAILY = "listen_date date, listens bigint, completed_listens bigint"
+
+
 def daily_listen_counts(listens: DataFrame, root: str) -> DataFrame:
-    """Daily totals from a listens stream; a day's row is final once the watermark passes it."""
+    """Daily totals from a listens stream; a day closes once listens four days younger have arrived.
+
+    Each day's total is appended to the log ``closed`` in the batch that closes it, and again if a later batch still changes it.
+    """
     spark = listens.sparkSession
     store = BatchStore(spark, f"{root}/store")
+
+    def log_closed(attempt: str, before: DataFrame | None) -> None:
+        now = spark.read.schema(DAILY).parquet(f"{root}/store/daily/attempt={attempt}")
+        limit = lambda days: F.lit(days.select(F.max(F.date_sub("listen_date", 4))).first()[0]).cast("date")
+        closed = now.where(F.col("listen_date") < limit(now))
+        if before is not None:
+            known = before.where(F.col("listen_date") < limit(before))
+            closed = closed.join(known, now.columns, "left_anti")
+        store.put(attempt, "closed", closed)
+
     counts = (_deduped_listens(listens)
               .groupBy(F.window("__et", "1 day"), F.to_date("listened_at").alias("listen_date"))
               .agg(F.count(F.lit(1)).alias("listens"),
                    F.count_if(F.coalesce("completed", F.lit(True))).alias("completed_listens"))
               .drop("window"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store, "daily", ["listen_date"])),
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(store, "daily", ["listen_date"], log_closed)),
                   f"{root}/checkpoint")
     return store.latest("daily").select("listen_date", "listens", "completed_listens")
 
@@ -171,37 +194,56 @@ def merge_intervals(df: DataFrame) -> DataFrame:
                                                 F.sum("n").cast("bigint").alias("listens")).drop("__g")
 
 
-def listening_sessions(listens: DataFrame, root: str) -> DataFrame:
+SESSIONS = "user_id bigint, session_start timestamp_ntz, expires_at timestamp_ntz, listens bigint"
+
+
+def listening_sessions(listens: DataFrame, root: str, buckets: int = 16) -> DataFrame:
     """Sessions of each user's listens that end after 30 idle minutes, kept up to date per batch.
 
     A session is stored as (start, expiry, count); a new or late listen is an interval
     [t, t + 30 min) merged with the stored sessions of its user, so late rows extend or bridge
-    sessions exactly as a batch sessionisation would.
+    sessions exactly as a batch sessionisation would.  Sessions lie in ``buckets`` by user, and a batch writes only
+    the buckets of its users.
+
+    The latest listen so far is the stream's clock.  A session is appended to the log ``expired`` by the batch that
+    moves the clock past its end, and again by a later batch that changes it.
     """
     spark = listens.sparkSession
     store = BatchStore(spark, f"{root}/store")
     timed = listens.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull())
     fresh = timed.dropDuplicates(["listen_id"]).select("user_id", "listened_at")
+    schema = spark.createDataFrame([], SESSIONS).schema
+    count = store.buckets() or buckets
+
+    def clock(sessions: DataFrame):
+        return sessions.select(F.max(F.col("expires_at") - _gap())).first()[0]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.replayed(batch, batch_id):
             return
         new = batch.select("user_id", F.col("listened_at").alias("s"), (F.col("listened_at") + _gap()).alias("e"),
                            F.lit(1).cast("bigint").alias("n"))
-        prev = store.latest("sessions")
-        if prev is None:
-            sessions = merge_intervals(new)
-        else:
-            users = new.select("user_id").distinct()
-            touched = prev.join(users, "user_id", "left_semi").select(
-                "user_id", F.col("session_start").alias("s"), F.col("expires_at").alias("e"), F.col("listens").alias("n"))
-            sessions = prev.join(users, "user_id", "left_anti").unionByName(merge_intervals(touched.unionByName(new)))
+        before = store.in_buckets("sessions", schema)
+        users = new.select("user_id").distinct()
+        touched = list(range(count)) if not store.buckets() else [
+            r.bucket for r in users.select(bucket_of("user_id", count).alias("bucket")).distinct().collect()]
+        near = store.in_buckets("sessions", schema, touched)
+        joined = near.join(users, "user_id", "left_semi").select(
+            "user_id", F.col("session_start").alias("s"), F.col("expires_at").alias("e"), F.col("listens").alias("n"))
         attempt = store.begin()
-        store.put(attempt, "sessions", sessions)
-        store.commit(batch_id, attempt)
+        store.put_buckets(attempt, "sessions", near.join(users, "user_id", "left_anti").unionByName(merge_intervals(joined.unionByName(new))),
+                          "user_id", count)
+        written = spark.read.schema(schema).parquet(f"{root}/store/sessions/attempt={attempt}").select(*schema.names)
+        rest = store.in_buckets("sessions", schema, [k for k in range(count) if k not in touched])
+        was, at = clock(before), clock(written)
+        now = max((t for t in (was, at) if t), default=None)
+        ended = F.coalesce(F.col("expires_at") <= F.lit(was).cast("timestamp_ntz"), F.lit(False))
+        newly = written.unionByName(rest).where(~ended & (F.col("expires_at") <= F.lit(now).cast("timestamp_ntz")))
+        store.put(attempt, "expired", newly.unionByName(written.where(ended).join(near, schema.names, "left_anti")))
+        store.commit(batch_id, attempt, touched)
 
     run_available(fresh.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return store.latest("sessions").select("user_id", "session_start", "expires_at", "listens")
+    return store.in_buckets("sessions", schema)
 
 
 def listening_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -220,7 +262,8 @@ FROM s GROUP BY user_id, sid
 
 # Replication ----------------------------------------------------------------------------------
 
-def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str, bucket_rows: int = 100_000) -> DataFrame:
+def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str, bucket_rows: int = 100_000,
+                      route: Callable[[DataFrame], DataFrame] = lambda rows: rows, within: tuple[str, ...] = ()) -> DataFrame:
     """Replicate a change stream into a target that starts as ``snapshot``.
 
     The streaming state holds the per-key change state (latest insert/delete, latest update,
@@ -228,6 +271,9 @@ def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str, bucket
     changed and rewrites only their buckets (all of them after a truncate), then commits.  Buckets hold
     about ``bucket_rows`` tracks of the snapshot; a restart keeps their number.  The final target equals
     the batch application whatever the batching, arrival order or restarts.
+
+    ``route`` may add columns to the target's rows, and the columns ``within`` partition each bucket.  A track stays in its
+    bucket, so when it moves to another partition, the same write takes it out of the old one.
     """
     spark = changes.sparkSession
     store = BatchStore(spark, f"{root}/store")
@@ -238,7 +284,7 @@ def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str, bucket
     if not store.done(-1):
         attempt = store.begin()
         store.put_buckets(attempt, "snapshot", rows, "track_id", buckets)
-        store.put_buckets(attempt, "target", rows, "track_id", buckets)
+        store.put_buckets(attempt, "target", route(rows), "track_id", buckets, within)
         store.put_buckets(attempt, "state", spark.createDataFrame([], state.schema), "track_id", buckets)
         store.commit(-1, attempt, every)
     with_bucket = StructType([*rows.schema, StructField("bucket", IntegerType())])
@@ -258,12 +304,26 @@ def replicate_changes(snapshot: DataFrame, changes: DataFrame, root: str, bucket
         store.put_buckets(attempt, "state", merged, "track_id", buckets)
         written = spark.read.schema(state.schema).parquet(f"{root}/store/state/attempt={attempt}")
         before = initial.where(F.col("bucket").isin(touched)).drop("bucket")
-        store.put_buckets(attempt, "target", resolve_changes(before, written, "track_id", IMAGE_COLUMNS), "track_id", buckets)
+        store.put_buckets(attempt, "target", route(resolve_changes(before, written, "track_id", IMAGE_COLUMNS)), "track_id", buckets, within)
         store.commit(batch_id, attempt, touched)
         batch.unpersist()
 
     run_available(state.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
-    return store.in_buckets("target", rows.schema)
+    return store.in_buckets("target", route(rows).schema)
+
+
+def replicate_by_genre(tracks: DataFrame, genres: DataFrame, changes: DataFrame, root: str, **options) -> DataFrame:
+    """Keep a copy of the tracks, partitioned by genre list, current from a change stream."""
+    def route(rows: DataFrame) -> DataFrame:
+        return with_genre_list(rows, genres).select("track_id", F.col("genre_list").alias("partition"), "genre_name",
+                                                    *[c for c in IMAGE_COLUMNS if c != "genre_id"])
+
+    return replicate_changes(tracks, changes, root, route=route, within=("partition",), **options)
+
+
+def replicate_tracks_by_genre_stream(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return replicate_by_genre(t.tracks, t.genres, stored_table_stream(spark, base, "track_changes"), run_dir(spark, "genre_replica"))
 
 
 def replicate_track_changes_stream(spark: SparkSession, base: str) -> DataFrame:

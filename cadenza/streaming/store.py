@@ -96,10 +96,10 @@ class BatchStore:
         self._log()
         return len(self._holders)
 
-    def put_buckets(self, attempt: str, name: str, df: DataFrame, key: str, buckets: int) -> None:
-        """Write ``df`` by bucket of ``key``, one file for each."""
+    def put_buckets(self, attempt: str, name: str, df: DataFrame, key: str, buckets: int, within: tuple[str, ...] = ()) -> None:
+        """Write ``df`` by bucket of ``key``, one file for each, or for each value of the columns ``within`` it."""
         (df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
-         .write.partitionBy("bucket").parquet(f"{self.root}/{name}/attempt={attempt}"))
+         .write.partitionBy("bucket", *within).parquet(f"{self.root}/{name}/attempt={attempt}"))
 
     def commit(self, batch_id: int, attempt: str, changed: list[int] | None = None) -> None:
         """Commit a batch, with the buckets that it wrote anew."""

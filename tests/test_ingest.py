@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cadenza.plans import ingest
 from cadenza.sources import versions
 from cadenza.sources.layout import read_shards
+from cadenza.sources.periods import MonthlyTable
 from tests.fixtures import write_tables
 
 T0 = dt.datetime(2024, 3, 1, 12, 0)
@@ -25,6 +26,8 @@ def raw_tables():
         dict(user_id=3, username="c", password_hash="h", email="C@x.io", plan_id=2),     # plan 2 is rejected
         dict(user_id=4, username="d", password_hash="h", preferences='{"lang": "ja"'),   # malformed JSON
         dict(user_id=5, username="e", password_hash="h", email="c@x.io"),
+        dict(user_id=6, username=None, password_hash="h", email="f@x.io"),               # no name, so it blocks no email
+        dict(user_id=7, username="g", password_hash="h", email="f@x.io"),
     ]
     artists = [dict(artist_id=1, name="art")]
     albums = [dict(album_id=1, title="alb", artist_id=1, genre_id=1)]
@@ -40,7 +43,7 @@ def raw_tables():
                 dict(comment_id=3, user_id=1, track_id=1, parent_id=2),                  # reply to a rejected one
                 dict(comment_id=4, user_id=1, track_id=1, parent_id=3),                  # reply to that reply
                 dict(comment_id=5, user_id=1, track_id=1, parent_id=1)]
-    follows = [dict(follow_id=1, user_id=1, artist_id=1), dict(follow_id=2, user_id=7, artist_id=1)]  # unknown user
+    follows = [dict(follow_id=1, user_id=1, artist_id=1), dict(follow_id=2, user_id=9, artist_id=1)]  # unknown user
     return dict(plans=plans, genres=genres, listeners=listeners, artists=artists, albums=albums, tracks=tracks,
                 listens=listens, likes=likes, comments=comments, follows=follows)
 
@@ -53,14 +56,14 @@ def raw_dir(spark, tmp_path_factory):
 def test_load_validates_and_is_idempotent(spark, raw_dir, scratch):
     report = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected)
               for r in ingest.ingest_tables(spark, raw_dir, scratch).collect()}
-    assert report == {"plans": (2, 1, 1), "genres": (2, 2, 0), "listeners": (5, 2, 3), "artists": (1, 1, 0),
+    assert report == {"plans": (2, 1, 1), "genres": (2, 2, 0), "listeners": (7, 3, 4), "artists": (1, 1, 0),
                       "albums": (1, 1, 0), "tracks": (2, 1, 1), "listens": (4, 1, 2), "likes": (2, 1, 1),
                       "comments": (5, 2, 3), "follows": (2, 1, 1)}
     first = versions.latest(spark, scratch)
     rejects = {r.comment_id: r.reasons for r in spark.read.parquet(f"{scratch}/_rejects/comments/v={first}").collect()}
     assert rejects == {2: ["rating_range"], 3: ["fk:parent_id"], 4: ["fk:parent_id"]}
     people = {r.user_id: r.reasons for r in spark.read.parquet(f"{scratch}/_rejects/listeners/v={first}").collect()}
-    assert people == {2: ["email_duplicate"], 3: ["fk:plan_id"], 4: ["json:preferences"]}
+    assert people == {2: ["email_duplicate"], 3: ["fk:plan_id"], 4: ["json:preferences"], 6: ["not_null:username"]}
     stored = versions.read_version(spark, scratch, "listens", first).collect()
     assert [(r.listen_id, r.completed, r.quality) for r in stored] == [(1, True, "normal")]
     again = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected)
@@ -111,6 +114,23 @@ def test_retention_reports_removed(spark, scratch):
     assert removed == 1 and sorted(r.listen_id for r in kept.collect()) == [2, 3]
 
 
+def test_purge_rewrites_only_the_month_of_the_limit(spark, scratch):
+    days = [None, dt.datetime(2023, 4, 9), dt.datetime(2023, 5, 31, 23), dt.datetime(2023, 6, 10), dt.datetime(2023, 6, 30), dt.datetime(2023, 7, 1), dt.datetime(2024, 1, 1)]
+    rows = spark.createDataFrame(list(enumerate(days)), "id long, at timestamp_ntz")
+    table = MonthlyTable(spark, scratch, "at")
+    assert table.read() is None and table.purge(days[4]) == 0
+    table.replace_months(rows)
+    first = table.months()
+    assert list(first) == [0, 202304, 202305, 202306, 202307, 202401]
+    assert table.purge(days[4]) == 3
+    second = table.months()
+    assert sorted(r.id for r in table.read().collect()) == [0, 4, 5, 6]
+    assert list(second) == [0, 202306, 202307, 202401] and [m for m in second if second[m] != first[m]] == [202306]
+    # Nothing is left to purge, so nothing is written.
+    assert table.purge(days[4]) == 0 and table.months() == second
+    assert table.purge(dt.datetime(2023, 8, 1)) == 2 and list(table.months()) == [0, 202401]
+
+
 def test_shard_reads_touch_one_shard(spark, scratch):
     tracks = spark.createDataFrame([(1,), (49999,), (50000,), (0,)], "track_id long")
     from cadenza.sources.layout import write_shards

@@ -5,8 +5,10 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.plans import changefeed
+from cadenza.plans.ingest import with_genre_list
 from cadenza.schema import TABLES
 from cadenza.streaming import jobs
 from cadenza.streaming.store import table_stream
@@ -93,6 +95,64 @@ def test_replica_rewrites_only_changed_buckets(spark, scratch):
     assert buckets[0] <= 2 and buckets[1] == 26 and buckets[2] <= 2
 
 
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_tracks_replicated_by_genre(spark, scratch):
+    base = data_dir("sf0.01")
+    tracks, genres = (spark.read.parquet(os.path.join(base, f"{name}.parquet")) for name in ("tracks", "genres"))
+    root = os.path.join(scratch, "job")
+    final = two_runs(spark, "track_changes", scratch, lambda s: jobs.replicate_by_genre(tracks, genres, s, root, bucket_rows=300))
+    want = with_genre_list(changefeed.apply_track_changes(spark, base), genres).withColumnRenamed("genre_list", "partition")
+    assert final.count() > 0 and same_rows(final, want.select(*final.columns))
+    assert "PartitionFilters: [" in final.where("partition = 'rock'")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_track_that_changes_genre_leaves_its_old_partition(spark, scratch):
+    """Made-up changes in two files: a track moves from rock to jazz and, after a restart, to an unknown genre."""
+    image = lambda genre: ("t", 60, None, None, genre, None, 0)
+    tracks = spark.createDataFrame([(k, *image(1)) for k in range(9)], f"track_id long, {TRACK_IMAGE}")
+    genres = spark.createDataFrame([(1, "Rock"), (2, "Jazz")], "genre_id long, name string")
+    schema = f"change_seq long, op string, track_id long, before struct<{TRACK_IMAGE}>, after struct<{TRACK_IMAGE}>, changed_at timestamp_ntz"
+    places = []
+    for k, genre in enumerate((2, 77)):
+        spark.createDataFrame([(k, "update", 5, image(1), image(genre), None)], schema).coalesce(1).write.parquet(os.path.join(scratch, "feed", f"w{k}"))
+        feed = spark.readStream.schema(TABLES["track_changes"]).option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "feed"))
+        copy = jobs.replicate_by_genre(tracks, genres, feed, os.path.join(scratch, "job"), bucket_rows=4)
+        places.append((copy.count(), [tuple(r) for r in copy.where("track_id = 5").select("partition", "genre_name").collect()]))
+    assert places == [(9, [("jazz", "Jazz")]), (9, [("other", "Other")])]
+
+
+def test_sessions_are_logged_when_they_expire_and_when_they_change(spark, scratch):
+    """Made-up listens, one file each; the stream is started anew for every file."""
+    import datetime as dt
+    day = dt.datetime(2024, 6, 1)
+    at = lambda minute: day + dt.timedelta(minutes=minute)
+    source, root = os.path.join(scratch, "listens"), os.path.join(scratch, "sessions")
+    logs = []
+    # User 1 listens twice, user 2 moves time on, a late listen joins user 1's session, and time goes on.
+    for k, (user, minute) in enumerate([(1, 0), (1, 20), (2, 60), (1, 45), (3, 95)]):
+        row = (k, user, 1, at(minute)) + (None,) * 8
+        spark.createDataFrame([row], TABLES["listens"]).coalesce(1).write.parquet(os.path.join(source, f"w{k}"))
+        stream = spark.readStream.schema(TABLES["listens"]).option("recursiveFileLookup", "true").parquet(source)
+        jobs.listening_sessions(stream, root)
+        log = jobs.BatchStore(spark, f"{root}/store").appended("expired", jobs.SESSIONS)
+        logs.append(sorted((r.user_id, r.session_start, r.expires_at, r.listens) for r in log.collect()))
+    first, longer, second = (1, at(0), at(50), 2), (1, at(0), at(75), 3), (2, at(60), at(90), 1)
+    assert logs == [[], [], [first], [first], sorted([first, longer, second])]
+
+
+def test_each_day_is_logged_when_it_closes(spark, scratch):
+    root = os.path.join(scratch, "job")
+    final = two_runs(spark, "listens", scratch, lambda s: jobs.daily_listen_counts(s, root))
+    closed = jobs.BatchStore(spark, f"{root}/store").appended("closed", jobs.DAILY)
+    last = final.selectExpr("max(listen_date)").first()[0]
+    assert final.where(F.date_add("listen_date", 4) < F.lit(last)).exceptAll(closed).count() == 0
+    # Files may be read out of order, which changes closed days; nothing is logged twice without a change.
+    assert closed.count() == closed.distinct().count() > 700 and closed.where(F.date_add("listen_date", 4) >= F.lit(last)).isEmpty()
+
+
 def test_expiry_log_restart(spark, scratch):
     final = two_runs(spark, "key_writes", scratch, lambda s: jobs.log_expired_keys(s, os.path.join(scratch, "job")))
     assert_same_rows(rows_of_spark(final), rows_of_duck(duck(data_dir("sf0.01")), jobs.LOG_EXPIRED_KEYS_STREAM_SQL))
@@ -140,8 +200,8 @@ def test_crash_between_the_two_commits(spark, scratch, monkeypatch, table, job,
     stream = lambda: table_stream(spark, data_dir("sf0.001"), f"{table}.parquet", TABLES[table])
     commit = jobs.BatchStore.commit
 
-    def crash(self, batch_id, attempt):
-        commit(self, batch_id, attempt)
+    def crash(self, *args):
+        commit(self, *args)
         raise RuntimeError("stopped right after the store's commit")
 
     with monkeypatch.context() as patched:
