@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +23,34 @@ from cadenza.sources.tables import load
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's makers split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern steps back once for each blank of a run, which a run of a million does not survive.
+_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
 RULES = ("first", "last", "largest")
 
 
-def encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+class TextEncoder:
+    """Encodes whole texts, whatever runs of white space they hold."""
+
+    def __init__(self, merges: dict[bytes, int]):
+        make = lambda pattern: tiktoken.Encoding("cadenza", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        self.words, self.blanks = make(PATTERN), make(r"\s+")
+
+    def encode(self, text: str) -> list[int]:
+        """The tokens of a text.  Of a run of blanks before a word, all but the last one make a piece by themselves."""
+        found, done = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += self.words(text[done:run.start()]) + self.blanks(text[run.start():end])
+            done = end
+        return found + self.words(text[done:])
+
+
+def encoding(ranks: bytes) -> tuple[TextEncoder, np.ndarray]:
     """An encoder for a rank file's content, and the bytes of each of its tokens."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(merges.values()) + 1, np.int64)
     sizes[list(merges.values())] = [len(token) for token in merges]
-    return tiktoken.Encoding("cadenza", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), sizes
+    return TextEncoder(merges), sizes
 
 
 def line_starts(raw: np.ndarray) -> np.ndarray:
@@ -83,7 +103,7 @@ def section_tokens(docs: DataFrame, *, text: str = "text", starts: Column | None
                     sections = at[np.minimum(np.array(bound.as_py(), np.int64), len(at) - 1)]
                 else:
                     sections = line_starts(raw)
-                ends = np.cumsum(sizes[np.array(encoder.encode_ordinary(text), np.int64)])
+                ends = np.cumsum(sizes[np.array(encoder.encode(text), np.int64)])
                 own, crossing = attribute(ends, sections, rule) if len(ends) else (np.zeros(len(sections), np.int64), 0)
                 totals.append(len(ends))
                 crossings.append(crossing)

@@ -1,5 +1,6 @@
 """Operators against brute-force versions, round trips and odd rows.  All texts here are made up for the tests."""
 
+import os
 import random
 import re
 
@@ -130,6 +131,20 @@ def test_tokens_cross_boundaries_by_rule():
     assert tokens.attribute(ends, starts, "first")[1] == 2
 
 
+def test_long_runs_of_blanks_give_the_pattern_s_tokens():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS), "rb") as file:
+        encoder = tokens.encoding(file.read())[0]
+    rng = random.Random(5)
+    for size in (999, 1000, 1001, 5000):
+        for blanks in (" ", "\n", "\u3000", " \n\t\x85"):
+            run = "".join(rng.choice(blanks) for _ in range(size))
+            for text in (run, f"a{run}b", f"{run}.{run}1", f"é {run}\x1c{run}"):
+                assert encoder.encode(text) == encoder.words(text)
+    for blank in " \n":
+        short, long = (encoder.encode(f"a{blank * n}b") for n in (2001, 10_000_001))
+        assert long[:500] == short[:500] and long[-500:] == short[-500:]
+
+
 def test_language_of_held_out_documents(spark):
     found = language.document_languages(spark, data_dir("sf0.01")).join(load(spark, data_dir("sf0.01"), "documents"), "doc_id")
     right = found.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
