@@ -2,14 +2,16 @@
 
 A page is cut into blocks of running text.  The first pass judges each block by its share of function
 words, its length and its share of linked text; markup that names a menu, an advert or the like
-convicts what is inside.  Blocks too short to judge take, in a second pass, the label of the
-nearest judged block.  Of a page with a marked article, the whole article is the main text.
+convicts what is inside.  Blocks too short or too unclear to judge take, in a second pass, the label of the
+nearest judged block.  A marked article is one more clue: on a page that has one, no block beside it is judged
+main text, no block in it is judged otherwise, and labels do not cross its border.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -84,11 +86,14 @@ class Block:
 class Rules:
     """Limits of the first pass: characters and share of function words of running text, share of linked text.
 
+    Long blocks with hardly any function words (under ``stop_none``) are no running text.
+
     An element holding over ``most`` of the running text is not convicted by its name while less than ``rest`` is elsewhere.
     """
 
     short: int = 70
     long: int = 200
+    stop_none: float = 0.03
     stop_low: float = 0.15
     stop_high: float = 0.3
     linked: float = 0.5
@@ -227,36 +232,41 @@ def _judge(blocks: list[Block], rules: Rules) -> list[bool | None]:
     Where most of the running text has hardly any known function words, its language is not among those of
     ``STOP_WORDS``, and length and links alone decide.
     """
-    labels: list[bool | None] = [False if b.linked > rules.linked * len(b.text) else None for b in blocks]
+    marked = any(b.article for b in blocks)
+    labels: list[bool | None] = [False if not b.article and (marked or b.linked > rules.linked * len(b.text)) else None for b in blocks]
     shares = {k: _common(b.text) for k, b in enumerate(blocks) if labels[k] is None and len(b.text) >= rules.short}
     known = sum(len(blocks[k].text) * (1 if share >= rules.stop_low else -1) for k, share in shares.items()) >= 0
     for k, share in shares.items():
-        if not known or share >= rules.stop_high or len(blocks[k].text) >= rules.long and share >= rules.stop_low:
+        long = len(blocks[k].text) >= rules.long
+        if not known or share >= rules.stop_high or long and share >= rules.stop_low:
             labels[k] = True
-        elif share < rules.stop_low:
+        elif long and share < rules.stop_none and not marked:
             labels[k] = False
     return labels
 
 
+def _inherit(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Second pass: undecided blocks take the label of the nearest decided one on their side of an article's border.
+
+    Of equally near ones main text wins, and so it does where nothing was decided or no block was judged main text.
+    """
+    found = []
+    sides = {side: [k for k, b in enumerate(blocks) if labels[k] is not None and bool(b.article) == side] for side in (False, True)}
+    if True not in labels:
+        sides = {False: [], True: []}
+    for k, (b, label) in enumerate(zip(blocks, labels)):
+        if label is None:
+            judged = sides[bool(b.article)]
+            after = bisect(judged, k)
+            label = max(((-abs(j - k), labels[j]) for j in judged[max(0, after - 1):after + 1]), default=(0, True))[1]
+        found.append(label)
+    return found
+
+
 def main_text(page: str | None, rules: Rules = Rules()) -> str:
     """The page's main text, blocks joined by an empty line; empty if there is none."""
     blocks = [b for b in blocks_of(page or "", rules) if not b.outside]
-    article = [b.text for b in blocks if b.article]
-    if article:
-        return "\n\n".join(article)
-    labels = _judge(blocks, rules)
-    judged = [k for k, label in enumerate(labels) if label is not None] if True in labels else []
-    kept = []
-    after = 0
-    for k, label in enumerate(labels):
-        if label is None:
-            while after < len(judged) and judged[after] < k:
-                after += 1
-            near = [judged[j] for j in (after - 1, after) if 0 <= j < len(judged)]
-            label = max(((-abs(j - k), labels[j]) for j in near), default=(0, True))[1]
-        if label:
-            kept.append(blocks[k].text)
-    return "\n\n".join(kept)
+    return "\n\n".join(b.text for b, kept in zip(blocks, _inherit(blocks, _judge(blocks, rules))) if kept)
 
 
 @F.arrow_udf(T.StringType())

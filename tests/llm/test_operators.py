@@ -230,6 +230,17 @@ def test_wrappers_named_after_a_part_keep_the_text():
     assert webtext.main_text(f"<article><p>{prose}</p><div class=comments>{f'<p>{prose}</p>' * 3}</div></article>") == prose
 
 
+def test_the_block_rules_find_the_text_without_an_article_tag(spark):
+    """Pages whose article element was renamed give nearly all blocks that the marked article gives, and no others."""
+    pages = [r.html or "" for r in load(spark, data_dir("sf0.01"), "pages").select("html").collect()]
+    kept = total = 0
+    for page in pages:
+        marked, plain = (webtext.main_text(p).split("\n\n") for p in (page, re.sub(r"(</?)article\b", r"\1div", page)))
+        assert set(plain) <= set(marked)
+        total, kept = total + len(marked), kept + len(plain)
+    assert kept >= 0.99 * total > 1000
+
+
 def test_links_in_the_article_stay_and_anchors_are_no_links():
     prose = "This is the text of the page and it has all of the words that a reader would want to see in it."
     assert webtext.main_text(f"<article><h1><a href=x>Title</a></h1><p>{prose}</p><p><a href=y>{prose}</a></p></article>") == f"Title\n\n{prose}\n\n{prose}"
