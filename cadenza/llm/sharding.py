@@ -57,11 +57,11 @@ def _splitters(keys: DataFrame, axis: str, aims: list[float], near: float, probe
 
 
 def assign_shards(docs: DataFrame, shards: int, *, size: Column, group: Column, row: Column, tolerance: float = 0.001,
-                  group_share: float = 0.05, slice_bytes: int = 64 << 20, probes: int = 256) -> DataFrame:
+                  slice_bytes: int = 64 << 20, probes: int = 256) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     ``size`` is a row's bytes (null: none).  Rows of equal ``group`` are neighbours on the key axis and
-    share a shard unless the group holds more than ``group_share`` of a shard's bytes; such a group
+    share a shard unless the group holds more bytes than a shard; such a group
     is split between its rows, told apart by ``row``.  Boundaries are as near to equal bytes as
     ``tolerance`` asks, or as near as whole groups and rows allow.  Equal rows stay together.  A shard may
     stay empty when there are fewer rows than shards.  Existing columns named shard or slot are replaced.
@@ -75,7 +75,7 @@ def assign_shards(docs: DataFrame, shards: int, *, size: Column, group: Column,
     cuts = []
     within: dict[int, list[tuple[float, int]]] = {}
     for aim, (place, below, held) in zip(aims, _splitters(keys, "group", aims, tolerance * share, probes)):
-        if held > group_share * share:
+        if held > share:
             within.setdefault(place, []).append((aim - below, held))
         else:
             cuts.append((place + (aim - below > held / 2), 0))
