@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cadenza.llm.common import in_slices
 from cadenza.sources.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
@@ -207,7 +208,7 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary.value)
-        for texts in batches:
+        for texts in in_slices(batches):
             found = [encoder.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else [], pa.int32()))
@@ -221,7 +222,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labels = _labels(vocabulary.value)
-        for arrays in batches:
+        for arrays in in_slices(batches):
             found = []
             for tokens in arrays:
                 at = tokens.values.drop_null().to_numpy() if tokens.is_valid else np.zeros(0, np.int64)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,10 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
 def hash_axis(*values: Column) -> Column:
     """A position in [0, 2**62) that depends only on ``values``, spread evenly."""
     return F.shiftrightunsigned(F.xxhash64(*values), 2)
+
+
+def in_slices(batches: Iterable[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that what a task builds from one of them stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import hash_axis, materialise
+from cadenza.llm.common import hash_axis, in_slices, materialise
 from cadenza.sources.tables import load
 
 #: Words and record fields are told apart by a hash of these many values.
@@ -140,7 +140,7 @@ def _scores(models: list[QualityModel], method: str, kind: str) -> Column:
 
     @F.arrow_udf(f"array<{kind}>")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for seen in batches:
+        for seen in in_slices(batches):
             views = Views.of(seen)
             found = np.column_stack([getattr(model, method)(views) for model in models])
             yield pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())
