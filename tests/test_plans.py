@@ -13,7 +13,7 @@ MODULES = ["catalog", "activity", "ordering", "search", "changefeed", "quality",
 # Jobs whose work needs Python inside tasks: strict JSON parsing of JVM candidates, Porter
 # stemming of a vocabulary, per-task nearest-point selection.
 PYTHON_JOBS = {"json_contains_search", "listeners_by_language", "full_text_track_search", "build_search_vectors",
-               "validate_json_columns", "nearest_listens"}
+               "validate_json_columns", "json_column_profile", "nearest_listens"}
 # The promotion matrix is a product of two fixed tables; the statement audit range-joins the
 # handful of truncates.
 PRODUCT_JOBS = {"genre_plan_pairs", "audit_statements"}
