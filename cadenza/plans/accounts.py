@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import keyed
 from cadenza.session import run_dir
-from cadenza.sources.tables import Tables
+from cadenza.sources.tables import Tables, distinct_listens
 
 
 def latest_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -119,3 +119,34 @@ def type_profile_fields(spark: SparkSession, base: str, quarantine: str | None =
     return typed.select("entity_id", "name", "country", "theme", F.when(listed, numbers).alias("favorite_genres"),
                         F.when(ranged, lo).alias("period_lo"), F.when(ranged, hi).alias("period_hi"),
                         F.when(placed, x).alias("home_x"), F.when(placed, y).alias("home_y"), "malformed")
+
+
+def _by_user(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
+    """Each user's values as a list in ``order``."""
+    held = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), value.alias("value"))))
+    return rows.where("user_id is not null").groupBy("user_id").agg(held["value"].alias(name))
+
+
+def export_listener_data(spark: SparkSession, base: str) -> DataFrame:
+    """Everything stored about each listener as one JSON document, to answer requests for one's own data.
+
+    Missing values stand as null and empty lists as [].  A document holds all that its listener did, so a very
+    busy listener has a large one.
+    """
+    t = Tables(spark, base)
+    tracks = t.likes.where("track_id is not null").select("user_id", "track_id").distinct()
+    artists = t.follows.where("artist_id is not null").select("user_id", "artist_id").distinct()
+    listens = distinct_listens(t.listens, ["user_id", "listened_at", "track_id"])
+    heard = F.struct(F.date_format("listened_at", "yyyy-MM-dd'T'HH:mm:ss").alias("listened_at"), "track_id")
+    lists = {
+        "playlists": _by_user(t.playlists, "playlist_id", F.col("title"), "playlists"),
+        "liked_tracks": _by_user(tracks, "track_id", F.col("track_id"), "liked_tracks"),
+        "followed_artists": _by_user(artists, "artist_id", F.col("artist_id"), "followed_artists"),
+        "comments": _by_user(t.comments.where("content is not null"), "comment_id", F.col("content"), "comments"),
+        "listens": _by_user(listens, "listen_id", heard, "listens"),
+    }
+    accounts = t.listeners.select("user_id", "username", "email", "country", "date_joined")
+    for rows in lists.values():
+        accounts = accounts.join(rows, "user_id", "left")
+    document = F.struct("username", "email", "country", "date_joined", *[F.coalesce(F.col(name), F.array()).alias(name) for name in lists])
+    return accounts.select("user_id", F.to_json(document, {"ignoreNullFields": "false"}).alias("document"))

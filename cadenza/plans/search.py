@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cadenza.functions.geometry import in_circle, planar_distance, range_overlaps
 from cadenza.functions.json import where_contains_pair
 from cadenza.functions.text import STOP_WORDS, porter_stem, stem, words
+from cadenza.operators.mentions import containing
+from cadenza.session import run_dir
 from cadenza.sources.tables import Tables
 
 # Rings for each e-fold of distance in the nearest-point search.
@@ -155,3 +157,24 @@ UNION ALL SELECT DISTINCT 'listen_range', listen_id FROM listens
 UNION ALL SELECT 'subscription_range', user_id FROM listeners WHERE subscription_period.lo < subscription_period.hi
   AND subscription_period.lo < DATE '2024-02-28' AND subscription_period.hi > DATE '2024-02-25'
 """
+
+
+def catalogue_name_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Every artist, album and track name that a comment contains, whatever its case, also inside longer words."""
+    t, path = Tables(spark, base), run_dir(spark, "mentions")
+    named = {"artist": t.artists.select("name"), "album": t.albums.select("title"), "track": t.tracks.select("title")}
+    catalogue = reduce(DataFrame.unionByName, [df.toDF("name").withColumn("kind", F.lit(kind)) for kind, df in named.items()])
+    catalogue = catalogue.select("kind", F.trim(F.lower("name")).alias("name")).where(F.col("name").rlike(r"[^\s\p{Z}]"))
+    catalogue.groupBy("kind", "name").agg(F.count("*").alias("entities")).write.parquet(f"{path}/names")
+    t.comments.select(F.col("comment_id").alias("id"), F.lower("content").alias("text")).write.parquet(f"{path}/comments")
+    names = spark.read.parquet(f"{path}/names")
+    found = containing(spark.read.parquet(f"{path}/comments"), names.select("name").distinct())
+    return found.join(names, "name").select(F.col("id").alias("comment_id"), "kind", "name", "entities")
+
+
+CATALOGUE_NAME_MENTIONS_SQL = r"""
+WITH n AS (SELECT 'artist' AS kind, trim(lower(name)) AS name FROM artists UNION ALL SELECT 'album', trim(lower(title)) FROM albums
+           UNION ALL SELECT 'track', trim(lower(title)) FROM tracks),
+     e AS (SELECT kind, name, count(*) AS entities FROM n WHERE regexp_matches(name, '[^\s\p{Z}]') GROUP BY ALL)
+SELECT comment_id, kind, name, entities FROM comments JOIN e ON contains(lower(content), name)
+"""
