@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cadenza.functions.dates import week_start
 from cadenza.operators.changes import change_state, resolve_changes
@@ -514,3 +514,66 @@ WITH w AS (SELECT DISTINCT write_seq, key_id, value, written_at, written_at + to
 SELECT write_seq, key_id, value, due AS expired_at FROM n
 WHERE due <= TIMESTAMP '2025-01-01' AND (next_seq IS NULL OR next_at >= due)
 """
+
+
+# Word index of the comments -------------------------------------------------------------------
+
+WORD_INDEX = "word string, comment_id bigint, occurrences bigint, bucket int"
+
+
+def comment_word_index(comments: DataFrame, root: str, buckets: int = 16, spread: int = 4) -> DataFrame:
+    """Keep (``word``, ``comment_id``, ``occurrences``) current from a stream of comments.
+
+    The index is stored in buckets by word.  A batch adds files to the buckets of its own words and leaves all others
+    as they are; ``spread`` tasks share a bucket, so a word that every comment has does not end up in one task.
+    A restart keeps the number of buckets.
+    """
+    spark = comments.sparkSession
+    store = BatchStore(spark, f"{root}/store")
+    buckets = store.buckets() or buckets
+
+    def write(attempt: str, counts: DataFrame) -> None:
+        counts.write.partitionBy("bucket").parquet(f"{root}/store/index/attempt={attempt}")
+
+    if not store.done(-1):
+        attempt = store.begin()
+        write(attempt, spark.createDataFrame([], WORD_INDEX))
+        store.commit(-1, attempt, list(range(buckets)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if store.replayed(batch, batch_id):
+            return
+        found = F.explode(F.regexp_extract_all("content", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+        words = batch.select(found.alias("word"), "comment_id").withColumn("word", F.lower("word"))
+        placed = words.select("word", "comment_id", bucket_of("word", buckets).alias("bucket"), F.pmod("comment_id", F.lit(spread)).alias("part"))
+        attempt = store.begin()
+        write(attempt, placed.repartition("bucket", "part").groupBy("word", "comment_id", "bucket", "part")
+              .agg(F.count("*").alias("occurrences")).drop("part"))
+        store.commit(batch_id, attempt)
+
+    run_available(comments.select("comment_id", "content").writeStream.foreachBatch(add), f"{root}/checkpoint")
+    return store.appended("index", _index_schema()).drop("bucket")
+
+
+def _index_schema() -> StructType:
+    return StructType([*StructType.fromDDL(WORD_INDEX), StructField("attempt", StringType())])
+
+
+def comments_with_words(spark: SparkSession, root: str, words: list[str]) -> DataFrame:
+    """Ids of the comments that contain all ``words``, from the index under ``root``; only the words' buckets are read."""
+    store = BatchStore(spark, f"{root}/store")
+    wanted = spark.createDataFrame([(w,) for w in words], "word string").select(F.lower("word").alias("word"))
+    wanted = wanted.select("word", bucket_of("word", store.buckets()).alias("bucket")).distinct().collect()
+    index = store.appended("index", _index_schema()).where(F.col("bucket").isin([r.bucket for r in wanted]))
+    found = index.where(F.col("word").isin([r.word for r in wanted])).groupBy("comment_id").agg(F.count("*").alias("n"))
+    return found.where(F.col("n") == len(wanted)).select("comment_id")
+
+
+def comment_word_index_stream(spark: SparkSession, base: str) -> DataFrame:
+    return comment_word_index(stored_table_stream(spark, base, "comments"), run_dir(spark, "comment_words"))
+
+
+COMMENT_WORD_INDEX_STREAM_SQL = r"""
+SELECT word, comment_id, count(*) AS occurrences
+FROM (SELECT lower(unnest(regexp_extract_all(content, '[\p{L}\p{M}\p{N}]+'))) AS word, comment_id FROM comments) GROUP BY ALL
+"""

@@ -223,3 +223,18 @@ def test_very_late_listens_count(spark, scratch):
     assert jobs.listening_sessions(stream(), os.path.join(scratch, "sessions")).count() == 2
     rates = jobs.listen_counter_rate_stream(stream(), os.path.join(scratch, "rates"))
     assert rates.where("rate > 0").count() == 2
+
+
+def test_word_index_restart_and_search(spark, scratch):
+    """After a restart the index is whole, and a search reads only the buckets of its words."""
+    root = os.path.join(scratch, "job")
+    final = two_runs(spark, "comments", scratch, lambda s: jobs.comment_word_index(s, root))
+    rows = rows_of_spark(final)
+    assert_same_rows(rows, rows_of_duck(duck(data_dir("sf0.01")), jobs.COMMENT_WORD_INDEX_STREAM_SQL))
+    by_comment = {}
+    for word, comment, _ in rows:
+        by_comment.setdefault(comment, set()).add(word)
+    words = sorted(max(by_comment.values(), key=len))[:2]
+    found = jobs.comments_with_words(spark, root, [w.upper() for w in words])
+    assert {r.comment_id for r in found.collect()} == {c for c, held in by_comment.items() if held >= set(words)}
+    assert "bucket#" in found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
