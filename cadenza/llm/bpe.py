@@ -32,9 +32,9 @@ from cadenza.sources.tables import load
 VOCABULARY = "word_bpe_49k.json"
 #: Runs of anything but Unicode white space.
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
-#: Text whose letters stand for themselves in any Unicode version and form, and how the vocabulary's makers cut it into words.
-_LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
-_LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+#: What is in no text whose letters stand for themselves in any Unicode version and form, and how the vocabulary's makers cut such a text into words.
+_NOT_LATIN = re.compile(r"[^\t-\r -~À-ÖØ-öø-įı-ſ]")
+_LATIN_WORD = re.compile(r"[a-zß-öø-ſ]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\t-\r a-z0-9ß-öø-ſ]+")
 #: The vocabulary writes bytes as letters: visible Latin-1 characters as themselves, the other bytes by order from U+0100 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - {*_SHOWN}))}
@@ -73,10 +73,12 @@ class MergeAutomaton:
         for rank, (left, right) in enumerate(merges, 1):
             if left in self.ids and right in self.ids:
                 self._put_gadget(rank, ids[left], ids[right], left + right, ids[left + right])
-        #: The same, and None for what only begins a token: a word is read up to where no token goes on.
-        self.arcs = dict.fromkeys(token[:k] for token in self.ids for k in range(1, len(token))) | self.ids
-        self.longest = max(map(len, self.arcs))
-        self.open, self.ways = Recent(lambda step: self.follows(*step), 1 << 18), Recent(self._ways, 1 << 16)
+        #: What is read where a word ends, so that a word's last token differs from others as in the vocabulary.
+        self.end = "\0" if suffix else ""
+        labels = {token.removesuffix(suffix) + self.end if suffix and token.endswith(suffix) else token: k for token, k in self.ids.items()}
+        #: The label of every arc with its token, and -1 for what only begins a label: a word is read up to where no label goes on.
+        self.arcs = dict.fromkeys((label[:k] for label in labels for k in range(1, len(label))), -1) | labels
+        self.open = Recent(lambda step: self.follows(*step), 1 << 18)
 
     def _put_gadget(self, rank: int, left: int, right: int, label: str, merged: int) -> None:
         """Add one merge.  Where ``right`` cannot follow ``left``, the merge never happens and adds nothing."""
@@ -109,49 +111,42 @@ class MergeAutomaton:
         Tries long arcs first and steps back where none goes on.  Only one path leads to any place in the word, so
         a place that was left once is never tried again, and the time is proportional to the word's length.
         """
-        if (whole := self.ids.get(word + self.suffix)) is not None:
+        word += self.end
+        arcs, open_, size = self.arcs, self.open, len(word)
+        if (whole := arcs.get(word, -1)) >= 0:
             return [whole]
-        size, reach = len(word), self.longest + 1
+        #: Nothing starts at the end mark, so no token may stop before it.
+        mark = size - 1 if self.end else -1
+        #: The tokens, and where each of them starts.
         path: list[int] = []
-        #: Where each token of the path starts, and its number among the tokens that may start there.
-        trail: list[tuple[int, int]] = []
+        starts: list[int] = []
         closed: set[int] = set()
-        at = k = 0
+        at = to = 0
         while at < size:
-            ways = self.ways[word[at:at + reach]]
-            for k in range(k, len(ways)):
-                long, token = ways[k]
-                if at + long not in closed and (not path or self.open[path[-1], token]):
+            if not to:
+                to = at + 1
+                while to <= size and word[at:to] in arcs:
+                    to += 1
+            while (to := to - 1) > at:
+                token = arcs[word[at:to]]
+                if token >= 0 and to != mark and to not in closed and (not path or open_[path[-1], token]):
                     path.append(token)
-                    trail.append((at, k))
-                    at, k = at + long, 0
+                    starts.append(at)
+                    at, to = to, 0
                     break
             else:
                 if not path:
                     raise ValueError("the vocabulary lacks a base symbol of this word")
                 closed.add(at)
                 path.pop()
-                at, k = trail.pop()
-                k += 1
+                at, to = starts.pop(), at
         return path
 
-    def _ways(self, rest: str) -> tuple[tuple[int, int], ...]:
-        """The tokens that start what is left of a word, long ones first: (length, token).
-
-        ``rest`` may stop one symbol after the longest token; no token then reaches the word's end.
-        """
-        found, arcs = [], self.arcs
-        if len(rest) <= self.longest and (token := self.ids.get(rest + self.suffix)) is not None:
-            found.append((len(rest), token))
-        size = next((k for k in range(1, len(rest)) if rest[:k] not in arcs), len(rest))
-        found += [(k, token) for k in range(size - 1, 0, -1) if (token := arcs[rest[:k]]) is not None]
-        return tuple(found)
-
 
 class WordEncoder:
     """Cuts texts into words as a vocabulary file says, and encodes them; up to ``keep`` words and runs of text are remembered."""
 
-    def __init__(self, content: str, keep: int = 1 << 16):
+    def __init__(self, content: str, keep: int = 1 << 17):
         model = (parts := json.loads(content))["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
@@ -160,21 +155,26 @@ class WordEncoder:
         tokenizer = Tokenizer.from_str(json.dumps(parts | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
         self.normalize, self.cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.words = Recent(lambda word: tuple(self.automaton.encode(word)), keep)
+        self.latin = Recent(self._latin, keep)
         self.chunks = Recent(self._chunk, keep)
 
+    def _latin(self, word: str) -> tuple[int, ...]:
+        return tuple(self.automaton.encode(word if word.isascii() else word.encode().decode("latin-1").translate(_SYMBOLS)))
+
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        if _LATIN.fullmatch(chunk):
-            words = _LATIN_WORD.findall(chunk.lower())
-            if not chunk.isascii():
-                words = [word.encode().decode("latin-1").translate(_SYMBOLS) for word in words]
-        else:
-            words = [word for word, _ in self.cut(self.normalize(chunk))]
+        words = [word for word, _ in self.cut(self.normalize(chunk))]
         return self.words[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(self.words.__getitem__, words)))
 
+    def _pieces(self, part: str) -> Iterator[tuple[int, ...]]:
+        """The tokens of text without special tokens, by word or by run of text."""
+        if _NOT_LATIN.search(part):
+            return map(self.chunks.__getitem__, _CHUNK.findall(part))
+        return map(self.latin.__getitem__, _LATIN_WORD.findall(part.lower()))
+
     def encode(self, text: str) -> np.ndarray:
         """The tokens of a whole text; strings of special tokens in it are those tokens."""
         parts = self.apart.split(text) if self.apart else [text]
-        found = [[(self.special[part],)] if k % 2 else map(self.chunks.__getitem__, _CHUNK.findall(part)) for k, part in enumerate(parts)]
+        found = [[(self.special[part],)] if k % 2 else self._pieces(part) for k, part in enumerate(parts)]
         return np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32)
 
 
