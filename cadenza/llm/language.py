@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,3 +139,23 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit(docs.where(~held_out))
     found = predict(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "language.lang_pred", "language.score")
+
+
+def language_shares(docs: DataFrame, *, source: str = "source", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Per source the number and share of documents in each predicted language; null where a text is null or has no letter.
+
+    Two models each learn from one half of the texts and judge the other, so a document's label, or a copy's, never decides its own language.
+    """
+    half = F.pmod(F.xxhash64(text), F.lit(2))
+    docs = docs.select(F.col(source).alias("source"), F.col(text).alias("text"), F.col(lang).alias("lang"), half.alias("half"))
+    judged = [predict(docs.where(F.col("half") == k), fit(docs.where(F.col("half") != k))) for k in (0, 1)]
+    found = judged[0].unionByName(judged[1]).select("source", F.nullif("language.lang_pred", F.lit(UNKNOWN)).alias("language"))
+    counts = found.groupBy("source", "language").agg(F.count("*").alias("documents"))
+    # Sums over a handful of rows for each source.
+    share = F.col("documents") / F.sum("documents").over(Window.partitionBy("source"))
+    return counts.withColumn("share", share)
+
+
+def document_languages_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the documents of each source split over languages, to watch a crawl's drift."""
+    return language_shares(load(spark, base_dir, "documents"))
